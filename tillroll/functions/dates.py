@@ -1,7 +1,10 @@
-"""Invoice time parsing and calendar parts.
+"""Invoice time patterns and timestamp literals.
 
 Times are built with ``try_make_timestamp_ntz`` from extracted fields, so the
-result is a zone-less wall time whatever the session time zone is.
+result is a zone-less wall time whatever the session time zone is. The
+accepted shapes, tried in this order: ``d/M/yyyy H:mm[:ss]``,
+``M/d/yyyy H:mm[:ss]`` (swapped when dates are month-first), then
+``yyyy-MM-dd HH:mm[:ss]``.
 """
 
 from __future__ import annotations
@@ -18,39 +21,13 @@ SLASH_DATE_PREFIX = r"^(\d{1,2})/(\d{1,2})/(\d{4})"
 ISO_DATE_PREFIX = r"^\d{4}-\d{2}-\d{2}"
 
 
-def _part(parts: Column, i: int) -> Column:
-    return F.get(parts, i).try_cast("int")
-
-
-def _timestamp(year: Column, month: Column, day: Column, hour: Column,
-               minute: Column, second: Column) -> Column:
+def build_timestamp(year: Column, month: Column, day: Column, hour: Column,
+                    minute: Column, second: Column) -> Column:
+    """A TIMESTAMP_NTZ from fields, NULL when they form no valid time."""
     # make_timestamp rolls second 60 over into the next minute; a parser would not.
     return F.when(second < 60, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
-def parse_invoice_time(c: Column, day_first: bool = True) -> Column:
-    """Parse a trimmed invoice time; the first pattern giving a valid time wins.
-
-    Order: ``d/M/yyyy H:mm[:ss]``, ``M/d/yyyy H:mm[:ss]`` (swapped when
-    ``day_first`` is False), then ``yyyy-MM-dd HH:mm[:ss]``. Anything else,
-    or an impossible date such as 31/2, gives NULL.
-    """
-    slash = F.split(c, "[/ :]")
-    a, b, y, h, mi = (_part(slash, i) for i in range(5))
-    s = F.coalesce(_part(slash, 5), F.lit(0))
-    is_slash = c.rlike(SLASH_TIME)
-    dmy = F.when(is_slash, _timestamp(y, b, a, h, mi, s))
-    mdy = F.when(is_slash, _timestamp(y, a, b, h, mi, s))
-    iso = F.split(c, "[- :]")
-    iso_ts = F.when(
-        c.rlike(ISO_TIME),
-        _timestamp(_part(iso, 0), _part(iso, 1), _part(iso, 2), _part(iso, 3), _part(iso, 4),
-                   F.coalesce(_part(iso, 5), F.lit(0))),
-    )
-    first, second = (dmy, mdy) if day_first else (mdy, dmy)
-    return F.coalesce(first, second, iso_ts)
-
-
 def ntz_literal(value) -> Column:
     """A TIMESTAMP_NTZ literal from a naive or UTC datetime (its UTC wall time)."""
     from datetime import timezone

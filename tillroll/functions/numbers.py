@@ -27,6 +27,17 @@ def to_double(c: Column) -> Column:
     return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
+def integral(ok: Column, dec: Column) -> Column:
+    """From a number guard and its DECIMAL(38,18) value: the BIGINT when the
+    value is integral and fits, else NULL."""
+    return F.when(ok & (dec == F.floor(dec)), dec.try_cast("bigint"))
+
+
+def finite(ok: Column, value: Column) -> Column:
+    """From a number guard and its DOUBLE value: the value when finite."""
+    return F.when(ok & (F.abs(value) < F.lit(float("inf"))), value)
+
+
 def line_total(quantity: Column, unit_price: Column) -> Column:
     """quantity x price x 100 in doubles, rounded half to even, over 100.
 

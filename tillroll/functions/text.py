@@ -27,8 +27,11 @@ BYTE_ORDER_MARK = "\ufeff"
 
 def strip_unicode(c: Column) -> Column:
     """Remove leading and trailing Unicode white space (plain ``trim`` only
-    removes ASCII spaces)."""
-    return F.btrim(c, F.lit(WHITESPACE))
+    removes ASCII spaces). Most values carry no padding, so the multi-character
+    trim only runs when the first or last character is white space."""
+    ws = list(WHITESPACE)
+    edge = F.substring(c, 1, 1).isin(ws) | F.substring(c, -1, 1).isin(ws)
+    return F.when(edge, F.btrim(c, F.lit(WHITESPACE))).otherwise(c)
 
 
 def na_to_null(c: Column, tokens: tuple[str, ...] = NA_TOKENS) -> Column:

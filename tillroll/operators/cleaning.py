@@ -12,35 +12,18 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import ISO_DATE_PREFIX, SLASH_DATE_PREFIX, iso_utc_text, parse_invoice_time
-from tillroll.functions.numbers import line_total, to_double, to_integer
-from tillroll.functions.text import NA_TOKENS, clean_text, strip_unicode
+from tillroll.functions.dates import (ISO_DATE_PREFIX, ISO_TIME, SLASH_DATE_PREFIX, SLASH_TIME, build_timestamp,
+                                     iso_utc_text)
+from tillroll.functions.numbers import PLAIN_NUMBER, finite, integral, line_total
+from tillroll.functions.text import NA_TOKENS, na_to_null, strip_unicode
 from tillroll.operators.schemas import RAW_COLUMNS, TRUSTED_COLUMNS, VALIDITY_COLUMNS, require_columns
 
 REASON_PREFIX = "missing_or_invalid_"
 REASONS: tuple[str, ...] = tuple(REASON_PREFIX + c for c in VALIDITY_COLUMNS)
 
 
-def cleaned_columns(na_tokens: tuple[str, ...] = NA_TOKENS, day_first: bool = True) -> dict[str, Column]:
-    """The ten trusted columns as expressions over the eight raw text fields."""
-    def text(name: str) -> Column:
-        return clean_text(F.col(name), na_tokens)
-
-    invoice_no = F.upper(text("InvoiceNo"))
-    quantity = to_integer(text("Quantity"))
-    unit_price = to_double(text("UnitPrice"))
-    return {
-        "invoice_no": invoice_no,
-        "stock_code": F.upper(text("StockCode")),
-        "description": text("Description"),
-        "quantity": quantity,
-        "invoice_date": parse_invoice_time(text("InvoiceDate"), day_first),
-        "unit_price": unit_price,
-        "customer_id": to_integer(text("CustomerID")),
-        "country": text("Country"),
-        "line_total": line_total(quantity, unit_price),
-        "is_cancellation": F.coalesce(invoice_no.startswith("C"), F.lit(False)),
-    }
+def _stack(df: DataFrame, keep: list[str], cols: dict[str, Column]) -> DataFrame:
+    return df.select(*keep, *[c.alias(n) for n, c in cols.items()])
 
 
 def clean_invoice_lines(raw: DataFrame, keep: tuple[str, ...] = ("src_pos",),
@@ -50,11 +33,63 @@ def clean_invoice_lines(raw: DataFrame, keep: tuple[str, ...] = ("src_pos",),
     Output: ``keep`` columns, the ten trusted columns, ``invalid_reasons``
     (';'-joined ``missing_or_invalid_<col>`` for each NULL among the validity
     columns; '' for a valid record).
+
+    The work is written as stacked projections, each binding intermediate
+    values once (cleaned text, then number and date pieces, then typed
+    values). Catalyst does not collapse a projection into the next when that
+    would duplicate a non-trivial expression, and code generation does not
+    share subexpressions across CASE branches, so this layout keeps every
+    parse to one evaluation per row.
     """
     require_columns(raw, RAW_COLUMNS)
-    cols = cleaned_columns(na_tokens, day_first)
-    typed = raw.select(*keep, *[cols[c].alias(c) for c in TRUSTED_COLUMNS])
-    return add_invalid_reasons(typed)
+    k = list(keep)
+    # 1. NA tokens out, Unicode trim; 2. blanks to NULL.
+    trimmed = _stack(raw, k, {f"t_{c}": strip_unicode(na_to_null(F.col(c), na_tokens)) for c in RAW_COLUMNS})
+    text = _stack(trimmed, k, {f"t_{c}": F.when(F.col(f"t_{c}") != "", F.col(f"t_{c}")) for c in RAW_COLUMNS})
+    # 3. Pieces: upper-cased codes, number guards and casts, date shape and digit groups.
+    pieces = _stack(text, k, {
+        "invoice_no": F.upper("t_InvoiceNo"),
+        "stock_code": F.upper("t_StockCode"),
+        "description": F.col("t_Description"),
+        "country": F.col("t_Country"),
+        "q_ok": F.col("t_Quantity").rlike(PLAIN_NUMBER),
+        "q_dec": F.col("t_Quantity").try_cast("decimal(38,18)"),
+        "c_ok": F.col("t_CustomerID").rlike(PLAIN_NUMBER),
+        "c_dec": F.col("t_CustomerID").try_cast("decimal(38,18)"),
+        "p_ok": F.col("t_UnitPrice").rlike(PLAIN_NUMBER),
+        "p_dbl": F.col("t_UnitPrice").try_cast("double"),
+        "d_slash": F.col("t_InvoiceDate").rlike(SLASH_TIME),
+        "d_iso": F.col("t_InvoiceDate").rlike(ISO_TIME),
+        "d_parts": F.regexp_extract_all("t_InvoiceDate", F.lit(r"\d+"), 0),
+    })
+    # 4. Typed numbers and date fields.
+    plain = ["invoice_no", "stock_code", "description", "country", "d_slash", "d_iso"]
+    typed = _stack(pieces, k + plain, {
+        "quantity": integral(F.col("q_ok"), F.col("q_dec")),
+        "customer_id": integral(F.col("c_ok"), F.col("c_dec")),
+        "unit_price": finite(F.col("p_ok"), F.col("p_dbl")),
+        **{f"x{i}": F.try_element_at("d_parts", F.lit(i)).try_cast("int") for i in range(1, 7)},
+    })
+    # 5. Invoice time, line total, cancellation flag.
+    x = [F.col(f"x{i}") for i in range(1, 7)]
+    sec = F.coalesce(x[5], F.lit(0))
+    dmy = F.when(F.col("d_slash"), build_timestamp(x[2], x[1], x[0], x[3], x[4], sec))
+    mdy = F.when(F.col("d_slash"), build_timestamp(x[2], x[0], x[1], x[3], x[4], sec))
+    iso = F.when(F.col("d_iso"), build_timestamp(x[0], x[1], x[2], x[3], x[4], sec))
+    first, second = (dmy, mdy) if day_first else (mdy, dmy)
+    final = _stack(typed, k, {
+        "invoice_no": F.col("invoice_no"),
+        "stock_code": F.col("stock_code"),
+        "description": F.col("description"),
+        "quantity": F.col("quantity"),
+        "invoice_date": F.coalesce(first, second, iso),
+        "unit_price": F.col("unit_price"),
+        "customer_id": F.col("customer_id"),
+        "country": F.col("country"),
+        "line_total": line_total(F.col("quantity"), F.col("unit_price")),
+        "is_cancellation": F.coalesce(F.col("invoice_no").startswith("C"), F.lit(False)),
+    })
+    return add_invalid_reasons(final)
 
 
 def add_invalid_reasons(df: DataFrame) -> DataFrame:
@@ -62,10 +97,19 @@ def add_invalid_reasons(df: DataFrame) -> DataFrame:
     return df.withColumn("invalid_reasons", reasons)
 
 
+def _route(tagged: DataFrame, keep_row: Column, cols: list[str]) -> DataFrame:
+    # A generator over a zero- or one-element array selects the rows. Unlike a
+    # Filter, it is not pushed below the cleaning projections, which would
+    # re-inline (and re-run) every parse inside the predicate.
+    picked = F.explode(F.when(keep_row, F.array(F.struct(*cols))).otherwise(F.array()))
+    return tagged.select(picked.alias("r")).select("r.*")
+
+
 def split_valid_rejected(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows without the reasons column, rejected rows with it)."""
-    valid = tagged.filter(F.col("invalid_reasons") == "").drop("invalid_reasons")
-    rejected = tagged.filter(F.col("invalid_reasons") != "")
+    cols = [c for c in tagged.columns if c != "invalid_reasons"]
+    valid = _route(tagged, F.col("invalid_reasons") == "", cols)
+    rejected = _route(tagged, F.col("invalid_reasons") != "", tagged.columns)
     return valid, rejected
 
 
@@ -167,15 +211,19 @@ def repeated_raw_records(raw: DataFrame) -> DataFrame:
 def infer_file_date_order(raw: DataFrame) -> DataFrame:
     """Per source file, whether slash dates read day-first or month-first,
     judged from the values that only one reading allows."""
-    v = strip_unicode(F.col("InvoiceDate"))
-    is_slash = v.rlike(SLASH_DATE_PREFIX)
-    a = F.regexp_extract(v, SLASH_DATE_PREFIX, 1).try_cast("int")
-    b = F.regexp_extract(v, SLASH_DATE_PREFIX, 2).try_cast("int")
-    agg = raw.groupBy("source_file").agg(
+    v = raw.select("source_file", strip_unicode(F.col("InvoiceDate")).alias("v"))
+    parts = v.select("source_file", F.col("v").rlike(ISO_DATE_PREFIX).alias("is_iso"),
+                     F.regexp_extract_all("v", F.lit(SLASH_DATE_PREFIX), 0).alias("m"))
+    fields = parts.select("source_file", "is_iso", (F.size("m") > 0).alias("is_slash"),
+                          F.split(F.try_element_at("m", F.lit(1)), "/").alias("ab"))
+    is_slash = F.col("is_slash")
+    a = F.try_element_at("ab", F.lit(1)).try_cast("int")
+    b = F.try_element_at("ab", F.lit(2)).try_cast("int")
+    agg = fields.groupBy("source_file").agg(
         F.count_if(is_slash).alias("n_slash"),
         F.count_if(is_slash & a.between(13, 31) & (b <= 12)).alias("day_first_only"),
         F.count_if(is_slash & (b > 12) & (a <= 12)).alias("month_first_only"),
-        F.count_if(v.rlike(ISO_DATE_PREFIX)).alias("n_iso"),
+        F.count_if("is_iso").alias("n_iso"),
     )
     order = (
         F.when((F.col("day_first_only") > 0) & (F.col("month_first_only") > 0), "mixed")

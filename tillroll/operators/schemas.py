@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 # The eight CSV fields every export must carry, by header name.
 RAW_COLUMNS: tuple[str, ...] = (
@@ -54,3 +55,20 @@ def require_columns(df: DataFrame, required: tuple[str, ...] | list[str]) -> Non
     missing = sorted(set(required) - set(df.columns))
     if missing:
         raise ColumnContractError(f"missing required columns {missing}; found {list(df.columns)}")
+
+
+STAGING_SCHEMA = T.StructType([
+    T.StructField("online_retail_stg_id", T.LongType()),
+    T.StructField("batch_id", T.StringType()),
+    T.StructField("loaded_at_utc", T.TimestampType()),
+    T.StructField("invoice_no", T.StringType()),
+    T.StructField("stock_code", T.StringType()),
+    T.StructField("description", T.StringType()),
+    T.StructField("quantity", T.LongType()),
+    T.StructField("invoice_date", T.TimestampNTZType()),
+    T.StructField("unit_price", T.DecimalType(18, 2)),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("country", T.StringType()),
+    T.StructField("line_total", T.DecimalType(18, 2)),
+    T.StructField("is_cancellation", T.BooleanType()),
+])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import staging as ops
 from tillroll.operators.analytics import ConstraintViolation
+from tillroll.operators.schemas import STAGING_COLUMNS, STAGING_SCHEMA
 from tillroll.plans.trusted import build_trusted
 from tillroll.session import batch_id_for, new_work_dir, read_table, utc_now
 from tillroll.sources.tables import path_exists
@@ -40,8 +41,9 @@ def overwrite_staging(spark: SparkSession, trusted: DataFrame, staging_path: str
     written = spark.read.parquet(side)
     _validate(written)
     written.write.mode("overwrite").partitionBy("batch_id").parquet(staging_path)
-    total = spark.read.parquet(staging_path).count()
-    in_batch = spark.read.parquet(staging_path).filter(F.col("batch_id") == batch_id).count()
+    table = read_staging(spark, staging_path)
+    total = table.count()
+    in_batch = table.filter(F.col("batch_id") == batch_id).count()
     log.info("staging loaded: %d rows, %d in batch %s", total, in_batch, batch_id)
     return {"total_rows": total, "batch_rows": in_batch}
 
@@ -52,10 +54,10 @@ def append_staging(spark: SparkSession, trusted: DataFrame, staging_path: str, b
     the current maximum. Earlier batch folders are not rewritten and nothing is
     deduplicated."""
     exists = path_exists(spark, staging_path)
-    offset = ops.next_staging_offset(spark.read.parquet(staging_path)) if exists else 0
+    offset = ops.next_staging_offset(read_staging(spark, staging_path)) if exists else 0
     batch = ops.stage_batch(trusted, batch_id, loaded_at, id_offset=offset)
     batch.write.mode("append").partitionBy("batch_id").parquet(staging_path)
-    table = spark.read.parquet(staging_path)
+    table = read_staging(spark, staging_path)
     return {"total_rows": table.count(), "batch_rows": table.filter(F.col("batch_id") == batch_id).count()}
 
 
@@ -70,8 +72,9 @@ def load_staging(spark: SparkSession, tables_dir: str, batch_id: str | None = No
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
-    from tillroll.operators.schemas import STAGING_COLUMNS
-    return spark.read.parquet(path).select(*STAGING_COLUMNS)
+    """Read a staging folder partitioned by batch id. The schema is given so the
+    20-digit batch ids stay text instead of being inferred as numbers."""
+    return spark.read.schema(STAGING_SCHEMA).parquet(path).select(*STAGING_COLUMNS)
 
 
 def append_staging_batch(spark: SparkSession, tables_dir: str, batch_id: str | None = None,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning
 from tillroll.operators.schemas import RAW_COLUMNS
-from tillroll.session import new_work_dir, read_table, utc_now
+from tillroll.session import new_work_dir, read_table, spread_for_cpu, utc_now
 from tillroll.sources.tables import path_exists, read_json_lines, write_json_lines
 
 log = logging.getLogger(__name__)
@@ -23,8 +23,12 @@ def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, RAW_TABLE)
 
 
+def raw_for_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread_for_cpu(raw_lines(spark, tables_dir))
+
+
 def tagged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.clean_invoice_lines(raw_lines(spark, tables_dir))
+    return cleaning.clean_invoice_lines(raw_for_cleaning(spark, tables_dir))
 
 
 def clean_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +56,7 @@ def trusted_manifest(spark: SparkSession, tables_dir: str, run_time: datetime |
 
 
 def reject_reasons_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = raw_lines(spark, tables_dir)
+    raw = raw_for_cleaning(spark, tables_dir)
     return cleaning.reject_reasons_by_file(cleaning.clean_invoice_lines(raw, keep=("source_file",)))
 
 
