@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import MONEY
 from tillroll.functions.text import strip_unicode
 
-_CANCEL = F.col("is_cancellation")
+def _cancel() -> Column:
+    return F.col("is_cancellation")
 
 
 def _net_sum(x: str) -> Column:
-    return F.sum(F.when(~_CANCEL, F.col(x)).otherwise(F.lit(0)))
+    return F.sum(F.when(~_cancel(), F.col(x)).otherwise(F.lit(0)))
 
 
 def _revenue() -> list[Column]:
@@ -76,7 +77,7 @@ def invoice_totals(fact: DataFrame) -> DataFrame:
         F.min("customer_id").alias("customer_id"),
         F.count_distinct("customer_id").alias("n_customers"),
         F.min("country").alias("country"),
-        F.coalesce(F.bool_or(_CANCEL), F.lit(False)).alias("is_cancellation"),
+        F.coalesce(F.bool_or(_cancel()), F.lit(False)).alias("is_cancellation"),
     )
 
 
@@ -84,9 +85,9 @@ def cancellation_rate_by_product(fact: DataFrame) -> DataFrame:
     """How often each product's lines are cancellations and what they carry."""
     agg = fact.filter(F.col("stock_code").isNotNull()).groupBy("stock_code").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(_CANCEL).alias("n_cancel_lines"),
-        F.coalesce(F.sum(F.when(_CANCEL, F.col("quantity"))), F.lit(0)).cast("bigint").alias("cancelled_quantity"),
-        F.coalesce(F.sum(F.when(_CANCEL, F.col("line_total"))), F.lit(0)).cast(MONEY).alias("cancelled_revenue"),
+        F.count_if(_cancel()).alias("n_cancel_lines"),
+        F.coalesce(F.sum(F.when(_cancel(), F.col("quantity"))), F.lit(0)).cast("bigint").alias("cancelled_quantity"),
+        F.coalesce(F.sum(F.when(_cancel(), F.col("line_total"))), F.lit(0)).cast(MONEY).alias("cancelled_revenue"),
     )
     return agg.select(
         "stock_code", "n_lines", "n_cancel_lines",
@@ -98,7 +99,7 @@ def cancellation_rate_by_product(fact: DataFrame) -> DataFrame:
 def product_price_history(fact: DataFrame) -> DataFrame:
     """Every (product, unit price) sold outside cancellations, with when the
     price was first and last seen."""
-    return fact.filter(F.col("stock_code").isNotNull() & ~_CANCEL).groupBy("stock_code", "unit_price").agg(
+    return fact.filter(F.col("stock_code").isNotNull() & ~_cancel()).groupBy("stock_code", "unit_price").agg(
         F.min("invoice_date").alias("first_seen"),
         F.max("invoice_date").alias("last_seen"),
         F.count(F.lit(1)).alias("n_lines"),
@@ -164,6 +165,6 @@ def daily_sales(fact: DataFrame) -> DataFrame:
         F.count_distinct("invoice_no").alias("n_invoices"),
         F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct("customer_id").alias("n_customers"),
-        F.count_distinct(F.when(_CANCEL, F.col("invoice_no"))).alias("n_cancel_invoices"),
+        F.count_distinct(F.when(_cancel(), F.col("invoice_no"))).alias("n_cancel_invoices"),
         *_revenue(),
     )
