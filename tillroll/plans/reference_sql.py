@@ -94,7 +94,7 @@ FIRST_N_TRUSTED_ROWS_SQL = f"SELECT * FROM ({BUILD_TRUSTED_SQL}) ORDER BY src_po
 
 RAW_COLUMN_PROFILE_SQL = f"""
 WITH r AS (SELECT {", ".join(RAW_FIELDS)} FROM invoice_lines_raw),
-long AS (UNPIVOT INCLUDE NULLS r ON {", ".join(RAW_FIELDS)} INTO NAME column_name VALUE value)
+long AS (FROM r UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(RAW_FIELDS)})))
 SELECT column_name,
        count(*) AS n_rows,
        count_if(value IS NULL) AS n_null,
