@@ -13,21 +13,30 @@ from tillroll.operators.ids import with_sequence_id
 from tillroll.operators.schemas import FACT_REQUIRED, STAGING_COLUMNS, TRUSTED_COLUMNS, require_columns
 
 
-def stage_batch(trusted: DataFrame, batch_id: str, loaded_at: datetime, id_offset: int | Column = 0,
-                order_col: str = "src_pos") -> DataFrame:
-    """Stamp trusted rows as one staging batch: ids offset+1.. in ``order_col``
-    order, one batch id and load time, money as DECIMAL(18,2) (halves away
-    from zero; a value that does not fit fails the load)."""
+def stamp_batch(trusted: DataFrame, batch_id: str, loaded_at: datetime, order_col: str = "src_pos") -> DataFrame:
+    """Trusted rows with one batch id and load time, money as DECIMAL(18,2)
+    (halves away from zero; a value that does not fit fails the load).
+    ``order_col`` is kept for numbering."""
     require_columns(trusted, (order_col, *TRUSTED_COLUMNS))
-    stamped = trusted.select(
+    return trusted.select(
         order_col,
         F.lit(batch_id).alias("batch_id"),
         utc_literal(loaded_at).alias("loaded_at_utc"),
         *[to_money(F.col(c)).alias(c) if c in ("unit_price", "line_total") else F.col(c) for c in TRUSTED_COLUMNS],
     )
+
+
+def number_batch(stamped: DataFrame, id_offset: int | Column = 0, order_col: str = "src_pos") -> DataFrame:
+    """Staging ids offset+1.. in ``order_col`` order; staging columns only."""
     return with_sequence_id(stamped, [order_col], "online_retail_stg_id", offset=id_offset).select(*STAGING_COLUMNS)
 
 
+def stage_batch(trusted: DataFrame, batch_id: str, loaded_at: datetime, id_offset: int | Column = 0,
+                order_col: str = "src_pos") -> DataFrame:
+    """Stamp and number trusted rows as one staging batch."""
+    return number_batch(stamp_batch(trusted, batch_id, loaded_at, order_col), id_offset, order_col)
+
+
 def next_staging_offset(staged: DataFrame) -> int:
     """The largest existing staging id, 0 for an empty table."""
     value = staged.agg(F.max("online_retail_stg_id")).first()[0]

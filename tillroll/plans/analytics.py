@@ -39,7 +39,7 @@ def write_fact(fact: DataFrame, path: str) -> DataFrame:
     """Check the NOT NULL rules, then write the fact partitioned by year and
     month, sorted for lookups; returns the written table."""
     analytics.assert_fact_constraints(fact)
-    write_table(fact, path, partition_by=FACT_PARTITIONS, sort_by=FACT_SORT)
+    write_table(fact, path, partition_by=FACT_PARTITIONS, sort_by=FACT_SORT, cluster=True)
     return fact.sparkSession.read.parquet(path).select(*FACT_COLUMNS)
 
 
@@ -156,20 +156,25 @@ def rebuild_analytics(spark: SparkSession, staging: DataFrame, root: str, run_ti
     write_table(customers, f"{base}/customer_sales_summary")
     written = {name: spark.read.parquet(f"{base}/{name}")
                for name in ("fact_sales", "product_sales_summary", "customer_sales_summary")}
-    counts = {name: df.count() for name, df in written.items()}
-    _assert_unique(written["product_sales_summary"], "stock_code")
-    _assert_unique(written["customer_sales_summary"], "customer_id")
+    counts = {
+        "product_sales_summary": _count_unique(written["product_sales_summary"], "stock_code"),
+        "customer_sales_summary": _count_unique(written["customer_sales_summary"], "customer_id"),
+    }
     stats = column_statistics(written["fact_sales"], [c for c in FACT_COLUMNS if c != "fact_sales_id"],
                               session_time_zone(spark))
     stats.coalesce(1).write.mode("overwrite").json(f"{base}/_statistics/fact_sales")
+    stored = spark.read.json(f"{base}/_statistics/fact_sales")
+    counts = {"fact_sales": int(stored.first()["n_rows"]), **counts}
     tables.publish(run_id, {"run_id": run_id, "generated_at_utc": run_time.isoformat(), "row_counts": counts})
     return spark.createDataFrame([(k, v) for k, v in counts.items()], "table_name string, n_rows bigint")
 
 
-def _assert_unique(df: DataFrame, key: str) -> None:
-    dup = df.groupBy(key).count().filter(F.col("count") > 1).limit(1).count()
-    if dup:
-        raise analytics.ConstraintViolation(f"duplicate {key} values")
+def _count_unique(df: DataFrame, key: str) -> int:
+    """Row count of a summary, raising when its key repeats (one job)."""
+    row = df.groupBy(key).count().agg(F.sum("count").alias("n"), F.count_if(F.col("count") > 1).alias("dup")).first()
+    if row["dup"]:
+        raise analytics.ConstraintViolation(f"{row['dup']} duplicate {key} values")
+    return int(row["n"] or 0)
 
 
 def analytics_rebuild(spark: SparkSession, tables_dir: str, run_time: datetime | None = None) -> DataFrame:

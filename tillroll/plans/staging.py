@@ -13,7 +13,7 @@ from tillroll.operators.analytics import ConstraintViolation
 from tillroll.operators.schemas import STAGING_COLUMNS, STAGING_SCHEMA
 from tillroll.plans.trusted import build_trusted
 from tillroll.session import batch_id_for, new_work_dir, read_table, utc_now
-from tillroll.sources.tables import path_exists
+from tillroll.sources.tables import TableSet
 
 log = logging.getLogger(__name__)
 
@@ -22,42 +22,66 @@ def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "staged_lines")
 
 
-def _validate(batch: DataFrame) -> None:
-    bad = ops.staging_constraint_violations(batch).filter(~F.col("ok")).collect()
-    if bad:
-        raise ConstraintViolation(f"staging batch breaks {[(r[0], r[1]) for r in bad]}")
-
-
-def overwrite_staging(spark: SparkSession, trusted: DataFrame, staging_path: str, batch_id: str,
+def _validate(batch: DataFrame) -> int:
+    """Check the NOT NULL rules of a written batch (its ids are generated
+    unique); returns its row count. One aggregate pass."""
+    fact_bound = F.lit(True)
+    for c in ("invoice_no", "invoice_date", "quantity", "unit_price", "line_total"):
+        fact_bound = fact_bound & F.col(c).isNotNull()
+    row = batch.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("online_retail_stg_id").isNull() | F.col("batch_id").isNull()
+                   | F.col("loaded_at_utc").isNull()).alias("keys"),
+        F.count_if(fact_bound & F.col("is_cancellation").isNull()).alias("flags"),
+    ).first()
+    if row["keys"] or row["flags"]:
+        raise ConstraintViolation(f"staging batch breaks NOT NULL rules: {row['keys']} key rows, "
+                                  f"{row['flags']} cancellation flags")
+    return int(row["n"])
+
+
+def _stamp_and_number(spark: SparkSession, trusted: DataFrame, base: str, batch_id: str, loaded_at: datetime,
+                      offset: int) -> DataFrame:
+    # The stamped batch is written once (money casts that do not fit fail
+    # here); ids are then assigned from the written files, so the cleaning
+    # upstream is not recomputed by the range sample and the shuffle.
+    incoming = f"{base}/_incoming"
+    ops.stamp_batch(trusted, batch_id, loaded_at).write.mode("overwrite").parquet(incoming)
+    return ops.number_batch(spark.read.parquet(incoming), offset)
+
+
+def overwrite_staging(spark: SparkSession, trusted: DataFrame, staging_root: str, batch_id: str,
                       loaded_at: datetime) -> dict:
     """Replace staging with ``trusted`` as one batch, ids restarting at 1.
 
-    The batch is written to a side folder first (money casts that do not fit
-    fail here) and validated; only then is staging replaced, so a bad load
-    leaves the old staging in place."""
-    batch = ops.stage_batch(trusted, batch_id, loaded_at)
-    side = f"{staging_path}__incoming_{batch_id}"
-    batch.write.mode("overwrite").parquet(side)
-    written = spark.read.parquet(side)
-    _validate(written)
-    written.write.mode("overwrite").partitionBy("batch_id").parquet(staging_path)
-    table = read_staging(spark, staging_path)
-    total = table.count()
-    in_batch = table.filter(F.col("batch_id") == batch_id).count()
-    log.info("staging loaded: %d rows, %d in batch %s", total, in_batch, batch_id)
-    return {"total_rows": total, "batch_rows": in_batch}
-
-
-def append_staging(spark: SparkSession, trusted: DataFrame, staging_path: str, batch_id: str,
+    The batch is written under a new run folder of ``staging_root``,
+    validated, and only then published; readers keep the previous staging
+    until then, so a bad load changes nothing."""
+    tables = TableSet(spark, staging_root)
+    base = tables.run_path(batch_id)
+    numbered = _stamp_and_number(spark, trusted, base, batch_id, loaded_at, 0)
+    numbered.write.mode("overwrite").partitionBy("batch_id").parquet(f"{base}/data")
+    n = _validate(spark.read.schema(STAGING_SCHEMA).parquet(f"{base}/data"))
+    tables.publish(batch_id, {"batch_id": batch_id, "rows": n})
+    log.info("staging loaded: %d rows in batch %s", n, batch_id)
+    return {"total_rows": n, "batch_rows": n}
+
+
+def append_staging(spark: SparkSession, trusted: DataFrame, staging_root: str, batch_id: str,
                    loaded_at: datetime) -> dict:
-    """Add ``trusted`` as a new batch after the existing ones; ids continue from
-    the current maximum. Earlier batch folders are not rewritten and nothing is
-    deduplicated."""
-    exists = path_exists(spark, staging_path)
-    offset = ops.next_staging_offset(read_staging(spark, staging_path)) if exists else 0
-    batch = ops.stage_batch(trusted, batch_id, loaded_at, id_offset=offset)
-    batch.write.mode("append").partitionBy("batch_id").parquet(staging_path)
-    table = read_staging(spark, staging_path)
+    """Add ``trusted`` as a new batch of the published staging; ids continue
+    from the current maximum. Earlier batch folders are not rewritten and
+    nothing is deduplicated."""
+    tables = TableSet(spark, staging_root)
+    run = tables.current_run()
+    if run is None:
+        return overwrite_staging(spark, trusted, staging_root, batch_id, loaded_at)
+    base = tables.run_path(run)
+    current = read_staging(spark, staging_root)
+    offset = ops.next_staging_offset(current)
+    numbered = _stamp_and_number(spark, trusted, f"{base}/_append_{batch_id}", batch_id, loaded_at, offset)
+    numbered.write.mode("append").partitionBy("batch_id").parquet(f"{base}/data")
+    table = read_staging(spark, staging_root)
     return {"total_rows": table.count(), "batch_rows": table.filter(F.col("batch_id") == batch_id).count()}
 
 
@@ -66,14 +90,18 @@ def load_staging(spark: SparkSession, tables_dir: str, batch_id: str | None = No
     """Load the trusted rows as the only staging batch; returns staging."""
     loaded_at = loaded_at or utc_now()
     batch_id = batch_id or batch_id_for(loaded_at)
-    path = f"{new_work_dir(spark, 'staging')}/online_retail"
-    overwrite_staging(spark, build_trusted(spark, tables_dir), path, batch_id, loaded_at)
-    return read_staging(spark, path)
-
-
-def read_staging(spark: SparkSession, path: str) -> DataFrame:
-    """Read a staging folder partitioned by batch id. The schema is given so the
-    20-digit batch ids stay text instead of being inferred as numbers."""
+    root = f"{new_work_dir(spark, 'staging')}/online_retail"
+    overwrite_staging(spark, build_trusted(spark, tables_dir), root, batch_id, loaded_at)
+    return read_staging(spark, root)
+
+
+def read_staging(spark: SparkSession, staging_root: str) -> DataFrame:
+    """The published staging table. The schema is given so the 20-digit batch
+    ids of the partition folders stay text instead of being read as numbers."""
+    run = TableSet(spark, staging_root).current_run()
+    if run is None:
+        raise FileNotFoundError(f"no published staging under {staging_root}")
+    path = f"{TableSet(spark, staging_root).run_path(run)}/data"
     return spark.read.schema(STAGING_SCHEMA).parquet(path).select(*STAGING_COLUMNS)
 
 
@@ -86,10 +114,11 @@ def append_staging_batch(spark: SparkSession, tables_dir: str, batch_id: str | N
     batch_id = batch_id or batch_id_for(loaded_at)
     existing = _staged(spark, tables_dir)
     offset = ops.next_staging_offset(existing)
-    path = f"{new_work_dir(spark, 'staging_append')}/online_retail"
-    batch = ops.stage_batch(build_trusted(spark, tables_dir), batch_id, loaded_at, id_offset=offset)
-    batch.write.mode("append").partitionBy("batch_id").parquet(path)
-    return existing.unionByName(read_staging(spark, path))
+    base = new_work_dir(spark, "staging_append")
+    numbered = _stamp_and_number(spark, build_trusted(spark, tables_dir), base, batch_id, loaded_at, offset)
+    numbered.write.mode("append").partitionBy("batch_id").parquet(f"{base}/data")
+    added = spark.read.schema(STAGING_SCHEMA).parquet(f"{base}/data").select(*STAGING_COLUMNS)
+    return existing.unionByName(added)
 
 
 def batch_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,12 +49,14 @@ def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone")
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the executor cores when its scan yields fewer
-    partitions than there are cores (a small file with one row group), so
-    CPU-heavy parsing is not left to one task. Inputs that already have
-    enough splits, as any large table does, are returned unchanged."""
+def spread_for_cpu(df: DataFrame, key: str = "src_pos") -> DataFrame:
+    """Hash-distribute ``df`` on ``key`` over the executor cores when its scan
+    yields fewer partitions than there are cores (a small file with one row
+    group), so CPU-heavy parsing is not left to one task. Hashing a unique key
+    is deterministic on retry without the sort a round-robin split needs.
+    Inputs that already have enough splits, as any large table does, are
+    returned unchanged."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, key)
     return df

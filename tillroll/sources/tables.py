@@ -50,10 +50,19 @@ def read_json_lines(spark: SparkSession, path: str) -> list[dict]:
     return out
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), sort_by: tuple[str, ...] = ()) -> None:
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), sort_by: tuple[str, ...] = (),
+                cluster: bool = False) -> None:
     """Overwrite ``path`` with ``df`` as Snappy Parquet, optionally partitioned
-    and sorted inside each file (so min/max statistics prune lookups)."""
+    and sorted inside each file (so min/max statistics prune lookups).
+
+    With ``cluster`` the rows are first range-partitioned on the partition and
+    sort keys: each task then holds a contiguous key range and writes few,
+    large files, and a hot partition value is split across several tasks
+    instead of landing in one."""
     out = df
+    if cluster and (partition_by or sort_by):
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = out.repartitionByRange(n, *partition_by, *sort_by[:1])
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
     writer = out.write.mode("overwrite").option("compression", "snappy")
