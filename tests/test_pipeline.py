@@ -129,3 +129,21 @@ def test_daily_refresh_runs_every_stage_and_reruns_cleanly(spark, data_dir):
                                                       batch_id="20120101000000000000", start_at="trusted").collect()}
     assert again["ingest"]["status"] == "skipped"
     assert again["fact_sales"]["rows_out"] == first["fact_sales"]["rows_out"]
+
+
+def test_ingest_positions_stay_unique_across_runs(spark, data_dir):
+    from tillroll.plans.exports import run_ingest
+    files = spark.read.parquet(f"{data_dir}/sf0.01/export_files.parquet")
+    none = spark.read.parquet(f"{data_dir}/sf0.01/raw_manifests.parquet").limit(0)
+    root = scratch()
+    names = [r[0] for r in files.select("file_name").orderBy("file_name").collect()]
+    first, second = names[: len(names) // 2], names[len(names) // 2:]
+    run_ingest(spark, files.filter(F.col("file_name").isin(first)), none, root, run_time=RUN)
+    _, landed = run_ingest(spark, files.filter(F.col("file_name").isin(second)), none, root, run_time=RUN)
+    everything = spark.read.parquet(f"{root}/records")
+    n = everything.count()
+    assert everything.select("src_pos").distinct().count() == n
+    # Running again lands no file twice.
+    run_ingest(spark, files.filter(F.col("file_name").isin(second)), none, root, run_time=RUN, force=True)
+    again = spark.read.parquet(f"{root}/records")
+    assert again.count() == n and again.select("src_pos").distinct().count() == n
