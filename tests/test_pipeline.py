@@ -147,3 +147,57 @@ def test_ingest_positions_stay_unique_across_runs(spark, data_dir):
     run_ingest(spark, files.filter(F.col("file_name").isin(second)), none, root, run_time=RUN, force=True)
     again = spark.read.parquet(f"{root}/records")
     assert again.count() == n and again.select("src_pos").distinct().count() == n
+
+
+def test_table_statistics_against_exact(spark, data_dir):
+    from tillroll.operators.statistics import column_statistics
+    staged = spark.read.parquet(f"{data_dir}/sf0.01/staged_lines.parquet")
+    fact = A.fact_sales(staged, with_ids=False)
+    cols = ["invoice_no", "customer_id", "invoice_date", "unit_price", "is_cancellation", "loaded_at_utc"]
+    for exact in (True, False):
+        stats = {r["column_name"]: r for r in column_statistics(fact, cols, "UTC", exact_distinct=exact).collect()}
+        for c in cols:
+            want = fact.agg(F.count_distinct(c), F.count_if(F.col(c).isNull())).first()
+            assert stats[c]["null_count"] == want[1]
+            assert abs(stats[c]["n_distinct"] - want[0]) <= 0.05 * want[0], c
+            if exact:
+                assert stats[c]["n_distinct"] == want[0], c
+    assert stats["is_cancellation"]["min_value"] == "false"
+    assert len(stats["invoice_date"]["max_value"]) == 19
+
+
+def test_sketches_stay_within_bounds(spark, data_dir):
+    from tillroll.operators import approx
+    staged = spark.read.parquet(f"{data_dir}/sf0.1/staged_lines.parquet")
+    fact = A.fact_rows(staged)
+    est = approx.approx_distinct_customers_by_country_month(fact)
+    exact = fact.groupBy(F.year("invoice_date").alias("invoice_year"), F.month("invoice_date").alias("invoice_month"),
+                         "country").agg(F.count_distinct("customer_id").alias("exact"))
+    assert est.count() == exact.count()
+    keys = ["invoice_year", "invoice_month", "country"]
+    rows = est.join(exact, [est[k].eqNullSafe(exact[k]) for k in keys]).collect()
+    assert len(rows) == exact.count()
+    assert all(abs(r["approx_customers"] - r["exact"]) <= 0.05 * r["exact"] for r in rows)
+    inv = approx.approx_distinct_invoices_per_product(fact).join(
+        fact.groupBy("stock_code").agg(F.count_distinct("invoice_no").alias("exact")), "stock_code").collect()
+    assert all(abs(r["approx_invoices"] - r["exact"]) <= 0.05 * r["exact"] for r in inv)
+    assert all(r["approx_invoices"] <= r["total_order_lines"] for r in inv)
+    q = approx.approx_unit_price_quantiles_by_product(fact).collect()
+    counted = fact.filter(F.col("stock_code").isNotNull() & ~F.col("is_cancellation"))
+    prices = {}
+    for r in counted.select("stock_code", "unit_price").collect():
+        prices.setdefault(r[0], []).append(r[1])
+    for r in q:
+        vals = prices[r["stock_code"]]
+        for name, quant in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
+            at_most = sum(v <= r[name] for v in vals)
+            under = sum(v < r[name] for v in vals)
+            assert r[name] in vals
+            # The value's rank range [under, at_most] meets the target band;
+            # with many equal prices no value's cumulative count is near q.
+            assert at_most >= (quant - 0.01) * len(vals) and under <= (quant + 0.01) * len(vals) + 1
+    hh = {r["stock_code"]: r for r in approx.heavy_hitter_products(fact).collect()}
+    counts = {r[0]: r[1] for r in fact.filter(F.col("stock_code").isNotNull()).groupBy("stock_code").count().collect()}
+    n = sum(counts.values())
+    assert {s for s, c in counts.items() if c >= 0.01 * n} <= set(hh)
+    assert all(counts[s] >= 0.009 * n and abs(r["est_lines"] - counts[s]) <= 0.001 * n for s, r in hh.items())
