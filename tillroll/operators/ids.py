@@ -26,7 +26,9 @@ def with_sequence_id(df: DataFrame, order_by: list[str | Column], id_name: str,
     """Add ``id_name`` = offset + 1..N following ``order_by`` (ascending unless
     the Column says otherwise). The id column is placed first."""
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # As many ranges as the input has splits (never fewer than the shuffle
+    # setting), so each range stays about one input split in size.
+    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     ranged = (
         df.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)

@@ -4,7 +4,7 @@ statistics and incremental summary upserts."""
 from __future__ import annotations
 
 import logging
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -247,7 +247,8 @@ def _upsert_job(spark: SparkSession, tables_dir: str, key: str, build, upsert, r
     batch = newest_batch(s)
     earlier = s.filter(F.col("batch_id") != batch)
     # The stored summary as the previous load left it, stamped with that load's time.
-    previous_time = earlier.agg(F.max("loaded_at_utc")).first()[0] or run_time
+    micros = earlier.agg(F.unix_micros(F.max("loaded_at_utc"))).first()[0]
+    previous_time = datetime.fromtimestamp(micros / 1_000_000, tz=timezone.utc) if micros is not None else run_time
     path = f"{new_work_dir(spark, 'summary')}/{key}"
     store_summary(build(earlier, previous_time), path, key)
     stored = spark.read.parquet(path).drop("key_bucket")
