@@ -201,3 +201,28 @@ def test_sketches_stay_within_bounds(spark, data_dir):
     n = sum(counts.values())
     assert {s for s, c in counts.items() if c >= 0.01 * n} <= set(hh)
     assert all(counts[s] >= 0.009 * n and abs(r["est_lines"] - counts[s]) <= 0.001 * n for s, r in hh.items())
+
+
+def test_declared_tables_and_exports_on_disk(spark, data_dir):
+    from tillroll.sources.catalog import declare_analytics
+    from tillroll.sources.exports import count_export_records, read_export_files
+    staged = spark.read.parquet(f"{data_dir}/sf0.001/staged_lines.parquet")
+    root = scratch()
+    counts = {r["table_name"]: r["n_rows"] for r in plan.rebuild_analytics(spark, staged, root, RUN, "0001").collect()}
+    names = declare_analytics(spark, root, "tillroll_test")
+    assert spark.table(names[0]).count() == counts["fact_sales"]
+    assert spark.sql("SELECT COUNT(*) FROM tillroll_test.product_sales_summary").first()[0] == \
+        counts["product_sales_summary"]
+    folder = scratch()
+    for r in spark.read.parquet(f"{data_dir}/sf0.001/export_files.parquet").collect():
+        name = r["file_name"].replace("/", "_")
+        with open(f"{folder}/{name}", "wb") as fh:
+            fh.write(bytes(r["content"]))
+    on_disk = read_export_files(spark, folder)
+    table = spark.read.parquet(f"{data_dir}/sf0.001/export_files.parquet")
+    expected = {r["file_name"].replace("/", "_"): r["record_count"] for r in count_export_records(table).collect()}
+    sizes = {r["file_name"].replace("/", "_"): len(r["content"]) for r in table.collect()}
+    got = {r["file_name"].rsplit("/", 1)[-1]: r["record_count"] for r in count_export_records(on_disk).collect()}
+    # The binary file source skips zero-byte files; every other file matches.
+    assert set(got) == {k for k, n in sizes.items() if n > 0}
+    assert all(got[k] == expected[k] for k in got)
