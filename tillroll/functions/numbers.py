@@ -12,15 +12,6 @@ PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 MONEY = "decimal(18,2)"
 
 
-def to_integer(c: Column) -> Column:
-    """A plain decimal number with an integral value that fits BIGINT, else NULL.
-
-    ``6.0`` and ``1e3`` are accepted; ``1.5``, ``abc`` and ``1,000`` are not.
-    """
-    d = F.when(c.rlike(PLAIN_NUMBER), c.try_cast("decimal(38,18)"))
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
-
-
 def to_double(c: Column) -> Column:
     """A finite plain decimal number as DOUBLE, else NULL."""
     d = F.when(c.rlike(PLAIN_NUMBER), c.try_cast("double"))

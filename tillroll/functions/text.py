@@ -37,13 +37,3 @@ def strip_unicode(c: Column) -> Column:
 def na_to_null(c: Column, tokens: tuple[str, ...] = NA_TOKENS) -> Column:
     """NULL when the untrimmed value is empty or exactly an NA token."""
     return F.when(~c.isin(["", *tokens]), c)
-
-
-def blank_to_null(c: Column) -> Column:
-    return F.nullif(c, F.lit(""))
-
-
-def clean_text(c: Column, tokens: tuple[str, ...] = NA_TOKENS) -> Column:
-    """NA tokens and empty fields become NULL, then the value is trimmed and an
-    all-blank value becomes NULL."""
-    return blank_to_null(strip_unicode(na_to_null(c, tokens)))

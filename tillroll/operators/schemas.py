@@ -10,16 +10,11 @@ RAW_COLUMNS: tuple[str, ...] = (
     "InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country",
 )
 
-# Trusted columns, in order, and the raw field each comes from.
+# Trusted columns, in order (each raw field maps to its snake_case name).
 TRUSTED_COLUMNS: tuple[str, ...] = (
     "invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price",
     "customer_id", "country", "line_total", "is_cancellation",
 )
-COLUMN_MAPPING: dict[str, str] = {
-    "InvoiceNo": "invoice_no", "StockCode": "stock_code", "Description": "description",
-    "Quantity": "quantity", "InvoiceDate": "invoice_date", "UnitPrice": "unit_price",
-    "CustomerID": "customer_id", "Country": "country",
-}
 
 # A NULL in any of these, in this order, rejects a record.
 VALIDITY_COLUMNS: tuple[str, ...] = (

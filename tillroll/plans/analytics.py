@@ -14,7 +14,7 @@ from tillroll.operators.ids import with_sequence_id
 from tillroll.operators.schemas import FACT_COLUMNS
 from tillroll.operators.statistics import column_statistics
 from tillroll.session import new_work_dir, read_table, session_time_zone, utc_now
-from tillroll.sources.tables import TableSet, write_json_lines, write_table
+from tillroll.sources.tables import TableSet, write_table
 
 log = logging.getLogger(__name__)
 

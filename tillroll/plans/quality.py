@@ -6,7 +6,6 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.functions.dates import iso_utc_text
 from tillroll.operators import analytics, history, quality

@@ -13,7 +13,6 @@ import time
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.operators.schemas import RAW_COLUMNS
 from tillroll.plans import quality as quality_plan

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from datetime import datetime
 
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning
 from tillroll.operators.schemas import RAW_COLUMNS
-from tillroll.session import new_work_dir, read_table, spread_for_cpu, utc_now
+from tillroll.session import read_table, spread_for_cpu, utc_now
 from tillroll.sources.tables import path_exists, read_json_lines, write_json_lines
 
 log = logging.getLogger(__name__)
@@ -124,10 +123,3 @@ def run_trusted_build(spark: SparkSession, raw: DataFrame, out_dir: str, run_tim
     }
     write_json_lines(spark, [manifest], manifest_path)
     return {**manifest, "skipped": False}
-
-
-def publish_trusted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the trusted build into a fresh folder and return its manifest row."""
-    out = new_work_dir(spark, "trusted")
-    manifest = run_trusted_build(spark, raw_lines(spark, tables_dir), out)
-    return spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "manifest string")
