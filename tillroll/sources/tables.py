@@ -33,19 +33,37 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_json_lines(spark: SparkSession, records: list[dict], path: str) -> None:
-    """Write small records as one JSON-lines file under ``path`` (overwrite)."""
-    lines = [json.dumps(r, sort_keys=True, default=str) for r in records]
-    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.mode(
-        "overwrite").text(path)
+    """Write small records as one JSON-lines file at ``path`` (overwrite),
+    through the session's Hadoop FileSystem: no Spark job for a few bytes.
+    The file is written beside its final name and renamed into place, so a
+    reader never sees half a file."""
+    text = "".join(json.dumps(r, sort_keys=True, default=str) + "\n" for r in records)
+    fs, target = _fs_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    staging = jvm.org.apache.hadoop.fs.Path(f"{path}.__writing")
+    out = fs.create(staging, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(target):
+        fs.delete(target, True)
+    fs.rename(staging, target)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> list[dict]:
     """Read records written by ``write_json_lines``; corrupt lines are skipped."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        data = bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+    finally:
+        stream.close()
     out = []
-    for row in spark.read.text(path).collect():
+    for line in data.decode("utf-8").splitlines():
         try:
-            out.append(json.loads(row["value"]))
-        except (TypeError, ValueError):
+            out.append(json.loads(line))
+        except ValueError:
             continue
     return out
 

@@ -16,7 +16,7 @@ from tillroll.operators.quality import row_conditions
 from tillroll.operators.schemas import FACT_REQUIRED, STAGING_COLUMNS, STAGING_SCHEMA
 from tillroll.operators.staging import stage_batch
 from tillroll.session import batch_id_for, session_time_zone, utc_now
-from tillroll.sources.tables import TableSet
+from tillroll.sources.tables import TableSet, read_json_lines
 from tillroll.streaming.common import Snapshots, epoch_run_id, merge_updates
 
 
@@ -57,8 +57,8 @@ def start_staging_append(raw_stream: DataFrame, staging_dir: str, checkpoint_dir
         offset = 0
         done = [r for r in _published_runs(ids) if r < epoch_run_id(epoch)]
         if done:
-            offset = spark.read.json([f"{ids.run_path(r)}/{ids.MARKER}" for r in done]).agg(
-                F.max(F.col("value").cast("bigint"))).first()[0] or 0
+            # Ids only grow, so the newest earlier epoch holds the largest id.
+            offset = int(read_json_lines(spark, f"{ids.run_path(max(done))}/{ids.MARKER}")[0]["value"])
         staged = stage_batch(batch, batch_id_for(loaded_at), loaded_at, id_offset=offset)
         target = f"{staging_dir}/data/epoch={epoch}"
         staged.write.mode("overwrite").parquet(target)
