@@ -226,3 +226,14 @@ def test_declared_tables_and_exports_on_disk(spark, data_dir):
     # The binary file source skips zero-byte files; every other file matches.
     assert set(got) == {k for k, n in sizes.items() if n > 0}
     assert all(got[k] == expected[k] for k in got)
+
+
+def test_refresh_with_every_export_unchanged(spark, data_dir):
+    from tillroll.sources.exports import fingerprint_exports
+    files = spark.read.parquet(f"{data_dir}/sf0.001/export_files.parquet")
+    manifests = fingerprint_exports(files).select(
+        F.col("file_name").alias("source_file"), F.col("sha256").alias("source_sha256"),
+        F.lit("2011-12-31T00:00:00+00:00").alias("ingested_at_utc"))
+    out = {r["stage"]: r for r in run_daily_refresh(spark, files, manifests, scratch(), run_time=RUN).collect()}
+    assert out["ingest"]["status"] == "done" and out["ingest"]["rows_out"] == 0
+    assert out["trusted"]["rows_out"] == 0 and out["staging"]["rows_out"] == 0

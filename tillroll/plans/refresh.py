@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.schemas import RAW_COLUMNS
 from tillroll.plans import quality as quality_plan
 from tillroll.plans.analytics import rebuild_analytics
-from tillroll.plans.exports import run_ingest
+from tillroll.plans.exports import read_landed, run_ingest
 from tillroll.plans.staging import overwrite_staging, read_staging
 from tillroll.plans.trusted import run_trusted_build
 from tillroll.session import batch_id_for, new_work_dir, read_table, utc_now
@@ -53,8 +53,7 @@ def run_daily_refresh(spark: SparkSession, files: DataFrame, manifests: DataFram
         results["ingest"] = ("done", landed.count())
 
     def trusted():
-        landed = spark.read.parquet(f"{root}/raw/records")
-        raw = landed.select("src_pos", "source_file", "line_no", *RAW_COLUMNS)
+        raw = read_landed(spark, f"{root}/raw").select("src_pos", "source_file", "line_no", *RAW_COLUMNS)
         manifest = run_trusted_build(spark, raw, f"{root}/trusted", run_time, force)
         results["trusted"] = ("done", manifest["row_count_valid"])
         results["rejected"] = ("done", manifest["row_count_rejected"])
