@@ -1,11 +1,10 @@
-"""Stream sources and epoch-versioned snapshots."""
+"""Stream sources, draining, and summaries merged after each micro-batch."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.sources.tables import TableSet
 
 
 def file_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -32,40 +31,45 @@ def epoch_run_id(epoch: int) -> str:
     return f"{epoch:012d}"
 
 
-class Snapshots(TableSet):
-    """A keyed table republished after each micro-batch as a full snapshot
-    under ``run=<epoch>``. The merge for epoch N always starts from the newest
-    snapshot *before* N, so replaying an epoch yields the same snapshot."""
+class BucketedSummary:
+    """A keyed summary stored partitioned by a hash bucket of its key and
+    merged in place after each micro-batch: only buckets holding updated keys
+    are rewritten (dynamic partition overwrite), so the cost of a micro-batch
+    follows its updates, not the size of the summary.
 
-    def previous(self, epoch: int) -> DataFrame | None:
-        runs = [d.split("=", 1)[1] for d in _dirs(self) if d.startswith("run=")]
-        older = sorted((r for r in runs if r < epoch_run_id(epoch) and self._is_published(r)), reverse=True)
-        if not older:
-            return None
-        return self.spark.read.parquet(f"{self.run_path(older[0])}/data")
-
-    def _is_published(self, run_id: str) -> bool:
-        from tillroll.sources.tables import path_exists
-        return path_exists(self.spark, f"{self.run_path(run_id)}/{self.MARKER}")
-
-    def write(self, epoch: int, df: DataFrame) -> None:
-        run_id = epoch_run_id(epoch)
-        df.write.mode("overwrite").parquet(f"{self.run_path(run_id)}/data")
-        self.publish(run_id, {"epoch": epoch})
-
-    def latest(self) -> DataFrame | None:
-        run_id = self.current_run()
-        return None if run_id is None else self.spark.read.parquet(f"{self.run_path(run_id)}/data")
+    Update-mode rows carry absolute aggregate values, so merging the same
+    epoch twice leaves the same rows: a replayed micro-batch is harmless."""
 
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.buckets = buckets
 
-def _dirs(tables: TableSet) -> list[str]:
-    from tillroll.sources.tables import list_dirs
-    return list_dirs(tables.spark, tables.root)
+    def _bucket(self):
+        from pyspark.sql import functions as F
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
-
-def merge_updates(snapshots: Snapshots, epoch: int, updates: DataFrame, key: str) -> None:
-    """New snapshot = previous snapshot with the updated keys replaced."""
-    previous = snapshots.previous(epoch)
-    merged = updates if previous is None else previous.join(updates.select(key), key, "left_anti").unionByName(
-        updates)
-    snapshots.write(epoch, merged)
+    def merge(self, epoch: int, updates: DataFrame) -> None:
+        from pyspark.sql import functions as F
+        from tillroll.sources.tables import path_exists
+        tagged = updates.withColumn("key_bucket", self._bucket())
+        # At most ``buckets`` small integers reach the driver.
+        touched = [r[0] for r in tagged.select("key_bucket").distinct().collect()]
+        if not touched:
+            return
+        merged = tagged
+        if path_exists(self.spark, f"{self.root}/data"):
+            current = self.spark.read.parquet(f"{self.root}/data").filter(F.col("key_bucket").isin(touched))
+            merged = current.join(updates.select(self.key), self.key, "left_anti").unionByName(tagged)
+        # Materialize first: the buckets being replaced are also being read.
+        side = f"{self.root}/_merge/epoch={epoch}"
+        merged.write.mode("overwrite").parquet(side)
+        (self.spark.read.parquet(side).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("key_bucket").parquet(f"{self.root}/data"))
+
+    def read(self) -> DataFrame | None:
+        from tillroll.sources.tables import path_exists
+        if not path_exists(self.spark, f"{self.root}/data"):
+            return None
+        return self.spark.read.parquet(f"{self.root}/data").drop("key_bucket")

@@ -17,7 +17,7 @@ from tillroll.operators.schemas import FACT_REQUIRED, STAGING_COLUMNS, STAGING_S
 from tillroll.operators.staging import stage_batch
 from tillroll.session import batch_id_for, session_time_zone, utc_now
 from tillroll.sources.tables import TableSet, read_json_lines
-from tillroll.streaming.common import Snapshots, epoch_run_id, merge_updates
+from tillroll.streaming.common import BucketedSummary, epoch_run_id
 
 
 def _available_now(writer, checkpoint: str, name: str):
@@ -161,12 +161,13 @@ def customer_measure_updates(staged_stream: DataFrame) -> DataFrame:
 def start_summary(measures: DataFrame, invoices: DataFrame, key: str, out_dir: str,
                   checkpoint_dir: str, name: str) -> list[StreamingQuery]:
     """Two stateful queries (measures; distinct invoices) whose update-mode
-    output is merged into snapshots republished after every micro-batch."""
+    output is merged into bucketed summaries after every micro-batch."""
     spark = measures.sparkSession
-    parts = {"measures": Snapshots(spark, f"{out_dir}/measures"), "invoices": Snapshots(spark, f"{out_dir}/invoices")}
+    parts = {"measures": BucketedSummary(spark, f"{out_dir}/measures", key),
+             "invoices": BucketedSummary(spark, f"{out_dir}/invoices", key)}
 
     def sink(part: str):
-        return lambda batch, epoch: merge_updates(parts[part], epoch, batch, key)
+        return lambda batch, epoch: parts[part].merge(epoch, batch)
 
     q1 = _available_now(measures.writeStream.outputMode("update").foreachBatch(sink("measures")),
                         f"{checkpoint_dir}/measures", f"{name}_measures").start()
@@ -175,9 +176,13 @@ def start_summary(measures: DataFrame, invoices: DataFrame, key: str, out_dir: s
     return [q1, q2]
 
 
+def _parts(spark: SparkSession, out_dir: str, key: str) -> tuple[DataFrame, DataFrame]:
+    return (BucketedSummary(spark, f"{out_dir}/measures", key).read(),
+            BucketedSummary(spark, f"{out_dir}/invoices", key).read())
+
+
 def read_product_summary(spark: SparkSession, out_dir: str) -> DataFrame:
-    measures = Snapshots(spark, f"{out_dir}/measures").latest()
-    invoices = Snapshots(spark, f"{out_dir}/invoices").latest()
+    measures, invoices = _parts(spark, out_dir, "stock_code")
     joined = measures.filter(F.col("total_order_lines") > 0).join(invoices, "stock_code", "left")
     return joined.select(
         "stock_code", F.col("latest.description").alias("latest_description"), "first_invoice_date",
@@ -187,8 +192,7 @@ def read_product_summary(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_customer_summary(spark: SparkSession, out_dir: str) -> DataFrame:
-    measures = Snapshots(spark, f"{out_dir}/measures").latest()
-    invoices = Snapshots(spark, f"{out_dir}/invoices").latest()
+    measures, invoices = _parts(spark, out_dir, "customer_id")
     return measures.join(invoices, "customer_id", "left").select(
         "customer_id", "first_order_date", "last_order_date",
         F.coalesce("n_invoices", F.lit(0)).alias("total_orders"), "total_order_lines", "net_quantity",
