@@ -168,3 +168,21 @@ def daily_sales(fact: DataFrame) -> DataFrame:
         F.count_distinct(F.when(_cancel(), F.col("invoice_no"))).alias("n_cancel_invoices"),
         *_revenue(),
     )
+
+
+def customer_recency_frequency_value(fact: DataFrame) -> DataFrame:
+    """Per known customer: last order, days from it to the latest invoice day
+    of the whole fact (the as-of day, a scalar subquery), distinct orders that
+    are not cancellations, and net revenue; the usual inputs to customer
+    segmentation."""
+    as_of = fact.agg(F.max(F.to_date("invoice_date"))).scalar()
+    per_customer = fact.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.max("invoice_date").alias("last_order_date"),
+        F.count_distinct(F.when(~_cancel(), F.col("invoice_no"))).alias("frequency"),
+        _net_sum("line_total").cast(MONEY).alias("monetary"),
+    )
+    return per_customer.select(
+        "customer_id", "last_order_date",
+        F.datediff(as_of, F.to_date("last_order_date")).alias("recency_days"),
+        "frequency", "monetary",
+    )

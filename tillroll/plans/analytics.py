@@ -111,6 +111,10 @@ def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_sales(facts(spark, tables_dir))
 
 
+def customer_recency_frequency_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.customer_recency_frequency_value(facts(spark, tables_dir))
+
+
 def approx_distinct_customers_by_country_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_distinct_customers_by_country_month(facts(spark, tables_dir))
 

@@ -339,6 +339,15 @@ SELECT CAST(invoice_date AS DATE) AS invoice_date_date, count(DISTINCT invoice_n
 FROM {FACT_ROWS} GROUP BY 1
 """
 
+CUSTOMER_RECENCY_FREQUENCY_VALUE_SQL = f"""
+SELECT customer_id, max(invoice_date) AS last_order_date,
+       CAST(datediff('day', CAST(max(invoice_date) AS DATE),
+                     (SELECT max(CAST(invoice_date AS DATE)) FROM {FACT_ROWS})) AS INTEGER) AS recency_days,
+       count(DISTINCT invoice_no) FILTER (WHERE NOT is_cancellation) AS frequency,
+       {_NET_REV} AS monetary
+FROM {FACT_ROWS} WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
 RECONCILE_LAYER_TOTALS_SQL = f"""
 WITH p AS ({PRODUCT_MEASURES_SQL}), c AS ({CUSTOMER_MEASURES_SQL}),
 fp AS (SELECT count(*) AS l, {_NET_QTY} AS q, {_NET_REV} AS r FROM {FACT_ROWS} WHERE stock_code IS NOT NULL),
@@ -451,6 +460,7 @@ REFERENCE_SQL: dict[str, str] = {
     "customer_country_conflicts": CUSTOMER_COUNTRY_CONFLICTS_SQL,
     "customer_cohort_revenue": CUSTOMER_COHORT_REVENUE_SQL,
     "daily_sales": DAILY_SALES_SQL,
+    "customer_recency_frequency_value": CUSTOMER_RECENCY_FREQUENCY_VALUE_SQL,
     "reconcile_layer_totals": RECONCILE_LAYER_TOTALS_SQL,
     "evaluate_check_history": EVALUATE_CHECK_HISTORY_SQL,
     "check_history_rollup": CHECK_HISTORY_ROLLUP_SQL,
