@@ -237,3 +237,21 @@ def test_refresh_with_every_export_unchanged(spark, data_dir):
     out = {r["stage"]: r for r in run_daily_refresh(spark, files, manifests, scratch(), run_time=RUN).collect()}
     assert out["ingest"]["status"] == "done" and out["ingest"]["rows_out"] == 0
     assert out["trusted"]["rows_out"] == 0 and out["staging"]["rows_out"] == 0
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_money_that_does_not_fit_fails_the_load(spark, ansi):
+    from tillroll.operators.staging import stamp_batch
+    from tillroll.operators.schemas import TRUSTED_COLUMNS
+    cols = "src_pos bigint, invoice_no string, stock_code string, description string, quantity bigint, " \
+           "invoice_date timestamp_ntz, unit_price double, customer_id bigint, country string, line_total double, " \
+           "is_cancellation boolean"
+    rows = [(1, "1", "A", None, 1, datetime(2011, 1, 1), 1e30, None, "X", 1e30, False)]
+    trusted = spark.createDataFrame(rows, cols).select("src_pos", *TRUSTED_COLUMNS)
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(Exception, match="does not fit"):
+            stamp_batch(trusted, "b", RUN).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)

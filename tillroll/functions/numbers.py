@@ -37,10 +37,12 @@ def line_total(quantity: Column, unit_price: Column) -> Column:
     return F.rint(quantity.cast("double") * unit_price * F.lit(100.0)) / F.lit(100.0)
 
 
-def to_money(c: Column) -> Column:
-    """DECIMAL(18,2), halves away from zero. Strict: a value that does not fit
-    raises under ANSI mode instead of turning into NULL."""
-    return c.cast(MONEY)
+def to_money(c: Column, label: str = "value") -> Column:
+    """DECIMAL(18,2), halves away from zero. A value that does not fit fails
+    the query, whether or not the session runs in ANSI mode."""
+    money = c.try_cast(MONEY)
+    overflow = F.raise_error(F.concat(F.lit(f"{label} does not fit {MONEY}: "), c.cast("string")))
+    return F.when(c.isNotNull() & money.isNull(), overflow.cast(MONEY)).otherwise(money)
 
 
 def money_gap_exceeds(line_total_col: Column, quantity: Column, unit_price: Column,

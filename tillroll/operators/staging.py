@@ -22,7 +22,7 @@ def stamp_batch(trusted: DataFrame, batch_id: str, loaded_at: datetime, order_co
         order_col,
         F.lit(batch_id).alias("batch_id"),
         utc_literal(loaded_at).alias("loaded_at_utc"),
-        *[to_money(F.col(c)).alias(c) if c in ("unit_price", "line_total") else F.col(c) for c in TRUSTED_COLUMNS],
+        *[to_money(F.col(c), c).alias(c) if c in ("unit_price", "line_total") else F.col(c) for c in TRUSTED_COLUMNS],
     )
 
 
