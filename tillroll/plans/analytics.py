@@ -234,13 +234,13 @@ def upsert_customers(existing: DataFrame, staging: DataFrame, batch_id: str, run
     return merge_summary(existing, recomputed, "customer_id", "customer_summary_id")
 
 
-def store_summary(summary: DataFrame, path: str, key: str, only_buckets: DataFrame | None = None) -> None:
+def store_summary(summary: DataFrame, path: str, key: str, only_buckets: list[int] | None = None) -> None:
     """Store a summary partitioned by a hash bucket of its key. With
     ``only_buckets`` just those bucket folders are replaced (dynamic partition
     overwrite), so buckets without changed keys are not rewritten."""
     out = summary.withColumn("key_bucket", _bucket(key))
     if only_buckets is not None:
-        out = out.join(F.broadcast(only_buckets), "key_bucket", "left_semi")
+        out = out.filter(F.col("key_bucket").isin(only_buckets))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("key_bucket").parquet(path))
 
@@ -259,9 +259,11 @@ def _upsert_job(spark: SparkSession, tables_dir: str, key: str, build, upsert, r
     merged = upsert(stored, s, batch, run_time)
     changed = merged.join(stored.select(key), key, "left_anti").select(key).unionByName(
         merged.filter(F.col("updated_at_utc") > F.lit(previous_time)).select(key))
-    buckets = changed.select(_bucket(key).alias("key_bucket")).distinct()
     merged_path = path + "_merged"
     merged.write.mode("overwrite").parquet(merged_path)
+    # Bucket numbers (at most SUMMARY_BUCKETS) are settled before the stored
+    # folders are replaced, so nothing reads a folder while it is rewritten.
+    buckets = [r[0] for r in changed.select(_bucket(key).alias("key_bucket")).distinct().collect()]
     store_summary(spark.read.parquet(merged_path), path, key, only_buckets=buckets)
     return spark.read.parquet(path).drop("key_bucket")
 
