@@ -255,3 +255,18 @@ def test_money_that_does_not_fit_fails_the_load(spark, ansi):
             stamp_batch(trusted, "b", RUN).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_refresh_command_over_an_inbox(spark, data_dir):
+    from tillroll.plans.refresh import earlier_manifests, main
+    inbox, root = scratch(), scratch()
+    for r in spark.read.parquet(f"{data_dir}/sf0.001/export_files.parquet").collect():
+        with open(f"{inbox}/{r['file_name'].replace('/', '_')}", "wb") as fh:
+            fh.write(bytes(r["content"]))
+    code = main(["--inbox", inbox, "--root", root])
+    assert code in (0, 1)
+    first = earlier_manifests(spark, root)
+    assert first.count() > 0
+    # A second run finds every file unchanged and lands nothing new.
+    main(["--inbox", inbox, "--root", root])
+    assert earlier_manifests(spark, root).count() == first.count()

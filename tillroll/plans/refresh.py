@@ -104,3 +104,48 @@ def daily_refresh(spark: SparkSession, tables_dir: str, force: bool = False) ->
     root = new_work_dir(spark, "daily_refresh")
     return run_daily_refresh(spark, read_table(spark, tables_dir, "export_files"),
                              read_table(spark, tables_dir, "raw_manifests"), root, force)
+
+
+MANIFEST_SCHEMA = ("source_file string, source_sha256 string, raw_path string, row_count bigint, "
+                   "columns array<string>, ingested_at_utc string, stage string, notes string")
+
+
+def earlier_manifests(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest entries written by earlier runs under ``root`` (none on a
+    first run). Corrupt lines are dropped."""
+    from tillroll.sources.tables import path_exists
+    path = f"{root}/raw/manifests"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    return spark.read.schema(MANIFEST_SCHEMA).option("mode", "DROPMALFORMED").json(path)
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Run the daily refresh once; exit status 1 when a stage failed."""
+    import argparse
+
+    parser = argparse.ArgumentParser(prog="python -m tillroll.plans.refresh", description=__doc__)
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--inbox", help="folder of received CSV exports")
+    source.add_argument("--tables", help="folder holding export_files.parquet and raw_manifests.parquet")
+    parser.add_argument("--root", required=True, help="shared folder for every stage's output")
+    parser.add_argument("--force", action="store_true", help="ingest and rebuild even when inputs are unchanged")
+    parser.add_argument("--start-at", default="ingest", choices=RESTART_POINTS)
+    args = parser.parse_args(argv)
+
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
+    spark = SparkSession.builder.appName("tillroll-daily-refresh").getOrCreate()
+    if args.inbox:
+        from tillroll.sources.exports import read_export_files
+        files, manifests = read_export_files(spark, args.inbox), earlier_manifests(spark, args.root)
+    else:
+        files = read_table(spark, args.tables, "export_files")
+        manifests = read_table(spark, args.tables, "raw_manifests")
+    rows = run_daily_refresh(spark, files, manifests, args.root, args.force, start_at=args.start_at).collect()
+    for r in rows:
+        print(f"{r['stage']:24s} {r['status']:8s} {'' if r['rows_out'] is None else r['rows_out']}")
+    return 1 if any(r["status"] == "failed" for r in rows) else 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
