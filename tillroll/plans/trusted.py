@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,10 +105,14 @@ def run_trusted_build(spark: SparkSession, raw: DataFrame, out_dir: str, run_tim
         if previous and previous[0].get("raw_fingerprint") == fingerprint:
             log.info("trusted build skipped: raw input unchanged")
             return {**previous[0], "skipped": True}
-    tagged = cleaning.clean_invoice_lines(raw, day_first=day_first)
-    valid, rejected = cleaning.split_valid_rejected(tagged)
-    valid.write.mode("overwrite").parquet(f"{out_dir}/trusted", compression="snappy")
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected", compression="snappy")
+    # Both outputs come from one cleaning pass, held only for the two writes.
+    tagged = cleaning.clean_invoice_lines(raw, day_first=day_first).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid, rejected = cleaning.split_valid_rejected(tagged)
+        valid.write.mode("overwrite").parquet(f"{out_dir}/trusted", compression="snappy")
+        rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected", compression="snappy")
+    finally:
+        tagged.unpersist()
     written_valid = spark.read.parquet(f"{out_dir}/trusted")
     written_rejected = spark.read.parquet(f"{out_dir}/rejected")
     stats = cleaning.trusted_manifest(
