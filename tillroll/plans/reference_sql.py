@@ -431,6 +431,47 @@ SELECT sha256(content) AS sha256, count(*) AS n_files, list_sort(list(file_name)
 FROM export_files GROUP BY 1 HAVING count(*) >= 2
 """
 
+# ---- quality checks; {run_time} is the run's UTC wall time as 'yyyy-MM-dd HH:mm:ss' ----
+
+_GAP = "abs(line_total - round(CAST(quantity AS DECIMAL(20,0)) * unit_price, 2)) > 0.01"
+
+STAGING_CHECK_VALUES_SQL_TEMPLATE = f"""
+SELECT 'staging_has_rows' AS name, CAST(count(*) AS DOUBLE) AS observed_value FROM staged_lines
+UNION ALL SELECT 'staging_critical_fields_not_null', count_if(invoice_no IS NULL OR invoice_date IS NULL
+  OR quantity IS NULL OR unit_price IS NULL OR line_total IS NULL OR country IS NULL OR is_cancellation IS NULL)
+  FROM staged_lines
+UNION ALL SELECT 'staging_line_total_consistency', count_if(quantity IS NULL OR unit_price IS NULL
+  OR line_total IS NULL OR {_GAP}) FROM staged_lines
+UNION ALL SELECT 'staging_invoice_date_out_of_reasonable_range', count_if(invoice_date < TIMESTAMP '2005-01-01'
+  OR invoice_date > TIMESTAMP '{{run_time}}' + INTERVAL 1 DAY) FROM staged_lines
+UNION ALL SELECT 'staging_negative_unit_price', count_if(unit_price < 0) FROM staged_lines
+UNION ALL SELECT 'staging_negative_quantity_not_cancellation', count_if(quantity < 0 AND NOT is_cancellation)
+  FROM staged_lines
+"""
+
+ANALYTICS_CHECK_VALUES_SQL = f"""
+WITH f AS {FACT_ROWS}, p AS ({PRODUCT_MEASURES_SQL}), c AS ({CUSTOMER_MEASURES_SQL})
+SELECT 'analytics_fact_sales_has_rows' AS name, CAST(count(*) AS DOUBLE) AS observed_value FROM f
+UNION ALL SELECT 'analytics_fact_sales_critical_fields_not_null', count_if(invoice_no IS NULL
+  OR invoice_date IS NULL OR quantity IS NULL OR unit_price IS NULL OR line_total IS NULL
+  OR CAST(invoice_date AS DATE) IS NULL OR is_cancellation IS NULL) FROM f
+UNION ALL SELECT 'analytics_fact_sales_line_total_consistency', count_if({_GAP}) FROM f
+UNION ALL SELECT 'staging_fact_sales_row_count_difference',
+  (SELECT count(*) FROM staged_lines) - (SELECT count(*) FROM f)
+UNION ALL SELECT 'product_summary_has_rows', count(*) FROM p
+UNION ALL SELECT 'product_summary_unique_stock_code',
+  (SELECT count(*) FROM (SELECT stock_code FROM p GROUP BY stock_code HAVING count(*) > 1))
+UNION ALL SELECT 'customer_summary_unique_customer_id',
+  (SELECT count(*) FROM (SELECT customer_id FROM c GROUP BY customer_id HAVING count(*) > 1))
+UNION ALL SELECT 'product_summary_covers_fact_sales_stock_codes',
+  (SELECT count(DISTINCT stock_code) FROM f WHERE stock_code IS NOT NULL
+     AND stock_code NOT IN (SELECT stock_code FROM p))
+UNION ALL SELECT 'customer_summary_covers_fact_sales_customers',
+  (SELECT count(DISTINCT customer_id) FROM f WHERE customer_id IS NOT NULL
+     AND customer_id NOT IN (SELECT customer_id FROM c))
+UNION ALL SELECT 'customer_summary_has_rows', count(*) FROM c
+"""
+
 # Query name -> statement, for every job whose whole output is fixed.
 REFERENCE_SQL: dict[str, str] = {
     "clean_invoice_lines": CLEAN_INVOICE_LINES_SQL,
