@@ -21,16 +21,25 @@ _PID = "__seq_pid"
 _MID = "__seq_mid"
 
 
+def range_partition(df: DataFrame, keys: list[str | Column], num_partitions: int | None = None) -> DataFrame:
+    """Range-partition ``df`` on ``keys``. An input with more splits than the
+    shuffle setting gets one range per split, so ranges stay about a split in
+    size at any scale; a smaller input leaves the count to adaptive execution,
+    which merges small ranges."""
+    if num_partitions:
+        return df.repartitionByRange(num_partitions, *keys)
+    splits = df.rdd.getNumPartitions()
+    if splits > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartitionByRange(splits, *keys)
+    return df.repartitionByRange(*keys)
+
+
 def with_sequence_id(df: DataFrame, order_by: list[str | Column], id_name: str,
                      offset: int | Column = 0, num_partitions: int | None = None) -> DataFrame:
     """Add ``id_name`` = offset + 1..N following ``order_by`` (ascending unless
     the Column says otherwise). The id column is placed first."""
-    spark = df.sparkSession
-    # As many ranges as the input has splits (never fewer than the shuffle
-    # setting), so each range stays about one input split in size.
-    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     ranged = (
-        df.repartitionByRange(n, *order_by)
+        range_partition(df, order_by, num_partitions)
         .sortWithinPartitions(*order_by)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())

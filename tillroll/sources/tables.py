@@ -79,10 +79,8 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), so
     instead of landing in one."""
     out = df
     if cluster and (partition_by or sort_by):
-        # As many ranges as the input has splits (never fewer than the shuffle
-        # setting), so a range stays about one split in size at any scale.
-        n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
-        out = out.repartitionByRange(n, *partition_by, *sort_by[:1])
+        from tillroll.operators.ids import range_partition
+        out = range_partition(out, [*partition_by, *sort_by[:1]])
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
     writer = out.write.mode("overwrite").option("compression", "snappy")
