@@ -14,7 +14,7 @@ from tillroll.operators.ids import with_sequence_id
 from tillroll.operators.schemas import FACT_COLUMNS
 from tillroll.operators.statistics import column_statistics
 from tillroll.session import new_work_dir, read_table, session_time_zone, utc_now
-from tillroll.sources.tables import TableSet, write_table
+from tillroll.sources.tables import TableSet, write_json_lines, write_table
 
 log = logging.getLogger(__name__)
 
@@ -164,11 +164,11 @@ def rebuild_analytics(spark: SparkSession, staging: DataFrame, root: str, run_ti
         "product_sales_summary": _count_unique(written["product_sales_summary"], "stock_code"),
         "customer_sales_summary": _count_unique(written["customer_sales_summary"], "customer_id"),
     }
-    stats = column_statistics(written["fact_sales"], [c for c in FACT_COLUMNS if c != "fact_sales_id"],
-                              session_time_zone(spark))
-    stats.coalesce(1).write.mode("overwrite").json(f"{base}/_statistics/fact_sales")
-    stored = spark.read.json(f"{base}/_statistics/fact_sales")
-    counts = {"fact_sales": int(stored.first()["n_rows"]), **counts}
+    # One row per fact column: small enough to store straight from the driver.
+    stats = [r.asDict() for r in column_statistics(
+        written["fact_sales"], [c for c in FACT_COLUMNS if c != "fact_sales_id"], session_time_zone(spark)).collect()]
+    write_json_lines(spark, stats, f"{base}/_statistics/fact_sales.json")
+    counts = {"fact_sales": int(stats[0]["n_rows"]), **counts}
     tables.publish(run_id, {"run_id": run_id, "generated_at_utc": run_time.isoformat(), "row_counts": counts})
     return spark.createDataFrame([(k, v) for k, v in counts.items()], "table_name string, n_rows bigint")
 
