@@ -246,6 +246,7 @@ def test_money_that_does_not_fit_fails_the_load(spark, ansi):
     cols = "src_pos bigint, invoice_no string, stock_code string, description string, quantity bigint, " \
            "invoice_date timestamp_ntz, unit_price double, customer_id bigint, country string, line_total double, " \
            "is_cancellation boolean"
+    # An invented line whose price and total are far too large for DECIMAL(18,2).
     rows = [(1, "1", "A", None, 1, datetime(2011, 1, 1), 1e30, None, "X", 1e30, False)]
     trusted = spark.createDataFrame(rows, cols).select("src_pos", *TRUSTED_COLUMNS)
     previous = spark.conf.get("spark.sql.ansi.enabled")

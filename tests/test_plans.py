@@ -10,7 +10,7 @@ from tillroll.plans import analytics, quality, staging, trusted
 LAZY_JOBS = [
     trusted.clean_invoice_lines, trusted.build_trusted, trusted.rejected_lines, trusted.reject_reason_counts,
     trusted.reject_reasons_by_file, trusted.raw_column_profile, trusted.repeated_raw_records,
-    trusted.infer_file_date_order, staging.batch_row_counts, staging.staging_constraint_violations,
+    trusted.infer_file_date_order, trusted.stock_code_variants, staging.batch_row_counts, staging.staging_constraint_violations,
     staging.duplicate_staged_lines, staging.late_lines_by_batch, analytics.latest_product_description,
     analytics.monthly_sales_by_country, analytics.monthly_product_sales, analytics.country_sales_summary,
     analytics.invoice_totals, analytics.cancellation_rate_by_product, analytics.product_price_history,

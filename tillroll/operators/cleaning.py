@@ -233,3 +233,21 @@ def infer_file_date_order(raw: DataFrame) -> DataFrame:
         .otherwise("unknown")
     )
     return agg.withColumn("date_order", order)
+
+
+def stock_code_variants(raw: DataFrame, na_tokens: tuple[str, ...] = NA_TOKENS) -> DataFrame:
+    """Raw stock codes that differ only by case or surrounding white space and
+    so become one product once cleaned: per cleaned code, the distinct raw
+    spellings (sorted), how many there are, and the lines carrying them.
+    Spellings are counted first, so a hot code shrinks before its list is
+    built."""
+    cleaned = F.upper(strip_unicode(na_to_null(F.col("StockCode"), na_tokens)))
+    spellings = raw.select(cleaned.alias("stock_code"), F.col("StockCode").alias("spelling")).filter(
+        F.col("stock_code").isNotNull() & (F.col("stock_code") != "")
+    ).groupBy("stock_code", "spelling").agg(F.count(F.lit(1)).alias("n"))
+    per_code = spellings.groupBy("stock_code").agg(
+        F.count(F.lit(1)).alias("n_spellings"),
+        F.array_sort(F.collect_list("spelling")).alias("spellings"),
+        F.sum("n").alias("n_lines"),
+    )
+    return per_code.filter(F.col("n_spellings") >= 2)

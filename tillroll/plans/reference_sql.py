@@ -138,6 +138,17 @@ SELECT *, CASE WHEN day_first_only > 0 AND month_first_only > 0 THEN 'mixed'
 FROM agg
 """
 
+STOCK_CODE_VARIANTS_SQL = f"""
+WITH s AS (
+  SELECT upper(trim(StockCode, {_WS})) AS stock_code, StockCode AS spelling, count(*) AS n
+  FROM invoice_lines_raw
+  WHERE StockCode IS NOT NULL AND StockCode NOT IN ('', {_NA}) AND trim(StockCode, {_WS}) <> ''
+  GROUP BY 1, 2
+)
+SELECT stock_code, count(*) AS n_spellings, list_sort(list(spelling)) AS spellings, CAST(sum(n) AS BIGINT) AS n_lines
+FROM s GROUP BY stock_code HAVING count(*) >= 2
+"""
+
 # ---- staging ----
 
 FACT_ROWS = """(SELECT * FROM staged_lines WHERE invoice_no IS NOT NULL AND invoice_date IS NOT NULL
@@ -483,6 +494,7 @@ REFERENCE_SQL: dict[str, str] = {
     "first_n_trusted_rows": FIRST_N_TRUSTED_ROWS_SQL,
     "repeated_raw_records": REPEATED_RAW_RECORDS_SQL,
     "infer_file_date_order": INFER_FILE_DATE_ORDER_SQL,
+    "stock_code_variants": STOCK_CODE_VARIANTS_SQL,
     "fact_sales": FACT_SALES_SQL,
     "latest_product_description": LATEST_PRODUCT_DESCRIPTION_SQL,
     "top_products_by_net_revenue": TOP_PRODUCTS_BY_NET_REVENUE_SQL,

@@ -76,6 +76,10 @@ def infer_file_date_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.infer_file_date_order(raw_lines(spark, tables_dir))
 
 
+def stock_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.stock_code_variants(raw_lines(spark, tables_dir))
+
+
 # ---- the publishing job ----
 
 def raw_fingerprint(raw: DataFrame) -> str:
