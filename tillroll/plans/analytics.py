@@ -27,6 +27,7 @@ SUMMARY_BUCKETS = 16
 
 
 def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staging table."""
     return read_table(spark, tables_dir, STAGING_TABLE)
 
 
@@ -50,88 +51,109 @@ def fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_sales_summary(spark: SparkSession, tables_dir: str, run_time: datetime | None = None) -> DataFrame:
+    """Per product: latest name, first and last sale, invoices, lines, gross and net totals."""
     s = staged(spark, tables_dir)
     return analytics.product_sales_summary(analytics.fact_rows(s), s, run_time or utc_now())
 
 
 def customer_sales_summary(spark: SparkSession, tables_dir: str, run_time: datetime | None = None) -> DataFrame:
+    """Per known customer: first and last order, orders, lines, net totals."""
     return analytics.customer_sales_summary(facts(spark, tables_dir), run_time or utc_now())
 
 
 def latest_product_description(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's description on its most recent staging line."""
     return analytics.latest_descriptions(staged(spark, tables_dir))
 
 
 def top_products_by_net_revenue(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` products with the highest net revenue."""
     s = staged(spark, tables_dir)
     return analytics.top_products_by_net_revenue(analytics.fact_rows(s), s, k)
 
 
 def top_customers_by_net_revenue(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` known customers with the highest net revenue."""
     return analytics.top_customers_by_net_revenue(facts(spark, tables_dir), k)
 
 
 def monthly_sales_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales per calendar month and country."""
     return reports.monthly_sales_by_country(facts(spark, tables_dir))
 
 
 def monthly_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's sales per calendar month."""
     return reports.monthly_product_sales(facts(spark, tables_dir))
 
 
 def country_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales per country over the whole history, with the anonymous share."""
     return reports.country_sales_summary(facts(spark, tables_dir))
 
 
 def invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact lines rolled up to whole invoices."""
     return reports.invoice_totals(facts(spark, tables_dir))
 
 
 def cancellation_rate_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each product's lines are cancellations, and what they carry."""
     return reports.cancellation_rate_by_product(facts(spark, tables_dir))
 
 
 def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every price each product sold at, first and last seen."""
     return reports.product_price_history(facts(spark, tables_dir))
 
 
 def description_variants_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products sold under more than one normalized description."""
     return reports.description_variants_per_product(staged(spark, tables_dir))
 
 
 def customer_country_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known customers booked under more than one country."""
     return reports.customer_country_conflicts(facts(spark, tables_dir))
 
 
 def customer_cohort_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers by first-order month, followed month by month."""
     return reports.customer_cohort_revenue(facts(spark, tables_dir))
 
 
 def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales per calendar day."""
     return reports.daily_sales(facts(spark, tables_dir))
 
 
 def customer_recency_frequency_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per known customer: recency, order frequency and net value."""
     return reports.customer_recency_frequency_value(facts(spark, tables_dir))
 
 
 def approx_distinct_customers_by_country_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers per country and month."""
     return approx.approx_distinct_customers_by_country_month(facts(spark, tables_dir))
 
 
 def approx_distinct_invoices_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct invoices per product."""
     return approx.approx_distinct_invoices_per_product(facts(spark, tables_dir))
 
 
 def approx_unit_price_quantiles_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile price per product."""
     return approx.approx_unit_price_quantiles_by_product(facts(spark, tables_dir))
 
 
 def approx_heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products holding at least one percent of the sales lines."""
     return approx.heavy_hitter_products(facts(spark, tables_dir))
 
 
 def analytics_table_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column statistics of the fact table built from staging."""
     fact = analytics.fact_sales(staged(spark, tables_dir), with_ids=False)
     cols = [c for c in FACT_COLUMNS if c != "fact_sales_id"]
     return column_statistics(fact, cols, session_time_zone(spark))
@@ -182,6 +204,7 @@ def _count_unique(df: DataFrame, key: str) -> int:
 
 
 def analytics_rebuild(spark: SparkSession, tables_dir: str, run_time: datetime | None = None) -> DataFrame:
+    """Rebuild and publish fact and summaries into a fresh folder; row counts per table."""
     root = new_work_dir(spark, "analytics")
     return rebuild_analytics(spark, staged(spark, tables_dir), root, run_time)
 
@@ -269,12 +292,14 @@ def _upsert_job(spark: SparkSession, tables_dir: str, key: str, build, upsert, r
 
 
 def upsert_product_summary_by_batch(spark: SparkSession, tables_dir: str, run_time: datetime | None = None):
+    """The product summary after merging the newest batch into it."""
     def build(rows: DataFrame, t: datetime) -> DataFrame:
         return analytics.product_sales_summary(analytics.fact_rows(rows), rows, t)
     return _upsert_job(spark, tables_dir, "stock_code", build, upsert_products, run_time)
 
 
 def upsert_customer_summary_by_batch(spark: SparkSession, tables_dir: str, run_time: datetime | None = None):
+    """The customer summary after merging the newest batch into it."""
     def build(rows: DataFrame, t: datetime) -> DataFrame:
         return analytics.customer_sales_summary(analytics.fact_rows(rows), t)
     return _upsert_job(spark, tables_dir, "customer_id", build, upsert_customers, run_time)

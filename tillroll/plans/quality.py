@@ -36,11 +36,13 @@ def analytics_tables(staging: DataFrame, run_time: datetime) -> dict[str, DataFr
 
 
 def staging_checks(spark: SparkSession, tables_dir: str, run_time: datetime | None = None) -> DataFrame:
+    """The six checks that read staging alone."""
     run_time = run_time or utc_now()
     return quality.checks_frame(spark, quality.staging_checks(run_time), {"staging": _staged(spark, tables_dir)})
 
 
 def analytics_checks(spark: SparkSession, tables_dir: str, run_time: datetime | None = None) -> DataFrame:
+    """The ten checks over the fact and the summaries."""
     run_time = run_time or utc_now()
     tables = analytics_tables(_staged(spark, tables_dir), run_time)
     return quality.checks_frame(spark, quality.analytics_checks(), tables)
@@ -53,6 +55,7 @@ def run_report(spark: SparkSession, tables: dict[str, DataFrame], run_time: date
 
 
 def quality_report(spark: SparkSession, tables_dir: str, run_time: datetime | None = None) -> DataFrame:
+    """All sixteen checks judged, with the report status on every row."""
     run_time = run_time or utc_now()
     results = run_report(spark, analytics_tables(_staged(spark, tables_dir), run_time), run_time)
     return quality.report_frame(spark, results)
@@ -131,10 +134,12 @@ def run_defined_checks(spark: SparkSession, tables_dir: str, run_time: datetime
 
 
 def suspect_staged_lines(spark: SparkSession, tables_dir: str, run_time: datetime | None = None) -> DataFrame:
+    """Staging rows tripping row-level checks, with the checks they trip."""
     return quality.suspect_rows(_staged(spark, tables_dir), run_time or utc_now())
 
 
 def reconcile_layer_totals(spark: SparkSession, tables_dir: str, run_time: datetime | None = None) -> DataFrame:
+    """Summary totals against the fact they were built from."""
     run_time = run_time or utc_now()
     t = analytics_tables(_staged(spark, tables_dir), run_time)
     return quality.reconcile_layer_totals(t["fact_sales"], t["product_sales_summary"], t["customer_sales_summary"])
@@ -147,12 +152,15 @@ def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evaluate_check_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every recorded check re-judged against its rule."""
     return history.evaluate_check_history(_history(spark, tables_dir)).drop("generated_at_utc")
 
 
 def check_history_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded checks rolled up per run into a status."""
     return history.check_history_rollup(history.evaluate_check_history(_history(spark, tables_dir)))
 
 
 def check_failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per check: failures, last failure and failing streaks over the runs."""
     return history.check_failure_streaks(history.evaluate_check_history(_history(spark, tables_dir)))

@@ -101,6 +101,7 @@ def run_daily_refresh(spark: SparkSession, files: DataFrame, manifests: DataFram
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
+    """Run the whole chain once into a fresh folder; one row per stage."""
     root = new_work_dir(spark, "daily_refresh")
     return run_daily_refresh(spark, read_table(spark, tables_dir, "export_files"),
                              read_table(spark, tables_dir, "raw_manifests"), root, force)

@@ -122,16 +122,20 @@ def append_staging_batch(spark: SparkSession, tables_dir: str, batch_id: str | N
 
 
 def batch_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, load time and id range of every staging batch."""
     return ops.batch_row_counts(_staged(spark, tables_dir))
 
 
 def staging_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows breaking each staging and fact constraint."""
     return ops.staging_constraint_violations(_staged(spark, tables_dir))
 
 
 def duplicate_staged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging lines loaded more than once, with the batches that carried them."""
     return ops.duplicate_staged_lines(_staged(spark, tables_dir))
 
 
 def late_lines_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load, lines dated before what earlier loads had already covered."""
     return ops.late_lines_by_batch(_staged(spark, tables_dir))

@@ -17,6 +17,7 @@ def _stream(spark: SparkSession, tables_dir: str, table: str, max_files: int | N
 
 
 def streaming_trusted_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream-clean the raw table to trusted and quarantine; returns trusted."""
     work = new_work_dir(spark, "stream_trusted")
     drain(jobs.start_trusted_ingest(_stream(spark, tables_dir, "invoice_lines_raw"), f"{work}/out",
                                     f"{work}/checkpoint"))
@@ -24,6 +25,7 @@ def streaming_trusted_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_staging_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the raw table into staging, one batch per micro-batch; returns staging."""
     work = new_work_dir(spark, "stream_staging")
     drain([jobs.start_staging_append(_stream(spark, tables_dir, "invoice_lines_raw"), f"{work}/staging",
                                      f"{work}/checkpoint")])
@@ -31,6 +33,7 @@ def streaming_staging_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_quality_counters(spark: SparkSession, tables_dir: str, run_time: datetime | None = None) -> DataFrame:
+    """Row-level check counts kept as running state; returns the counts."""
     work = new_work_dir(spark, "stream_quality")
     drain([jobs.start_quality_counters(_stream(spark, tables_dir, "staged_lines"), f"{work}/counts",
                                        f"{work}/checkpoint", run_time or utc_now())])
@@ -38,6 +41,7 @@ def streaming_quality_counters(spark: SparkSession, tables_dir: str, run_time: d
 
 
 def streaming_product_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product summary kept current from streamed staging rows."""
     work = new_work_dir(spark, "stream_products")
     s1 = _stream(spark, tables_dir, "staged_lines")
     s2 = _stream(spark, tables_dir, "staged_lines")
@@ -47,6 +51,7 @@ def streaming_product_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def streaming_customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer summary kept current from streamed staging rows."""
     work = new_work_dir(spark, "stream_customers")
     s1 = _stream(spark, tables_dir, "staged_lines")
     s2 = _stream(spark, tables_dir, "staged_lines")
@@ -56,6 +61,7 @@ def streaming_customer_summary(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def windowed_daily_revenue_with_lateness(spark: SparkSession, tables_dir: str, lateness: str = "3 days"):
+    """Daily revenue closed after an allowed lateness, from streamed staging."""
     work = new_work_dir(spark, "stream_daily_revenue")
     drain([jobs.start_windowed_daily_revenue(_stream(spark, tables_dir, "staged_lines"), f"{work}/daily",
                                              f"{work}/checkpoint", lateness)])

@@ -20,14 +20,17 @@ RAW_TABLE = "invoice_lines_raw"
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed raw records table."""
     return read_table(spark, tables_dir, RAW_TABLE)
 
 
 def raw_for_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records spread over the cores when the scan is under-split."""
     return spread_for_cpu(raw_lines(spark, tables_dir))
 
 
 def tagged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw record cleaned and tagged with its invalid reasons."""
     return cleaning.clean_invoice_lines(raw_for_cleaning(spark, tables_dir))
 
 
@@ -48,35 +51,43 @@ def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records per rejection reason."""
     return cleaning.reject_reason_counts(tagged_lines(spark, tables_dir))
 
 
 def trusted_manifest(spark: SparkSession, tables_dir: str, run_time: datetime | None = None) -> DataFrame:
+    """The one-row record of a trusted build at ``run_time``."""
     return cleaning.trusted_manifest(tagged_lines(spark, tables_dir), run_time or utc_now())
 
 
 def reject_reasons_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records per source file and reason, with the file's total."""
     raw = raw_for_cleaning(spark, tables_dir)
     return cleaning.reject_reasons_by_file(cleaning.clean_invoice_lines(raw, keep=("source_file",)))
 
 
 def raw_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, NA-token, blank, padded and distinct values per raw column."""
     return cleaning.raw_column_profile(raw_lines(spark, tables_dir))
 
 
 def first_n_trusted_rows(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
+    """The ``n`` valid rows first in file order, for a trial load."""
     return cleaning.first_n_rows(build_trusted(spark, tables_dir), n)
 
 
 def repeated_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records sent more than once, with their first position and spread."""
     return cleaning.repeated_raw_records(raw_lines(spark, tables_dir))
 
 
 def infer_file_date_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each source file writes slash dates day-first or month-first."""
     return cleaning.infer_file_date_order(raw_lines(spark, tables_dir))
 
 
 def stock_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw stock code spellings that merge into one product once cleaned."""
     return cleaning.stock_code_variants(raw_lines(spark, tables_dir))
 
 
