@@ -14,7 +14,7 @@ from tillroll.operators.ids import with_sequence_id
 from tillroll.operators.schemas import FACT_COLUMNS
 from tillroll.operators.statistics import column_statistics
 from tillroll.session import new_work_dir, read_table, session_time_zone, utc_now
-from tillroll.sources.tables import TableSet, write_json_lines, write_table
+from tillroll.sources.tables import TableSet, remove_own_folder, write_json_lines, write_table
 
 log = logging.getLogger(__name__)
 
@@ -288,6 +288,7 @@ def _upsert_job(spark: SparkSession, tables_dir: str, key: str, build, upsert, r
     # folders are replaced, so nothing reads a folder while it is rewritten.
     buckets = [r[0] for r in changed.select(_bucket(key).alias("key_bucket")).distinct().collect()]
     store_summary(spark.read.parquet(merged_path), path, key, only_buckets=buckets)
+    remove_own_folder(spark, merged_path)
     return spark.read.parquet(path).drop("key_bucket")
 
 

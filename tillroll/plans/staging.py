@@ -13,7 +13,7 @@ from tillroll.operators.analytics import ConstraintViolation
 from tillroll.operators.schemas import STAGING_COLUMNS, STAGING_SCHEMA
 from tillroll.plans.trusted import build_trusted
 from tillroll.session import batch_id_for, new_work_dir, read_table, utc_now
-from tillroll.sources.tables import TableSet
+from tillroll.sources.tables import TableSet, remove_own_folder
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +63,7 @@ def overwrite_staging(spark: SparkSession, trusted: DataFrame, staging_root: str
     numbered.write.mode("overwrite").partitionBy("batch_id").parquet(f"{base}/data")
     n = _validate(spark.read.schema(STAGING_SCHEMA).parquet(f"{base}/data"))
     tables.publish(batch_id, {"batch_id": batch_id, "rows": n})
+    remove_own_folder(spark, f"{base}/_incoming")
     log.info("staging loaded: %d rows in batch %s", n, batch_id)
     return {"total_rows": n, "batch_rows": n}
 
@@ -79,8 +80,10 @@ def append_staging(spark: SparkSession, trusted: DataFrame, staging_root: str, b
     base = tables.run_path(run)
     current = read_staging(spark, staging_root)
     offset = ops.next_staging_offset(current)
-    numbered = _stamp_and_number(spark, trusted, f"{base}/_append_{batch_id}", batch_id, loaded_at, offset)
+    side = f"{base}/_append_{batch_id}"
+    numbered = _stamp_and_number(spark, trusted, side, batch_id, loaded_at, offset)
     numbered.write.mode("append").partitionBy("batch_id").parquet(f"{base}/data")
+    remove_own_folder(spark, side)
     table = read_staging(spark, staging_root)
     return {"total_rows": table.count(), "batch_rows": table.filter(F.col("batch_id") == batch_id).count()}
 

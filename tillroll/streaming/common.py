@@ -52,7 +52,7 @@ class BucketedSummary:
 
     def merge(self, epoch: int, updates: DataFrame) -> None:
         from pyspark.sql import functions as F
-        from tillroll.sources.tables import path_exists
+        from tillroll.sources.tables import path_exists, remove_own_folder
         tagged = updates.withColumn("key_bucket", self._bucket())
         # At most ``buckets`` small integers reach the driver.
         touched = [r[0] for r in tagged.select("key_bucket").distinct().collect()]
@@ -67,6 +67,7 @@ class BucketedSummary:
         merged.write.mode("overwrite").parquet(side)
         (self.spark.read.parquet(side).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("key_bucket").parquet(f"{self.root}/data"))
+        remove_own_folder(self.spark, side)
 
     def read(self) -> DataFrame | None:
         from tillroll.sources.tables import path_exists
