@@ -36,10 +36,12 @@ def facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.fact_rows(staged(spark, tables_dir))
 
 
-def write_fact(fact: DataFrame, path: str) -> DataFrame:
-    """Check the NOT NULL rules, then write the fact partitioned by year and
-    month, sorted for lookups; returns the written table."""
-    analytics.assert_fact_constraints(fact)
+def write_fact(fact: DataFrame, path: str, enforce: bool = True) -> DataFrame:
+    """Check the NOT NULL rules (unless ``enforce`` is off), then write the
+    fact partitioned by year and month, sorted for lookups; returns the
+    written table."""
+    if enforce:
+        analytics.assert_fact_constraints(fact)
     write_table(fact, path, partition_by=FACT_PARTITIONS, sort_by=FACT_SORT, cluster=True)
     return fact.sparkSession.read.parquet(path).select(*FACT_COLUMNS)
 
@@ -153,10 +155,17 @@ def approx_heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def analytics_table_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Column statistics of the fact table built from staging."""
-    fact = analytics.fact_sales(staged(spark, tables_dir), with_ids=False)
+    """Column statistics of the fact table built from staging. The fact is
+    written with its layout and the statistics are stored beside it; broken
+    NOT NULL rules do not stop the statistics, which help find them."""
+    path = f"{new_work_dir(spark, 'fact_sales')}/fact_sales"
+    fact = write_fact(analytics.fact_sales(staged(spark, tables_dir)), path, enforce=False)
     cols = [c for c in FACT_COLUMNS if c != "fact_sales_id"]
-    return column_statistics(fact, cols, session_time_zone(spark))
+    rows = [r.asDict() for r in column_statistics(fact, cols, session_time_zone(spark)).collect()]
+    write_json_lines(spark, rows, f"{path}/_statistics.json")
+    schema = "column_name string, n_rows bigint, null_count bigint, n_distinct bigint, min_value string, max_value string"
+    return spark.createDataFrame([tuple(r[c] for c in ("column_name", "n_rows", "null_count", "n_distinct",
+                                                        "min_value", "max_value")) for r in rows], schema)
 
 
 # ---- all-or-nothing rebuild ----

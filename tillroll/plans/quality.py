@@ -55,9 +55,11 @@ def run_report(spark: SparkSession, tables: dict[str, DataFrame], run_time: date
 
 
 def quality_report(spark: SparkSession, tables_dir: str, run_time: datetime | None = None) -> DataFrame:
-    """All sixteen checks judged, with the report status on every row."""
+    """All sixteen checks judged, with the report status on every row. The
+    report is also saved as one JSON document under the shared folder."""
     run_time = run_time or utc_now()
     results = run_report(spark, analytics_tables(_staged(spark, tables_dir), run_time), run_time)
+    save_report(spark, results, run_time, f"{new_work_dir(spark, 'quality')}/quality_checks_report.json")
     return quality.report_frame(spark, results)
 
 
