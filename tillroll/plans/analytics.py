@@ -177,9 +177,10 @@ def rebuild_analytics(spark: SparkSession, staging: DataFrame, root: str, run_ti
 
     The fact is written first (partitioned by year and month, sorted for
     lookups) and the summaries are built from the written fact. Constraints
-    are checked, statistics are stored beside the tables, and only then the
-    publication marker is written: if any step fails, readers keep seeing the
-    previous complete set. Returns (table_name, n_rows)."""
+    are checked, and only then the publication marker is written: if any step
+    fails, readers keep seeing the previous complete set. Column statistics of
+    the fact are refreshed after publishing and stored beside the tables.
+    Returns (table_name, n_rows)."""
     run_time = run_time or utc_now()
     tables = TableSet(spark, root)
     run_id = run_id or run_time.strftime("%Y%m%d%H%M%S%f")
@@ -195,12 +196,13 @@ def rebuild_analytics(spark: SparkSession, staging: DataFrame, root: str, run_ti
         "product_sales_summary": _count_unique(written["product_sales_summary"], "stock_code"),
         "customer_sales_summary": _count_unique(written["customer_sales_summary"], "customer_id"),
     }
-    # One row per fact column: small enough to store straight from the driver.
+    counts = {"fact_sales": written["fact_sales"].count(), **counts}
+    tables.publish(run_id, {"run_id": run_id, "generated_at_utc": run_time.isoformat(), "row_counts": counts})
+    # Statistics are refreshed once the tables are published; one row per fact
+    # column, small enough to store straight from the driver.
     stats = [r.asDict() for r in column_statistics(
         written["fact_sales"], [c for c in FACT_COLUMNS if c != "fact_sales_id"], session_time_zone(spark)).collect()]
     write_json_lines(spark, stats, f"{base}/_statistics/fact_sales.json")
-    counts = {"fact_sales": int(stats[0]["n_rows"]), **counts}
-    tables.publish(run_id, {"run_id": run_id, "generated_at_utc": run_time.isoformat(), "row_counts": counts})
     return spark.createDataFrame([(k, v) for k, v in counts.items()], "table_name string, n_rows bigint")
 
 
