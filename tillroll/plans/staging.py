@@ -122,6 +122,9 @@ def append_staging_batch(spark: SparkSession, tables_dir: str, batch_id: str | N
     numbered.write.mode("append").partitionBy("batch_id").parquet(f"{base}/data")
     remove_own_folder(spark, f"{base}/_incoming")
     added = spark.read.schema(STAGING_SCHEMA).parquet(f"{base}/data").select(*STAGING_COLUMNS)
+    batch_rows = _validate(added)
+    total = existing.count() + batch_rows
+    log.info("staging appended: batch %s holds %d rows, staging %d rows", batch_id, batch_rows, total)
     return existing.unionByName(added)
 
 
