@@ -24,3 +24,13 @@ def test_check_values_match_reference(spark, data_dir, dataset):
         assert got[name]["error"] is None
     statuses = {r["report_status"] for r in got.values()}
     assert len(statuses) == 1
+
+
+def test_defined_checks_run_beside_builtin_ones(spark, data_dir):
+    rows = {r["name"]: r for r in quality.run_defined_checks(spark, f"{data_dir}/sf0.01", RUN).collect()}
+    assert len(rows) == 20
+    assert rows["staging_batches_loaded"]["status"] == "pass" and rows["staging_batches_loaded"]["observed_value"] > 0
+    broken = rows["product_summary_matches_returns_table"]
+    assert broken["status"] == "fail" and broken["error"] and broken["observed_value"] is None
+    builtin = quality.quality_report(spark, f"{data_dir}/sf0.01", RUN).collect()
+    assert all(rows[r["name"]]["observed_value"] == r["observed_value"] for r in builtin)
