@@ -11,7 +11,7 @@ from tillroll.operators import analytics as A
 from tillroll.plans import analytics as plan
 from tillroll.plans.refresh import run_daily_refresh
 from tillroll.plans.staging import append_staging, overwrite_staging, read_staging
-from tillroll.plans.trusted import build_trusted, run_trusted_build
+from tillroll.plans.trusted import run_trusted_build, trusted_lines
 from tillroll.sources.tables import TableSet, read_json_lines
 
 RUN = datetime(2012, 1, 1)
@@ -45,7 +45,7 @@ def test_trusted_build_writes_empty_outputs(spark, data_dir):
 
 
 def test_staging_overwrite_then_append(spark, data_dir):
-    trusted = build_trusted(spark, f"{data_dir}/sf0.001")
+    trusted = trusted_lines(spark, f"{data_dir}/sf0.001")
     root = scratch() + "/staging"
     n = trusted.count()
     assert overwrite_staging(spark, trusted, root, "20120101000000000000", RUN)["total_rows"] == n

@@ -8,7 +8,7 @@ import pytest
 from tillroll.plans import analytics, quality, staging, trusted
 
 LAZY_JOBS = [
-    trusted.clean_invoice_lines, trusted.build_trusted, trusted.rejected_lines, trusted.reject_reason_counts,
+    trusted.clean_invoice_lines, trusted.trusted_lines, trusted.rejected_lines, trusted.reject_reason_counts,
     trusted.reject_reasons_by_file, trusted.raw_column_profile, trusted.repeated_raw_records,
     trusted.infer_file_date_order, trusted.stock_code_variants, staging.batch_row_counts, staging.staging_constraint_violations,
     staging.duplicate_staged_lines, staging.late_lines_by_batch, analytics.latest_product_description,

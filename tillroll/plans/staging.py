@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import staging as ops
 from tillroll.operators.analytics import ConstraintViolation
 from tillroll.operators.schemas import STAGING_COLUMNS, STAGING_SCHEMA
-from tillroll.plans.trusted import build_trusted
+from tillroll.plans.trusted import trusted_lines
 from tillroll.session import batch_id_for, new_work_dir, read_table, utc_now
 from tillroll.sources.tables import TableSet, remove_own_folder
 
@@ -94,7 +94,7 @@ def load_staging(spark: SparkSession, tables_dir: str, batch_id: str | None = No
     loaded_at = loaded_at or utc_now()
     batch_id = batch_id or batch_id_for(loaded_at)
     root = f"{new_work_dir(spark, 'staging')}/online_retail"
-    overwrite_staging(spark, build_trusted(spark, tables_dir), root, batch_id, loaded_at)
+    overwrite_staging(spark, trusted_lines(spark, tables_dir), root, batch_id, loaded_at)
     return read_staging(spark, root)
 
 
@@ -118,7 +118,7 @@ def append_staging_batch(spark: SparkSession, tables_dir: str, batch_id: str | N
     existing = _staged(spark, tables_dir)
     offset = ops.next_staging_offset(existing)
     base = new_work_dir(spark, "staging_append")
-    numbered = _stamp_and_number(spark, build_trusted(spark, tables_dir), base, batch_id, loaded_at, offset)
+    numbered = _stamp_and_number(spark, trusted_lines(spark, tables_dir), base, batch_id, loaded_at, offset)
     numbered.write.mode("append").partitionBy("batch_id").parquet(f"{base}/data")
     remove_own_folder(spark, f"{base}/_incoming")
     added = spark.read.schema(STAGING_SCHEMA).parquet(f"{base}/data").select(*STAGING_COLUMNS)

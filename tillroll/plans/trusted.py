@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning
 from tillroll.operators.schemas import RAW_COLUMNS
-from tillroll.session import read_table, spread_for_cpu, utc_now
+from tillroll.session import new_work_dir, read_table, spread_for_cpu, utc_now
 from tillroll.sources.tables import path_exists, read_json_lines, write_json_lines
 
 log = logging.getLogger(__name__)
@@ -40,11 +40,19 @@ def clean_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tagged_lines(spark, tables_dir)
 
 
-def build_trusted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The valid typed records (src_pos + ten trusted columns)."""
+def trusted_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The valid typed records (src_pos + ten trusted columns), not written."""
     return cleaning.split_valid_rejected(tagged_lines(spark, tables_dir))[0]
 
 
+def build_trusted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the trusted build into a fresh folder (trusted and rejected
+    tables, then the manifest) and return the written trusted table."""
+    out = new_work_dir(spark, "trusted")
+    run_trusted_build(spark, raw_for_cleaning(spark, tables_dir), out)
+    return spark.read.parquet(f"{out}/trusted")
+
+
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantined records with their converted values and reasons."""
     return cleaning.split_valid_rejected(tagged_lines(spark, tables_dir))[1]
@@ -56,8 +64,15 @@ def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trusted_manifest(spark: SparkSession, tables_dir: str, run_time: datetime | None = None) -> DataFrame:
-    """The one-row record of a trusted build at ``run_time``."""
-    return cleaning.trusted_manifest(tagged_lines(spark, tables_dir), run_time or utc_now())
+    """Run the trusted build into a fresh folder, which saves its manifest as
+    JSON beside the outputs, and return that manifest as one row."""
+    out = new_work_dir(spark, "trusted")
+    m = run_trusted_build(spark, raw_for_cleaning(spark, tables_dir), out, run_time or utc_now())
+    schema = ("row_count_read bigint, row_count_valid bigint, row_count_rejected bigint, "
+              "invalid_reason_counts map<string,bigint>, valid_columns array<string>, generated_at_utc string")
+    row = (m["row_count_read"], m["row_count_valid"], m["row_count_rejected"], m["invalid_reason_counts"],
+           m["valid_columns"], m["generated_at_utc"])
+    return spark.createDataFrame([row], schema)
 
 
 def reject_reasons_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +88,7 @@ def raw_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_n_trusted_rows(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
     """The ``n`` valid rows first in file order, for a trial load."""
-    return cleaning.first_n_rows(build_trusted(spark, tables_dir), n)
+    return cleaning.first_n_rows(trusted_lines(spark, tables_dir), n)
 
 
 def repeated_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
