@@ -141,12 +141,9 @@ def run_trusted_build(spark: SparkSession, raw: DataFrame, out_dir: str, run_tim
         valid, rejected = cleaning.split_valid_rejected(tagged)
         valid.write.mode("overwrite").parquet(f"{out_dir}/trusted", compression="snappy")
         rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected", compression="snappy")
+        stats = cleaning.trusted_manifest(tagged, run_time).first()
     finally:
         tagged.unpersist()
-    written_valid = spark.read.parquet(f"{out_dir}/trusted")
-    written_rejected = spark.read.parquet(f"{out_dir}/rejected")
-    stats = cleaning.trusted_manifest(
-        written_valid.withColumn("invalid_reasons", F.lit("")).unionByName(written_rejected), run_time).first()
     manifest = {
         "dataset": "online_retail", "stage": "trusted",
         "generated_at_utc": stats["generated_at_utc"], "raw_fingerprint": fingerprint,
