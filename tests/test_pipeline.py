@@ -129,6 +129,16 @@ def test_daily_refresh_runs_every_stage_and_reruns_cleanly(spark, data_dir):
                                                       batch_id="20120101000000000000", start_at="trusted").collect()}
     assert again["ingest"]["status"] == "skipped"
     assert again["fact_sales"]["rows_out"] == first["fact_sales"]["rows_out"]
+    # Nothing changed: staging and analytics keep their published runs.
+    staging_run = TableSet(spark, f"{root}/staging").current_run()
+    analytics_run = TableSet(spark, f"{root}/analytics").current_run()
+    from tillroll.plans.refresh import earlier_manifests
+    third = {r["stage"]: r for r in run_daily_refresh(spark, files, earlier_manifests(spark, root), root,
+                                                      run_time=RUN, batch_id="20120102000000000000").collect()}
+    assert third["ingest"]["rows_out"] == 0
+    assert third["staging"]["rows_out"] == first["staging"]["rows_out"]
+    assert TableSet(spark, f"{root}/staging").current_run() == staging_run
+    assert TableSet(spark, f"{root}/analytics").current_run() == analytics_run
 
 
 def test_ingest_positions_stay_unique_across_runs(spark, data_dir):

@@ -171,7 +171,7 @@ def analytics_table_statistics(spark: SparkSession, tables_dir: str) -> DataFram
 # ---- all-or-nothing rebuild ----
 
 def rebuild_analytics(spark: SparkSession, staging: DataFrame, root: str, run_time: datetime | None = None,
-                      run_id: str | None = None) -> DataFrame:
+                      run_id: str | None = None, lineage: dict | None = None) -> DataFrame:
     """Rebuild fact, product and customer summaries under a new run folder of
     ``root`` and publish them together.
 
@@ -197,7 +197,8 @@ def rebuild_analytics(spark: SparkSession, staging: DataFrame, root: str, run_ti
         "customer_sales_summary": _count_unique(written["customer_sales_summary"], "customer_id"),
     }
     counts = {"fact_sales": written["fact_sales"].count(), **counts}
-    tables.publish(run_id, {"run_id": run_id, "generated_at_utc": run_time.isoformat(), "row_counts": counts})
+    tables.publish(run_id, {"run_id": run_id, "generated_at_utc": run_time.isoformat(), "row_counts": counts,
+                            **(lineage or {})})
     # Statistics are refreshed once the tables are published; one row per fact
     # column, small enough to store straight from the driver.
     stats = [r.asDict() for r in column_statistics(

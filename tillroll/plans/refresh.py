@@ -21,7 +21,7 @@ from tillroll.plans.exports import read_landed, run_ingest
 from tillroll.plans.staging import overwrite_staging, read_staging
 from tillroll.plans.trusted import run_trusted_build
 from tillroll.session import batch_id_for, new_work_dir, read_table, utc_now
-from tillroll.sources.tables import TableSet
+from tillroll.sources.tables import TableSet, read_json_lines
 
 log = logging.getLogger(__name__)
 
@@ -59,12 +59,29 @@ def run_daily_refresh(spark: SparkSession, files: DataFrame, manifests: DataFram
         results["rejected"] = ("done", manifest["row_count_rejected"])
 
     def staging():
+        # Skipped when the published staging was loaded from this same trusted build.
+        built_from = read_json_lines(spark, f"{root}/trusted/manifest")[0]["raw_fingerprint"]
+        previous = _published(spark, f"{root}/staging")
+        if not force and previous and previous.get("trusted_fingerprint") == built_from:
+            log.info("stage staging skipped: trusted input unchanged")
+            results["staging"] = ("done", previous["rows"])
+            return
         trusted_rows = spark.read.parquet(f"{root}/trusted/trusted")
-        counts = overwrite_staging(spark, trusted_rows, f"{root}/staging", batch_id, run_time)
+        counts = overwrite_staging(spark, trusted_rows, f"{root}/staging", batch_id, run_time,
+                                   {"trusted_fingerprint": built_from})
         results["staging"] = ("done", counts["total_rows"])
 
     def analytics():
-        counts = rebuild_analytics(spark, read_staging(spark, f"{root}/staging"), f"{root}/analytics", run_time)
+        # Skipped when the published tables were built from the current staging run.
+        staging_run = TableSet(spark, f"{root}/staging").current_run()
+        previous = _published(spark, f"{root}/analytics")
+        if not force and previous and previous.get("staging_run") == staging_run:
+            log.info("stage analytics skipped: staging unchanged")
+            for name, n in previous["row_counts"].items():
+                results[name] = ("done", n)
+            return
+        counts = rebuild_analytics(spark, read_staging(spark, f"{root}/staging"), f"{root}/analytics", run_time,
+                                   lineage={"staging_run": staging_run})
         for row in counts.collect():
             results[row["table_name"]] = ("done", row["n_rows"])
 
@@ -100,6 +117,16 @@ def run_daily_refresh(spark: SparkSession, files: DataFrame, manifests: DataFram
     return spark.createDataFrame(rows, "stage string, status string, rows_out bigint")
 
 
+def _published(spark: SparkSession, root: str) -> dict | None:
+    """The marker record of the newest published run under ``root``."""
+    tables = TableSet(spark, root)
+    run = tables.current_run()
+    if run is None:
+        return None
+    records = read_json_lines(spark, f"{tables.run_path(run)}/{tables.MARKER}")
+    return records[0] if records else None
+
+
 def daily_refresh(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
     """Run the whole chain once into a fresh folder; one row per stage."""
     root = new_work_dir(spark, "daily_refresh")

@@ -51,18 +51,19 @@ def _stamp_and_number(spark: SparkSession, trusted: DataFrame, base: str, batch_
 
 
 def overwrite_staging(spark: SparkSession, trusted: DataFrame, staging_root: str, batch_id: str,
-                      loaded_at: datetime) -> dict:
+                      loaded_at: datetime, lineage: dict | None = None) -> dict:
     """Replace staging with ``trusted`` as one batch, ids restarting at 1.
 
     The batch is written under a new run folder of ``staging_root``,
     validated, and only then published; readers keep the previous staging
-    until then, so a bad load changes nothing."""
+    until then, so a bad load changes nothing. ``lineage`` is recorded in the
+    publication marker (what the load was built from)."""
     tables = TableSet(spark, staging_root)
     base = tables.run_path(batch_id)
     numbered = _stamp_and_number(spark, trusted, base, batch_id, loaded_at, 0)
     numbered.write.mode("overwrite").partitionBy("batch_id").parquet(f"{base}/data")
     n = _validate(spark.read.schema(STAGING_SCHEMA).parquet(f"{base}/data"))
-    tables.publish(batch_id, {"batch_id": batch_id, "rows": n})
+    tables.publish(batch_id, {"batch_id": batch_id, "rows": n, **(lineage or {})})
     remove_own_folder(spark, f"{base}/_incoming")
     log.info("staging loaded: %d rows in batch %s", n, batch_id)
     return {"total_rows": n, "batch_rows": n}
