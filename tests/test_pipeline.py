@@ -281,3 +281,27 @@ def test_refresh_command_over_an_inbox(spark, data_dir):
     # A second run finds every file unchanged and lands nothing new.
     main(["--inbox", inbox, "--root", root])
     assert earlier_manifests(spark, root).count() == first.count()
+
+
+def test_late_lines_with_tied_load_times(spark):
+    from decimal import Decimal
+    from tillroll.operators import staging as ops
+    from tillroll.operators.schemas import STAGING_SCHEMA
+    t0 = datetime(2011, 3, 1)
+
+    # Invented loads: B and C share a load time, so B (smaller id) counts as earlier.
+    def line(i, batch, day):
+        return (i, batch, t0, "1", "A", None, 1, None if day is None else datetime(2011, 1, day),
+                Decimal("1.00"), None, "UK", Decimal("1.00"), False)
+
+    rows = [line(1, "A", 10), line(2, "A", 20), line(3, "B", 25), line(4, "B", 5), line(5, "C", 21),
+            line(6, "C", 24), line(7, "C", None)]
+    rows = [r[:2] + ((t0 if r[1] == "A" else datetime(2011, 3, 2)),) + r[3:] for r in rows]
+    out = {r["batch_id"]: r for r in ops.late_lines_by_batch(spark.createDataFrame(rows, STAGING_SCHEMA)).collect()}
+    assert out["A"]["high_mark"] is None and out["A"]["n_late"] == 0
+    assert out["B"]["high_mark"] == datetime(2011, 1, 20) and out["B"]["n_late"] == 1
+    assert out["B"]["oldest_late"] == datetime(2011, 1, 5)
+    assert out["C"]["high_mark"] == datetime(2011, 1, 25) and out["C"]["n_late"] == 2
+    assert out["C"]["n_rows"] == 3
+    counts = {r["batch_id"]: r for r in ops.batch_row_counts(spark.createDataFrame(rows, STAGING_SCHEMA)).collect()}
+    assert counts["C"]["min_stg_id"] == 5 and counts["C"]["max_stg_id"] == 7 and counts["C"]["total_rows"] == 7
