@@ -305,3 +305,13 @@ def test_late_lines_with_tied_load_times(spark):
     assert out["C"]["n_rows"] == 3
     counts = {r["batch_id"]: r for r in ops.batch_row_counts(spark.createDataFrame(rows, STAGING_SCHEMA)).collect()}
     assert counts["C"]["min_stg_id"] == 5 and counts["C"]["max_stg_id"] == 7 and counts["C"]["total_rows"] == 7
+
+
+def test_fact_job_refuses_null_cancellation_flags(spark, data_dir):
+    import glob
+    from tillroll.session import shared_root
+    before = set(glob.glob(shared_root(spark).removeprefix("file:") + "/fact_sales-*/fact_sales/*"))
+    with pytest.raises(A.ConstraintViolation):
+        plan.fact_sales(spark, f"{data_dir}/odd")
+    after = set(glob.glob(shared_root(spark).removeprefix("file:") + "/fact_sales-*/fact_sales/*"))
+    assert after == before
