@@ -13,19 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.words import STOP_WORDS
 from tillroll.session import read_table
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 
-# Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the", "of", "and", "to", "in", "that", "is", "was", "for", "with", "it", "as", "on", "be", "at", "by", "this",
-    "der", "die", "das", "und", "zu", "den", "ist", "von", "mit", "sich", "auf", "für", "nicht", "ein", "eine",
-    "le", "la", "les", "de", "des", "et", "un", "une", "du", "est", "que", "dans", "pour", "pas", "en",
-    "el", "los", "las", "y", "del", "se", "por", "con", "no", "una", "su", "al",
-)
-
 
 class Rule(NamedTuple):
     """Bounds of one measure; None leaves a side open."""
@@ -95,6 +88,7 @@ def measure_quality(docs: DataFrame) -> DataFrame:
         F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
     )
     words, lines = F.col("words"), F.col("lines")
+    listed = sorted(set().union(*STOP_WORDS.values()))
     counts = parts.select(
         "doc_id",
         F.size(words).cast("long").alias("n_words"),
@@ -103,7 +97,7 @@ def measure_quality(docs: DataFrame) -> DataFrame:
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         repeated_words(words).alias("n_repeat_words"),
         F.size(lines).alias("n_lines"),
-        F.size(F.filter(words, lambda w: w.isin(*STOP_WORDS, *map(str.capitalize, STOP_WORDS)))).alias("stop_words"),
+        F.size(F.filter(words, lambda w: w.isin(*listed, *map(str.capitalize, listed)))).alias("stop_words"),
         F.size(F.filter(lines, lambda x: x.rlike(r"(\.\.\.|…)\s*$"))).alias("ellipsis_lines"),
         F.size(F.filter(lines, lambda x: x.rlike(r"^\s*[-*•]"))).alias("bullet_lines"),
     )

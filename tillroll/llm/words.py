@@ -17,8 +17,17 @@ import pyarrow as pa
 SPACES = b" \t\n\x0b\x0c\r"
 SHINGLE_WORDS = 5
 
+# Frequent function words by language.
+STOP_WORDS = {
+    "en": ("the", "of", "and", "to", "in", "that", "is", "was", "for", "with", "it", "as", "on", "be", "at", "by", "this"),
+    "de": ("der", "die", "das", "und", "zu", "den", "ist", "von", "mit", "sich", "auf", "für", "nicht", "ein", "eine"),
+    "fr": ("le", "la", "les", "des", "et", "un", "une", "du", "est", "que", "dans", "pour", "pas", "en", "de"),
+    "es": ("el", "los", "las", "y", "del", "se", "por", "con", "no", "una", "su", "al", "que", "la", "de"),
+}
+
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 # Bytes per step of the hashing: its 64-bit work arrays stay within the cache.
 _STEP = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -68,14 +77,24 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Positions of the first bytes of all words; words end with their text."""
+def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where all words start and end; a word ends with its text."""
     solid = ~_IS_SPACE[data]
-    first = solid.copy()
+    first, last = solid.copy(), solid.copy()
     first[1:] &= ~solid[:-1]
+    last[:-1] &= ~solid[1:]
     edges = bounds[:-1][bounds[:-1] < len(data)]
     first[edges] = solid[edges]
-    return np.flatnonzero(first)
+    edges = bounds[1:][bounds[1:] > 0] - 1
+    last[edges] = solid[edges]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def leading_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """The first ``size`` bytes from each start, lower-cased; zeros stand behind
+    shorter words."""
+    at = starts[:, None] + np.arange(size)
+    return np.where(at < ends[:, None], LOWER[data[np.minimum(at, len(data) - 1)]], 0).astype(np.uint8)
 
 
 class Words(NamedTuple):
@@ -87,7 +106,7 @@ class Words(NamedTuple):
 
 def hash_words(texts: pa.Array) -> Words:
     data, bounds = text_bytes(texts)
-    starts = word_starts(data, bounds)
+    starts, _ = word_spans(data, bounds)
     hashes = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):
