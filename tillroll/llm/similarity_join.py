@@ -3,8 +3,8 @@
 A grouped prefix join. In an order with rare shingles first, two sets that are
 similar enough share one of their first shingles, their prefix. Documents with
 the same prefix and size form one group, and only groups are dealt out by
-shingle. Lists of one group are dropped, the others are expanded into their
-members and verified on the full sets.
+shingle. Groups without another of fitting size in a list are dropped from
+it, the others are expanded into their members and verified on the full sets.
 
 Large families of near copies don't become all their pairs: in each list every
 member is first compared with one other, and only members that are still in
@@ -16,10 +16,12 @@ Shingles and sets are compared by 64-bit hashes.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,10 +33,10 @@ from tillroll.session import read_table, shared_root
 PERCENT = 75
 # Shingles are counted in so many cells, which only decide their order: those in
 # full cells come last. The order needs no more cells on more data.
-CELLS = 1 << 16
-# Bits of the map that spares most sets without a partner the way to verification.
+CELLS = 1 << 22
+# Bits of the maps that spare most sets without a partner a shuffle.
 MAP_BITS = 1 << 23
-STAR_ROUNDS = 2
+STAR_ROUNDS = 1
 
 
 def distinct_shingles(texts: pa.Array) -> Words:
@@ -57,74 +59,154 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
 
 
+def _total_cells(packed: Iterator[bytes]) -> np.ndarray:
+    total = np.zeros(CELLS, np.int64)
+    for cells in packed:
+        total += np.frombuffer(zlib.decompress(cells), np.int64)
+    return total
+
+
 def count_cells(docs: DataFrame) -> np.ndarray:
-    """How many documents' shingles fall into each cell."""
+    """How many documents' shingles fall into each cell. Tasks add up their own
+    documents, and further tasks the sums of 32 others each."""
+    def packed(total: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([zlib.compress(total.tobytes(), 1)])], ["cells"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int64)
         for batch in in_pieces(batches):
             total += np.bincount((distinct_shingles(batch.column("text")).hashes % np.uint64(CELLS)).astype(np.int64),
                                  minlength=CELLS)
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(total[cells])], ["cell", "n"])
+        yield packed(total)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield packed(_total_cells(x.as_py() for batch in batches for x in batch.column("cells")))
+
+    sums = docs.select("text").mapInArrow(count, "cells binary")
+    parts = sums.rdd.getNumPartitions()
+    while parts > 8:
+        parts = -(-parts // 32)
+        sums = sums.repartition(parts).mapInArrow(add, "cells binary")
+    total = _total_cells(row.cells for row in sums.toLocalIterator())
+    return np.minimum(total, np.iinfo(np.uint32).max).astype(np.uint32)
+
+
+def _prefixes(words: Words, cells: np.ndarray, percent: int) -> Words:
+    """The first shingles of each set, those in the least full cells: as many as a
+    similar set can't all lack."""
+    hashes, bounds = words
+    sizes = np.diff(bounds)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((hashes, cells[(hashes % np.uint64(CELLS)).astype(np.int64)], row))
+    lengths = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
+    kept = np.arange(len(hashes)) - bounds[row] < lengths[row]
+    return Words(hashes[order][kept], np.concatenate(([0], np.cumsum(lengths))))
+
+
+def _parities(words: Words) -> np.ndarray:
+    """2048 bits per set, each saying whether an odd number of shingles fell on it.
+    Two sets differ in at least as many shingles as their bits do."""
+    n = len(words.bounds) - 1
+    row = np.repeat(np.arange(n), np.diff(words.bounds))
+    counts = np.bincount(row * 2048 + (words.hashes >> np.uint64(53)).astype(np.int64), minlength=n * 2048)
+    return np.packbits((counts & 1).astype(np.uint8).reshape(n, 2048), axis=1).view(np.int64)
+
+
+def _numbers(batch: pa.RecordBatch, column: str) -> np.ndarray:
+    return batch.column(column).fill_null(0).to_numpy()
+
+
+def bit_map(rows: DataFrame, *columns: str) -> np.ndarray:
+    """A map of fixed size with a bit for the exclusive or of each row's columns.
+    It lets tasks drop most rows that no one will ask for before a shuffle."""
+    key = F.lit(0).cast("long")
+    for column in columns:
+        key = key.bitwiseXOR(F.coalesce(column, F.lit(0)))
+    bits = rows.select(F.pmod(key, F.lit(MAP_BITS)).alias("bit")).groupBy(
+        F.floor(F.col("bit") / 32).cast("int").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(bit % 32))")).alias("bits")).toPandas()
+    table = np.zeros(MAP_BITS // 32, np.int64)
+    table[bits["word"]] = bits["bits"]
+    return table
 
-    rows = docs.select("text").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    cells = np.zeros(CELLS, np.int64)
-    cells[rows["cell"]] = rows["n"]
-    return cells
 
+def _marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bit = keys % MAP_BITS
+    return (table[bit // 32] >> (bit % 32)) & 1 == 1
 
-def find_prefixes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """doc_id, set_id (a hash of the set), n_shingles, group_id (a hash of prefix and
-    size) and prefix of every document."""
-    cells = docs.sparkSession.sparkContext.broadcast(count_cells(docs))
 
+def find_sets(docs: DataFrame, cells: Broadcast, percent: int) -> DataFrame:
+    """doc_id, set_id (a hash of the set), n_shingles and group_id (a hash of prefix
+    and size) of every document."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches):
-            hashes, bounds = distinct_shingles(batch.column("text"))
-            sizes = np.diff(bounds)
-            row = np.repeat(np.arange(len(sizes)), sizes)
-            order = np.lexsort((hashes, cells.value[(hashes % np.uint64(CELLS)).astype(np.int64)], row))
-            lengths = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
-            kept = np.arange(len(hashes)) - bounds[row] < lengths[row]
-            prefix, limits = hashes[order][kept], np.concatenate(([0], np.cumsum(lengths)))
+            words = distinct_shingles(batch.column("text"))
+            prefixes, sizes = _prefixes(words, cells.value, percent), np.diff(words.bounds)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(_sums(mix(hashes), bounds)), pa.array(sizes),
-                 pa.array(_sums(mix(prefix), limits) ^ sizes), _lists(prefix, limits)],
-                ["doc_id", "set_id", "n_shingles", "group_id", "prefix"])
+                [batch.column("doc_id"), pa.array(_sums(mix(words.hashes), words.bounds)), pa.array(sizes),
+                 pa.array(_sums(mix(prefixes.hashes), prefixes.bounds) ^ sizes)],
+                ["doc_id", "set_id", "n_shingles", "group_id"])
+
+    return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, set_id long, n_shingles long, group_id long")
 
-    return docs.select("doc_id", "text").mapInArrow(
-        find, "doc_id long, set_id long, n_shingles long, group_id long, prefix array<long>")
+
+def deal_prefixes(docs: DataFrame, groups: DataFrame, cells: Broadcast, percent: int) -> DataFrame:
+    """token, group_id and n_shingles: the prefix of each group, from the document that
+    ``groups`` (group_id, doc_id) names for it."""
+    table = docs.sparkSession.sparkContext.broadcast(bit_map(groups, "group_id", "doc_id"))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_pieces(batches):
+            words = distinct_shingles(batch.column("text"))
+            (hashes, bounds), sizes = _prefixes(words, cells.value, percent), np.diff(words.bounds)
+            group = _sums(mix(hashes), bounds) ^ sizes
+            row = np.repeat(np.arange(len(sizes)), np.diff(bounds))
+            own = _marked(table.value, group ^ _numbers(batch, "doc_id"))[row]
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)[own]), pa.array(group[row][own]),
+                                              pa.array(sizes[row][own])], ["token", "group_id", "n_shingles"])
+
+    return docs.select("doc_id", "text").mapInArrow(deal, "token long, group_id long, n_shingles long")
 
 
 def read_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """set_id and shingles of the sets in ``wanted`` (set_id), each once."""
-    bits = wanted.select(F.pmod("set_id", F.lit(MAP_BITS)).alias("bit")).groupBy(
-        F.floor(F.col("bit") / 32).cast("int").alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, int(bit % 32))")).alias("bits")).toPandas()
-    table = np.zeros(MAP_BITS // 32, np.int64)
-    table[bits["word"]] = bits["bits"]
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    """set_id, parity and shingles of the sets in ``wanted`` (set_id, doc_id), from the
+    document named there; a few others come along."""
+    table = docs.sparkSession.sparkContext.broadcast(bit_map(wanted, "set_id", "doc_id"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches):
-            hashes, bounds = distinct_shingles(batch.column("text"))
-            ids = _sums(mix(hashes), bounds)
-            bit = ids % MAP_BITS
-            maybe = np.flatnonzero((shared.value[bit // 32] >> (bit % 32)) & 1)
+            words = distinct_shingles(batch.column("text"))
+            ids = _sums(mix(words.hashes), words.bounds)
+            parity = _parities(words)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), _lists(hashes, bounds)], ["set_id", "shingles"]).take(pa.array(maybe))
+                [pa.array(ids), _lists(parity.ravel(), np.arange(len(ids) + 1) * parity.shape[1]), _lists(*words)],
+                ["set_id", "parity", "shingles"]).filter(pa.array(_marked(table.value, ids ^ _numbers(batch, "doc_id"))))
 
-    return docs.select("text").mapInArrow(read, "set_id long, shingles array<long>").join(
-        wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
+    return docs.select("doc_id", "text").mapInArrow(read, "set_id long, parity array<long>, shingles array<long>")
 
 
 def verify(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The pairs (a, b) of set ids whose full sets are similar enough."""
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
-    common = F.size(F.array_intersect("left", "right"))
-    return pairs.join(left, "a").join(right, "b").select(
-        "a", "b", common.alias("common"), (F.size("left") + F.size("right") - common).alias("all")).where(
+    """The pairs (a, b) of set ids whose full sets are similar enough. ``pairs`` also
+    has n_shingles and other, their sizes. Parities rule most others out first."""
+    def side(column: str, name: str, frame: DataFrame) -> DataFrame:
+        return frame.select(F.col("set_id").alias(name), F.col(column).alias(f"{name}_{column}"))
+
+    apart = F.aggregate(F.zip_with("a_parity", "b_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                        lambda total, x: total + x)
+    left = pairs.join(side("parity", "a", sets), "a").join(side("parity", "b", sets), "b").where(
+        (100 + percent) * apart <= (100 - percent) * (F.col("n_shingles") + F.col("other"))).select(
+        "a", "b").distinct().checkpoint()
+    table = pairs.sparkSession.sparkContext.broadcast(
+        bit_map(left.select(F.explode(F.array("a", "b")).alias("set_id")), "set_id"))
+
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_marked(table.value, _numbers(batch, "set_id"))))
+
+    used = sets.select("set_id", "shingles").mapInArrow(needed, "set_id long, shingles array<long>")
+    common = F.size(F.array_intersect("a_shingles", "b_shingles"))
+    return left.join(side("shingles", "a", used), "a").join(side("shingles", "b", used), "b").select(
+        "a", "b", common.alias("common"), (F.size("a_shingles") + F.size("b_shingles") - common).alias("all")).where(
         F.col("common") * 100 >= F.col("all") * percent).select("a", "b")
 
 
@@ -136,17 +218,19 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Repeated rows each get a row.
     """
     shared_root(docs.sparkSession)
-    found = find_prefixes(docs, percent).checkpoint()
-    sets = found.where("n_shingles > 0").groupBy("set_id", "n_shingles", "group_id").count().drop("count")
-    groups = found.where("n_shingles > 0").groupBy("group_id").agg(
-        F.first("prefix").alias("prefix"), F.count_distinct("set_id").alias("members"))
-    in_list = Window.partitionBy("token").orderBy("group_id")
-    shared = groups.select(F.explode("prefix").alias("token"), "group_id").select(
-        "token", "group_id", F.lag("group_id").over(in_list).alias("before"), F.lead("group_id").over(in_list).alias("after"))
-    lists = (shared.where("before is not null or after is not null").select("token", "group_id")
-             .unionByName(groups.where("members > 1").select(F.col("group_id").alias("token"), "group_id"))
-             .join(sets, "group_id").select("token", "set_id", "n_shingles").checkpoint())
-    full = read_sets(docs, lists.select("set_id").distinct()).checkpoint()
+    cells = docs.sparkSession.sparkContext.broadcast(count_cells(docs))
+    found = find_sets(docs, cells, percent).checkpoint()
+    filled = found.where("n_shingles > 0")
+    sets = filled.groupBy("set_id", "n_shingles", "group_id").agg(F.min("doc_id").alias("doc_id"))
+    groups = filled.groupBy("group_id").agg(F.min("doc_id").alias("doc_id"))
+    in_list = Window.partitionBy("token").orderBy("n_shingles", "group_id")
+    size, smaller, larger = F.col("n_shingles"), F.lag("n_shingles").over(in_list), F.lead("n_shingles").over(in_list)
+    shared = deal_prefixes(docs, groups, cells, percent).select(
+        "token", "group_id", ((100 * smaller >= percent * size) | (100 * size >= percent * larger)).alias("close")).where("close")
+    several = sets.groupBy("group_id").count().where("count > 1").select(F.col("group_id").alias("token"), "group_id")
+    lists = (shared.select("token", "group_id").unionByName(several)
+             .join(sets, "group_id").select("token", "set_id", "n_shingles", "doc_id").checkpoint())
+    full = read_sets(docs, lists.select("set_id", "doc_id").distinct()).checkpoint()
 
     links, roots = None, None
     for turn in range(STAR_ROUNDS + 1):
@@ -169,7 +253,8 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             pairs = split.join(other, "token").where("root < other_root").select(
                 F.col("set_id").alias("x"), "y", "n_shingles", "other")
         pairs = pairs.where(100 * F.least("n_shingles", "other") >= percent * F.greatest("n_shingles", "other")).select(
-            F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
+            F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"), "n_shingles", "other").groupBy("a", "b").agg(
+            F.first("n_shingles").alias("n_shingles"), F.first("other").alias("other"))
         new = verify(pairs, full, percent)
         links = (new if links is None else links.unionByName(new)).checkpoint()
         roots = connected_components(links)
