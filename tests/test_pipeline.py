@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.plans.exports import read_landed
 from tillroll.operators import analytics as A
 from tillroll.plans import analytics as plan
 from tillroll.plans.refresh import run_daily_refresh
@@ -123,7 +124,9 @@ def test_daily_refresh_runs_every_stage_and_reruns_cleanly(spark, data_dir):
     report = read_json_lines(spark, f"{root}/quality/report")[0]
     assert first["quality"]["status"] == ("failed" if report["status"] == "FAIL" else "done")
     assert report["summary"]["total_checks"] == 16 and len(report["checks"]) == 16
-    assert first["trusted"]["rows_out"] + first["rejected"]["rows_out"] == first["ingest"]["rows_out"]
+    # Files with a record longer than their header are landed, but not cleaned.
+    over_long = read_landed(spark, f"{root}/raw").where("over_long").count()
+    assert first["trusted"]["rows_out"] + first["rejected"]["rows_out"] == first["ingest"]["rows_out"] - over_long
     assert first["staging"]["rows_out"] == first["trusted"]["rows_out"]
     again = {r["stage"]: r for r in run_daily_refresh(spark, files, manifests, root, run_time=RUN,
                                                       batch_id="20120101000000000000", start_at="trusted").collect()}

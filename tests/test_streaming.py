@@ -95,7 +95,8 @@ def test_late_lines_are_dropped_after_their_day_closes(spark):
     # (latest time minus 3 days) has passed 1 March, so a 1 March line in the
     # third arrival is late and dropped; the 10 March day is still open.
     def batch(rows):
-        spark.createDataFrame(rows, cols).coalesce(1).write.mode("append").parquet(land)
+        spark.createDataFrame(rows, cols).withColumn("loaded_at_utc", F.lit(datetime(2011, 4, 1))).coalesce(
+            1).write.mode("append").parquet(land)
 
     d = Decimal
     batch([(1, "1", datetime(2011, 3, 1, 10), 1, d(1), d(1), False), (2, "2", datetime(2011, 3, 10, 10), 1, d(2), d(2), False)])

@@ -22,15 +22,9 @@ _MID = "__seq_mid"
 
 
 def range_partition(df: DataFrame, keys: list[str | Column], num_partitions: int | None = None) -> DataFrame:
-    """Range-partition ``df`` on ``keys``. An input with more splits than the
-    shuffle setting gets one range per split, so ranges stay about a split in
-    size at any scale; a smaller input leaves the count to adaptive execution,
-    which merges small ranges."""
+    """Range-partition ``df`` on ``keys``; without a number, by the shuffle setting."""
     if num_partitions:
         return df.repartitionByRange(num_partitions, *keys)
-    splits = df.rdd.getNumPartitions()
-    if splits > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        return df.repartitionByRange(splits, *keys)
     return df.repartitionByRange(*keys)
 
 

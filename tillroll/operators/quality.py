@@ -207,8 +207,7 @@ def _normalize(value) -> float | None:
 
 
 def _message(exc: BaseException) -> str:
-    text = str(exc).strip().splitlines()
-    return f"{type(exc).__name__}: {text[0] if text else ''}"[:1000]
+    return f"{type(exc).__name__}: {exc}".strip()
 
 
 def _measure_alone(spark: SparkSession, check: Check, tables: Mapping[str, DataFrame]):

@@ -43,7 +43,7 @@ def write_fact(fact: DataFrame, path: str, enforce: bool = True) -> DataFrame:
     if enforce:
         analytics.assert_fact_constraints(fact)
     write_table(fact, path, partition_by=FACT_PARTITIONS, sort_by=FACT_SORT, cluster=True)
-    return fact.sparkSession.read.parquet(path).select(*FACT_COLUMNS)
+    return fact.sparkSession.read.schema(fact.schema).parquet(path).select(*FACT_COLUMNS)
 
 
 def fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,15 +183,15 @@ def rebuild_analytics(spark: SparkSession, staging: DataFrame, root: str, run_ti
     Returns (table_name, n_rows)."""
     run_time = run_time or utc_now()
     tables = TableSet(spark, root)
-    run_id = run_id or run_time.strftime("%Y%m%d%H%M%S%f")
+    run_id = tables.new_run(run_id or run_time.strftime("%Y%m%d%H%M%S%f"))
     base = tables.run_path(run_id)
     fact = write_fact(analytics.fact_sales(staging), f"{base}/fact_sales")
     products = analytics.product_sales_summary(fact, staging, run_time)
     customers = analytics.customer_sales_summary(fact, run_time)
     write_table(products, f"{base}/product_sales_summary")
     write_table(customers, f"{base}/customer_sales_summary")
-    written = {name: spark.read.parquet(f"{base}/{name}")
-               for name in ("fact_sales", "product_sales_summary", "customer_sales_summary")}
+    written = {name: spark.read.schema(table.schema).parquet(f"{base}/{name}") for name, table in (
+        ("fact_sales", fact), ("product_sales_summary", products), ("customer_sales_summary", customers))}
     counts = {
         "product_sales_summary": _count_unique(written["product_sales_summary"], "stock_code"),
         "customer_sales_summary": _count_unique(written["customer_sales_summary"], "customer_id"),

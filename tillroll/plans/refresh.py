@@ -53,7 +53,11 @@ def run_daily_refresh(spark: SparkSession, files: DataFrame, manifests: DataFram
         results["ingest"] = ("done", landed.count())
 
     def trusted():
-        raw = read_landed(spark, f"{root}/raw").select("src_pos", "source_file", "line_no", *RAW_COLUMNS)
+        landed = read_landed(spark, f"{root}/raw")
+        held = landed.where("over_long").select("source_file").distinct().count()
+        if held:
+            log.warning("%d landed files have records longer than their header and are left out", held)
+        raw = landed.where("not coalesce(over_long, false)").select("src_pos", "source_file", "line_no", *RAW_COLUMNS)
         manifest = run_trusted_build(spark, raw, f"{root}/trusted", run_time, force)
         results["trusted"] = ("done", manifest["row_count_valid"])
         results["rejected"] = ("done", manifest["row_count_rejected"])
@@ -111,8 +115,7 @@ def run_daily_refresh(spark: SparkSession, files: DataFrame, manifests: DataFram
         except Exception:
             log.exception("stage %s failed", name)
             failed = True
-            for p in produces:
-                results[p] = ("failed", None)
+            results[produces[0]] = ("failed", None)
     rows = [(s, *results.get(s, ("not_run", None))) for s in STAGES]
     return spark.createDataFrame(rows, "stage string, status string, rows_out bigint")
 

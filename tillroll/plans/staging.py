@@ -59,11 +59,12 @@ def overwrite_staging(spark: SparkSession, trusted: DataFrame, staging_root: str
     until then, so a bad load changes nothing. ``lineage`` is recorded in the
     publication marker (what the load was built from)."""
     tables = TableSet(spark, staging_root)
-    base = tables.run_path(batch_id)
+    run = tables.new_run(batch_id)
+    base = tables.run_path(run)
     numbered = _stamp_and_number(spark, trusted, base, batch_id, loaded_at, 0)
     numbered.write.mode("overwrite").partitionBy("batch_id").parquet(f"{base}/data")
     n = _validate(spark.read.schema(STAGING_SCHEMA).parquet(f"{base}/data"))
-    tables.publish(batch_id, {"batch_id": batch_id, "rows": n, **(lineage or {})})
+    tables.publish(run, {"batch_id": batch_id, "rows": n, **(lineage or {})})
     remove_own_folder(spark, f"{base}/_incoming")
     log.info("staging loaded: %d rows in batch %s", n, batch_id)
     return {"total_rows": n, "batch_rows": n}

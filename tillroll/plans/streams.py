@@ -8,11 +8,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import new_work_dir, utc_now
+from tillroll.sources.tables import is_dir
 from tillroll.streaming import jobs
 from tillroll.streaming.common import drain, file_stream
 
 
 def _stream(spark: SparkSession, tables_dir: str, table: str, max_files: int | None = None) -> DataFrame:
+    """The table as a stream, whether it is one file or a folder of files."""
+    if is_dir(spark, f"{tables_dir}/{table}.parquet"):
+        return file_stream(spark, f"{tables_dir}/{table}.parquet", max_files_per_trigger=max_files)
     return file_stream(spark, tables_dir, f"{table}.parquet", max_files)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning
 from tillroll.operators.schemas import RAW_COLUMNS
-from tillroll.session import new_work_dir, read_table, spread_for_cpu, utc_now
+from tillroll.session import new_work_dir, read_table, utc_now
 from tillroll.sources.tables import path_exists, read_json_lines, write_json_lines
 
 log = logging.getLogger(__name__)
@@ -26,7 +26,7 @@ def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_for_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records spread over the cores when the scan is under-split."""
-    return spread_for_cpu(raw_lines(spark, tables_dir))
+    return raw_lines(spark, tables_dir)
 
 
 def tagged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir`` or the
-    context's checkpoint directory). When the session names none, as in a local
-    run, a fresh local folder is created and registered as the checkpoint dir."""
+    context's checkpoint directory). When a local session names none, a fresh local
+    folder is created and registered as the checkpoint dir; on a cluster, whose
+    executors wouldn't see that folder, this is an error."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -21,6 +22,8 @@ def shared_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="tillroll-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
@@ -47,16 +50,3 @@ def batch_id_for(run_time: datetime) -> str:
 
 def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone")
-
-
-def spread_for_cpu(df: DataFrame, key: str = "src_pos") -> DataFrame:
-    """Hash-distribute ``df`` on ``key`` over the executor cores when its scan
-    yields fewer partitions than there are cores (a small file with one row
-    group), so CPU-heavy parsing is not left to one task. Hashing a unique key
-    is deterministic on retry without the sort a round-robin split needs.
-    Inputs that already have enough splits, as any large table does, are
-    returned unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df

@@ -23,9 +23,7 @@ PAGE_ROWS = 5000
 def export_staging(staging: DataFrame, url: str, table: str, properties: dict[str, str],
                    max_connections: int = 8, page_rows: int = PAGE_ROWS) -> None:
     """Empty ``table`` and insert every staging row's twelve columns."""
-    rows = staging.select(*EXPORT_COLUMNS)
-    if rows.rdd.getNumPartitions() > max_connections:
-        rows = rows.coalesce(max_connections)
+    rows = staging.select(*EXPORT_COLUMNS).coalesce(max_connections)
     (rows.write.format("jdbc")
      .option("url", url)
      .option("dbtable", table)

@@ -32,6 +32,11 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs_path(spark, path)
@@ -100,7 +105,7 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), so
 class TableSet:
     """Tables published together: each run writes all its tables under
     ``root/run=<id>/`` and then a ``_published`` marker. Readers take the
-    newest run that has a marker, so a run that fails half way is never
+    run published last, whatever its id, so a run that fails half way is never
     seen and the previous complete set stays readable."""
 
     MARKER = "_published"
@@ -115,12 +120,21 @@ class TableSet:
     def publish(self, run_id: str, info: dict) -> None:
         write_json_lines(self.spark, [info], f"{self.run_path(run_id)}/{self.MARKER}")
 
+    def new_run(self, run_id: str) -> str:
+        """``run_id``, with a number behind it when an earlier attempt has its folder."""
+        taken, attempt, name = set(list_dirs(self.spark, self.root)), 1, run_id
+        while f"run={name}" in taken:
+            attempt += 1
+            name = f"{run_id}-{attempt}"
+        return name
+
     def current_run(self) -> str | None:
-        runs = [d.split("=", 1)[1] for d in list_dirs(self.spark, self.root) if d.startswith("run=")]
-        for run_id in sorted(runs, reverse=True):
-            if path_exists(self.spark, f"{self.run_path(run_id)}/{self.MARKER}"):
-                return run_id
-        return None
+        published = []
+        for folder in list_dirs(self.spark, self.root):
+            fs, marker = _fs_path(self.spark, f"{self.root}/{folder}/{self.MARKER}")
+            if folder.startswith("run=") and fs.exists(marker):
+                published.append((fs.getFileStatus(marker).getModificationTime(), folder.removeprefix("run=")))
+        return max(published)[1] if published else None
 
     def read(self, table: str) -> DataFrame:
         run_id = self.current_run()

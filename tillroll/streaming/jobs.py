@@ -201,13 +201,26 @@ def read_customer_summary(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---- daily revenue with lateness ----
 
+def _postdated():
+    loaded = F.col("loaded_at_utc").cast("timestamp_ntz")
+    return F.coalesce(F.col("invoice_date") > loaded + F.expr("interval 1 day"), F.lit(False))
+
+
+def postdated_lines(staged: DataFrame) -> DataFrame:
+    """Fact lines dated over a day after they were loaded, which daily revenue leaves out."""
+    return fact_rows(staged.where(_postdated()))
+
+
 def windowed_daily_revenue(staged_stream: DataFrame, lateness: str = "3 days") -> DataFrame:
     """Net and gross revenue per invoice day. A day is emitted once the
     watermark (latest invoice time seen minus ``lateness``) passes its end;
     lines arriving for a day already closed are dropped. Invoice wall times
-    are read as UTC so that days end at wall-clock midnight."""
+    are read as UTC so that days end at wall-clock midnight.
+
+    Lines dated over a day after they were loaded are left to
+    ``postdated_lines``: one wrong date would close all days before it."""
     tz = session_time_zone(staged_stream.sparkSession)
-    events = fact_rows(staged_stream).withColumn(
+    events = fact_rows(staged_stream.where(~_postdated())).withColumn(
         "event_time", F.to_utc_timestamp(F.col("invoice_date").cast("timestamp"), tz))
     daily = events.withWatermark("event_time", lateness).groupBy(
         F.window("event_time", "1 day").alias("day"), F.to_date("invoice_date").alias("invoice_date_date")
