@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
@@ -103,13 +103,30 @@ def _prefixes(words: Words, cells: np.ndarray, percent: int) -> Words:
     return Words(hashes[order][kept], np.concatenate(([0], np.cumsum(lengths))))
 
 
-def _parities(words: Words) -> np.ndarray:
-    """2048 bits per set, each saying whether an odd number of shingles fell on it.
-    Two sets differ in at least as many shingles as their bits do."""
-    n = len(words.bounds) - 1
-    row = np.repeat(np.arange(n), np.diff(words.bounds))
-    counts = np.bincount(row * 2048 + (words.hashes >> np.uint64(53)).astype(np.int64), minlength=n * 2048)
-    return np.packbits((counts & 1).astype(np.uint8).reshape(n, 2048), axis=1).view(np.int64)
+def _parities(words: Words) -> pa.Array:
+    """Bits per set, each saying whether an odd number of shingles fell on it. Two
+    sets differ in at least as many shingles as their bits do. There are at least as
+    many bits as shingles, so that long sets are told apart as well as short ones; a
+    power of two lets ``_apart`` fold the bits of the larger set."""
+    sizes = np.diff(words.bounds)
+    bits = np.maximum(256, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    starts = np.concatenate(([0], np.cumsum(bits)))
+    at = (words.hashes % np.repeat(bits, sizes).astype(np.uint64)).astype(np.int64) + np.repeat(starts[:-1], sizes)
+    odd = np.bincount(at, minlength=starts[-1]) & 1
+    return _lists(np.packbits(odd.astype(np.uint8)).view(np.int64), starts // 64)
+
+
+def _apart(a: str, b: str) -> Column:
+    """In how many bits two parities differ, after folding the longer one once; 0 when
+    their lengths are further apart than that."""
+    def folded(x: str, y: str) -> Column:
+        half = (F.size(x) / 2).cast("int")
+        return F.when(F.size(x) > F.size(y), F.zip_with(F.slice(x, F.lit(1), half), F.slice(x, half + 1, half),
+                                                        lambda p, q: p.bitwiseXOR(q))).otherwise(F.col(x))
+
+    differing = F.aggregate(F.zip_with(folded(a, b), folded(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                            F.lit(0), lambda total, x: total + x)
+    return F.when(F.greatest(F.size(a), F.size(b)) <= 2 * F.least(F.size(a), F.size(b)), differing).otherwise(0)
 
 
 def _numbers(batch: pa.RecordBatch, column: str) -> np.ndarray:
@@ -136,18 +153,19 @@ def _marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def find_sets(docs: DataFrame, cells: Broadcast, percent: int) -> DataFrame:
-    """doc_id, set_id (a hash of the set), n_shingles and group_id (a hash of prefix
-    and size) of every document."""
+    """doc_id, set_id (a hash of the set), n_shingles, group_id (a hash of prefix and
+    size) and parity of every document."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches):
             words = distinct_shingles(batch.column("text"))
             prefixes, sizes = _prefixes(words, cells.value, percent), np.diff(words.bounds)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(_sums(mix(words.hashes), words.bounds)), pa.array(sizes),
-                 pa.array(_sums(mix(prefixes.hashes), prefixes.bounds) ^ sizes)],
-                ["doc_id", "set_id", "n_shingles", "group_id"])
+                 pa.array(_sums(mix(prefixes.hashes), prefixes.bounds) ^ sizes), _parities(words)],
+                ["doc_id", "set_id", "n_shingles", "group_id", "parity"])
 
-    return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, set_id long, n_shingles long, group_id long")
+    return docs.select("doc_id", "text").mapInArrow(
+        find, "doc_id long, set_id long, n_shingles long, group_id long, parity array<long>")
 
 
 def deal_prefixes(docs: DataFrame, groups: DataFrame, cells: Broadcast, percent: int) -> DataFrame:
@@ -169,43 +187,38 @@ def deal_prefixes(docs: DataFrame, groups: DataFrame, cells: Broadcast, percent:
 
 
 def read_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """set_id, parity and shingles of the sets in ``wanted`` (set_id, doc_id), from the
-    document named there; a few others come along."""
-    table = docs.sparkSession.sparkContext.broadcast(bit_map(wanted, "set_id", "doc_id"))
+    """set_id and shingles of the documents whose doc_id is in ``wanted``; a few others
+    come along. Only their texts are hashed, and each task gives a set once."""
+    table = docs.sparkSession.sparkContext.broadcast(bit_map(wanted, "doc_id"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_pieces(batches):
-            words = distinct_shingles(batch.column("text"))
-            ids = _sums(mix(words.hashes), words.bounds)
-            parity = _parities(words)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), _lists(parity.ravel(), np.arange(len(ids) + 1) * parity.shape[1]), _lists(*words)],
-                ["set_id", "parity", "shingles"]).filter(pa.array(_marked(table.value, ids ^ _numbers(batch, "doc_id"))))
+        given: set[int] = set()
+        for batch in batches:
+            for piece in in_pieces([batch.filter(pa.array(_marked(table.value, _numbers(batch, "doc_id"))))]):
+                words = distinct_shingles(piece.column("text"))
+                ids = _sums(mix(words.hashes), words.bounds)
+                new = np.zeros(len(ids), bool)
+                new[np.unique(ids, return_index=True)[1]] = True
+                new &= [x not in given for x in ids.tolist()]
+                given.update(ids[new].tolist())
+                yield pa.RecordBatch.from_arrays([pa.array(ids), _lists(*words)], ["set_id", "shingles"]).filter(pa.array(new))
 
-    return docs.select("doc_id", "text").mapInArrow(read, "set_id long, parity array<long>, shingles array<long>")
+    return docs.select("doc_id", "text").mapInArrow(read, "set_id long, shingles array<long>")
 
 
-def verify(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+def verify(pairs: DataFrame, parities: DataFrame, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The pairs (a, b) of set ids whose full sets are similar enough. ``pairs`` also
-    has n_shingles and other, their sizes. Parities rule most others out first."""
-    def side(column: str, name: str, frame: DataFrame) -> DataFrame:
-        return frame.select(F.col("set_id").alias(name), F.col(column).alias(f"{name}_{column}"))
-
-    apart = F.aggregate(F.zip_with("a_parity", "b_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
-                        lambda total, x: total + x)
-    left = pairs.join(side("parity", "a", sets), "a").join(side("parity", "b", sets), "b").where(
-        (100 + percent) * apart <= (100 - percent) * (F.col("n_shingles") + F.col("other"))).select(
-        "a", "b").distinct().checkpoint()
-    table = pairs.sparkSession.sparkContext.broadcast(
-        bit_map(left.select(F.explode(F.array("a", "b")).alias("set_id")), "set_id"))
-
-    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(_marked(table.value, _numbers(batch, "set_id"))))
-
-    used = sets.select("set_id", "shingles").mapInArrow(needed, "set_id long, shingles array<long>")
+    has n_shingles and other, their sizes. ``parities`` (set_id, doc_id, parity) rule
+    most others out first, so only the sets of likely pairs are read and shuffled."""
+    def side(name: str, frame: DataFrame) -> DataFrame:
+        return frame.select(*(F.col(c).alias(name if c == "set_id" else f"{name}_{c}") for c in frame.columns))
+
+    likely = pairs.join(side("a", parities), "a").join(side("b", parities), "b").where(
+        (100 + percent) * _apart("a_parity", "b_parity") <= (100 - percent) * (F.col("n_shingles") + F.col("other"))).select(
+        "a", "b", "a_doc_id", "b_doc_id").checkpoint()
+    sets = read_sets(docs, likely.select(F.explode(F.array("a_doc_id", "b_doc_id")).alias("doc_id")))
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    return left.join(side("shingles", "a", used), "a").join(side("shingles", "b", used), "b").select(
+    return likely.select("a", "b").join(side("a", sets), "a").join(side("b", sets), "b").select(
         "a", "b", common.alias("common"), (F.size("a_shingles") + F.size("b_shingles") - common).alias("all")).where(
         F.col("common") * 100 >= F.col("all") * percent).select("a", "b")
 
@@ -221,7 +234,8 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     cells = docs.sparkSession.sparkContext.broadcast(count_cells(docs))
     found = find_sets(docs, cells, percent).checkpoint()
     filled = found.where("n_shingles > 0")
-    sets = filled.groupBy("set_id", "n_shingles", "group_id").agg(F.min("doc_id").alias("doc_id"))
+    sets = filled.select("set_id", "n_shingles", "group_id").distinct()
+    parities = filled.select("set_id", "doc_id", "parity").dropDuplicates(["set_id"]).checkpoint()
     groups = filled.groupBy("group_id").agg(F.min("doc_id").alias("doc_id"))
     in_list = Window.partitionBy("token").orderBy("n_shingles", "group_id")
     size, smaller, larger = F.col("n_shingles"), F.lag("n_shingles").over(in_list), F.lead("n_shingles").over(in_list)
@@ -229,8 +243,7 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         "token", "group_id", ((100 * smaller >= percent * size) | (100 * size >= percent * larger)).alias("close")).where("close")
     several = sets.groupBy("group_id").count().where("count > 1").select(F.col("group_id").alias("token"), "group_id")
     lists = (shared.select("token", "group_id").unionByName(several)
-             .join(sets, "group_id").select("token", "set_id", "n_shingles", "doc_id").checkpoint())
-    full = read_sets(docs, lists.select("set_id", "doc_id").distinct()).checkpoint()
+             .join(sets, "group_id").select("token", "set_id", "n_shingles").checkpoint())
 
     links, roots = None, None
     for turn in range(STAR_ROUNDS + 1):
@@ -255,7 +268,7 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         pairs = pairs.where(100 * F.least("n_shingles", "other") >= percent * F.greatest("n_shingles", "other")).select(
             F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"), "n_shingles", "other").groupBy("a", "b").agg(
             F.first("n_shingles").alias("n_shingles"), F.first("other").alias("other"))
-        new = verify(pairs, full, percent)
+        new = verify(pairs, parities, docs, percent)
         links = (new if links is None else links.unionByName(new)).checkpoint()
         roots = connected_components(links)
 
