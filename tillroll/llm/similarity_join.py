@@ -7,9 +7,9 @@ shingle. Groups without another of fitting size in a list are dropped from
 it, the others are expanded into their members and verified on the full sets.
 
 Large families of near copies don't become all their pairs: in each list every
-member is first compared with one other, and only members that are still in
-different components are then compared with each other. No link between
-components is lost, so the components are exact.
+member is compared with one other, again with new ones as long as that joins much,
+and only members that are still in different components are then compared with
+each other. No link between components is lost, so the components are exact.
 
 Shingles and sets are compared by 64-bit hashes.
 """
@@ -36,7 +36,8 @@ PERCENT = 75
 CELLS = 1 << 22
 # Bits of the maps that spare most sets without a partner a shuffle.
 MAP_BITS = 1 << 23
-STAR_ROUNDS = 1
+# What a list says of each member, and its name for the second one of a pair.
+OTHER = {"set_id": "other_id", "n_shingles": "other", "rest": "other_rest", "root": "other_root"}
 
 
 def distinct_shingles(texts: pa.Array) -> Words:
@@ -169,8 +170,9 @@ def find_sets(docs: DataFrame, cells: Broadcast, percent: int) -> DataFrame:
 
 
 def deal_prefixes(docs: DataFrame, groups: DataFrame, cells: Broadcast, percent: int) -> DataFrame:
-    """token, group_id and n_shingles: the prefix of each group, from the document that
-    ``groups`` (group_id, doc_id) names for it."""
+    """token, group_id and place: the prefix of each group, from the document that
+    ``groups`` (group_id, doc_id) names for it. A place holds the set's size in its
+    upper half, and in its lower half how many shingles come before this one."""
     table = docs.sparkSession.sparkContext.broadcast(bit_map(groups, "group_id", "doc_id"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,10 +182,11 @@ def deal_prefixes(docs: DataFrame, groups: DataFrame, cells: Broadcast, percent:
             group = _sums(mix(hashes), bounds) ^ sizes
             row = np.repeat(np.arange(len(sizes)), np.diff(bounds))
             own = _marked(table.value, group ^ _numbers(batch, "doc_id"))[row]
+            place = (sizes[row] << 32) + np.arange(len(hashes)) - bounds[row]
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)[own]), pa.array(group[row][own]),
-                                              pa.array(sizes[row][own])], ["token", "group_id", "n_shingles"])
+                                              pa.array(place[own])], ["token", "group_id", "place"])
 
-    return docs.select("doc_id", "text").mapInArrow(deal, "token long, group_id long, n_shingles long")
+    return docs.select("doc_id", "text").mapInArrow(deal, "token long, group_id long, place long")
 
 
 def read_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -208,13 +211,13 @@ def read_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def verify(pairs: DataFrame, parities: DataFrame, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The pairs (a, b) of set ids whose full sets are similar enough. ``pairs`` also
-    has n_shingles and other, their sizes. ``parities`` (set_id, doc_id, parity) rule
+    has total, the sum of their sizes. ``parities`` (set_id, doc_id, parity) rule
     most others out first, so only the sets of likely pairs are read and shuffled."""
     def side(name: str, frame: DataFrame) -> DataFrame:
         return frame.select(*(F.col(c).alias(name if c == "set_id" else f"{name}_{c}") for c in frame.columns))
 
     likely = pairs.join(side("a", parities), "a").join(side("b", parities), "b").where(
-        (100 + percent) * _apart("a_parity", "b_parity") <= (100 - percent) * (F.col("n_shingles") + F.col("other"))).select(
+        (100 + percent) * _apart("a_parity", "b_parity") <= (100 - percent) * F.col("total")).select(
         "a", "b", "a_doc_id", "b_doc_id").checkpoint()
     sets = read_sets(docs, likely.select(F.explode(F.array("a_doc_id", "b_doc_id")).alias("doc_id")))
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
@@ -223,6 +226,18 @@ def verify(pairs: DataFrame, parities: DataFrame, docs: DataFrame, percent: int
         F.col("common") * 100 >= F.col("all") * percent).select("a", "b")
 
 
+def _roots_by_list(placed: DataFrame) -> DataFrame:
+    """For each list with members of several components: the largest of these, and how
+    many pairs of members are still in different ones."""
+    return placed.groupBy("token", "root").agg(F.count("*").cast("double").alias("n")).groupBy("token").agg(
+        F.max_by("root", "n").alias("largest"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")).where(
+        "pairs > 0")
+
+
+def _unjoined(apart: DataFrame) -> float:
+    return apart.agg(F.sum("pairs")).first()[0] or 0.0
+
+
 def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links reach.
 
@@ -237,40 +252,46 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sets = filled.select("set_id", "n_shingles", "group_id").distinct()
     parities = filled.select("set_id", "doc_id", "parity").dropDuplicates(["set_id"]).checkpoint()
     groups = filled.groupBy("group_id").agg(F.min("doc_id").alias("doc_id"))
-    in_list = Window.partitionBy("token").orderBy("n_shingles", "group_id")
-    size, smaller, larger = F.col("n_shingles"), F.lag("n_shingles").over(in_list), F.lead("n_shingles").over(in_list)
+    in_list = Window.partitionBy("token").orderBy("place", "group_id")
+    size = F.shiftright("place", 32)
+    smaller, larger = F.lag(size).over(in_list), F.lead(size).over(in_list)
     shared = deal_prefixes(docs, groups, cells, percent).select(
-        "token", "group_id", ((100 * smaller >= percent * size) | (100 * size >= percent * larger)).alias("close")).where("close")
-    several = sets.groupBy("group_id").count().where("count > 1").select(F.col("group_id").alias("token"), "group_id")
-    lists = (shared.select("token", "group_id").unionByName(several)
-             .join(sets, "group_id").select("token", "set_id", "n_shingles").checkpoint())
-
-    links, roots = None, None
-    for turn in range(STAR_ROUNDS + 1):
-        placed = lists.withColumn("root", F.col("set_id"))
-        if roots is not None:
-            placed = lists.join(roots, lists.set_id == roots.node, "left").select(
-                "token", "set_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
-        whole = Window.partitionBy("token")
-        if turn < STAR_ROUNDS:
-            order = whole.orderBy(F.xxhash64("set_id", F.lit(turn)), "set_id").rowsBetween(Window.unboundedPreceding, 0)
-            centre = F.first(F.struct("set_id", "root", "n_shingles")).over(order)
-            pairs = placed.withColumn("centre", centre).where("root <> centre.root").select(
-                F.col("set_id").alias("x"), F.col("centre.set_id").alias("y"), "n_shingles",
-                F.col("centre.n_shingles").alias("other"))
+        "token", "group_id", F.col("place").bitwiseAND(0xFFFFFFFF).alias("before"), ((100 * smaller >= percent * size) | (100 * size >= percent * larger)).alias("close")).where("close")
+    several = sets.groupBy("group_id").count().where("count > 1").select(
+        F.col("group_id").alias("token"), "group_id", F.lit(0).cast("long").alias("before"))
+    lists = (shared.drop("close").unionByName(several).join(sets, "group_id").select(
+        "token", "set_id", "n_shingles", (F.col("n_shingles") - F.col("before")).alias("rest")).checkpoint())
+
+    links, placed, turn = None, lists.withColumn("root", F.col("set_id")), 0
+    apart = _roots_by_list(placed)
+    unjoined, star = _unjoined(apart), True
+    while True:
+        if star:
+            rank = F.xxhash64("set_id", F.lit(turn)).alias("rank")
+            centres = placed.groupBy("token").agg(F.min(F.struct(rank, *OTHER)).alias("centre")).select(
+                "token", *(F.col(f"centre.{c}").alias(name) for c, name in OTHER.items()))
+            pairs = placed.join(centres, "token").where("root <> other_root")
         else:
-            split = placed.select("*", F.min("root").over(whole).alias("low"), F.max("root").over(whole).alias("high")).where(
-                "low <> high").select("token", "set_id", "n_shingles", "root")
-            other = split.select("token", F.col("set_id").alias("y"), F.col("n_shingles").alias("other"),
-                                 F.col("root").alias("other_root"))
-            pairs = split.join(other, "token").where("root < other_root").select(
-                F.col("set_id").alias("x"), "y", "n_shingles", "other")
-        pairs = pairs.where(100 * F.least("n_shingles", "other") >= percent * F.greatest("n_shingles", "other")).select(
-            F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"), "n_shingles", "other").groupBy("a", "b").agg(
-            F.first("n_shingles").alias("n_shingles"), F.first("other").alias("other"))
+            # Members outside a list's largest component meet all others, once.
+            minor = placed.join(apart, "token").where("root <> largest")
+            others = placed.select("token", *(F.col(c).alias(name) for c, name in OTHER.items()))
+            pairs = minor.join(others, "token").where(
+                "root <> other_root and (other_root = largest or root < other_root)")
+        # Where the first common shingle stands, the rest bounds what two sets share.
+        pairs = pairs.where((100 + percent) * F.least("rest", "other_rest") >= percent * (F.col("n_shingles") + F.col("other"))).select(
+            F.greatest("set_id", "other_id").alias("a"), F.least("set_id", "other_id").alias("b"),
+            (F.col("n_shingles") + F.col("other")).alias("total")).distinct()
         new = verify(pairs, parities, docs, percent)
         links = (new if links is None else links.unionByName(new)).checkpoint()
         roots = connected_components(links)
+        if not star:
+            break
+        placed = lists.join(roots, lists.set_id == roots.node, "left").select(*lists.columns, F.coalesce("root", "set_id").alias("root"))
+        apart, before, turn = _roots_by_list(placed), unjoined, turn + 1
+        unjoined = _unjoined(apart)
+        if not unjoined:
+            break
+        star = 0 < 2 * unjoined <= before
 
     rooted = found.select("doc_id", "n_shingles", "set_id").join(roots, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
