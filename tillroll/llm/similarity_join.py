@@ -227,15 +227,17 @@ def verify(pairs: DataFrame, parities: DataFrame, docs: DataFrame, percent: int
 
 
 def _roots_by_list(placed: DataFrame) -> DataFrame:
-    """For each list with members of several components: the largest of these, and how
-    many pairs of members are still in different ones."""
+    """For each list with members of several components: the largest of these, how
+    many members there are, and how many pairs of them are still in different ones."""
     return placed.groupBy("token", "root").agg(F.count("*").cast("double").alias("n")).groupBy("token").agg(
-        F.max_by("root", "n").alias("largest"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")).where(
+        F.max_by("root", "n").alias("largest"), F.sum("n").alias("members"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")).where(
         "pairs > 0")
 
 
-def _unjoined(apart: DataFrame) -> float:
-    return apart.agg(F.sum("pairs")).first()[0] or 0.0
+def _unjoined(apart: DataFrame) -> tuple[float, float]:
+    """How many pairs are still in different components, and the members of their lists."""
+    pairs, members = apart.agg(F.sum("pairs"), F.sum("members")).first()
+    return pairs or 0.0, members or 0.0
 
 
 def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -264,7 +266,7 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     links, placed, turn = None, lists.withColumn("root", F.col("set_id")), 0
     apart = _roots_by_list(placed)
-    unjoined, star = _unjoined(apart), True
+    (unjoined, _), star = _unjoined(apart), True
     while True:
         if star:
             rank = F.xxhash64("set_id", F.lit(turn)).alias("rank")
@@ -288,10 +290,11 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             break
         placed = lists.join(roots, lists.set_id == roots.node, "left").select(*lists.columns, F.coalesce("root", "set_id").alias("root"))
         apart, before, turn = _roots_by_list(placed), unjoined, turn + 1
-        unjoined = _unjoined(apart)
+        unjoined, members = _unjoined(apart)
         if not unjoined:
             break
-        star = 0 < 2 * unjoined <= before
+        # A star round compares each member once: it pays while it joins more pairs than that.
+        star = before - unjoined > members
 
     rooted = found.select("doc_id", "n_shingles", "set_id").join(roots, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
