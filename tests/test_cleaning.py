@@ -6,6 +6,7 @@ import pytest
 
 from tillroll.operators import cleaning
 from tillroll.operators.schemas import ColumnContractError, RAW_COLUMNS
+from tillroll.plans.trusted import run_trusted_build
 
 RAW_SCHEMA = "src_pos bigint, source_file string, " + ", ".join(f"{c} string" for c in RAW_COLUMNS)
 
@@ -137,3 +138,9 @@ def test_reason_counts_and_manifest(spark):
     assert (m["row_count_read"], m["row_count_valid"], m["row_count_rejected"]) == (12, 10, 2)
     assert m["generated_at_utc"] == "2024-01-02T03:04:05+00:00"
     assert m["valid_columns"][0] == "invoice_no" and len(m["valid_columns"]) == 10
+
+
+def test_trusted_build_names_all_missing_columns(spark, tmp_path):
+    raw = raw_frame(spark, GOLDEN).drop("Country", "Quantity")
+    with pytest.raises(ColumnContractError, match=r"\['Country', 'Quantity'\]"):
+        run_trusted_build(spark, raw, str(tmp_path / "out"))

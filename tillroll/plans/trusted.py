@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning
-from tillroll.operators.schemas import RAW_COLUMNS
+from tillroll.operators.schemas import RAW_COLUMNS, require_columns
 from tillroll.session import new_work_dir, read_table, utc_now
 from tillroll.sources.tables import path_exists, read_json_lines, write_json_lines
 
@@ -127,6 +127,7 @@ def run_trusted_build(spark: SparkSession, raw: DataFrame, out_dir: str, run_tim
     fingerprint equals the one recorded and both outputs exist, unless
     ``force``. Both outputs are written even when empty."""
     run_time = run_time or utc_now()
+    require_columns(raw, RAW_COLUMNS)
     fingerprint = raw_fingerprint(raw)
     manifest_path = f"{out_dir}/manifest"
     if not force and path_exists(spark, manifest_path) and path_exists(spark, f"{out_dir}/trusted") \
