@@ -35,7 +35,10 @@ KINDS = (*(kind for kind, *_ in FORMATS), "random")
 ASSIGN_NAMES = ("passw", "secret", "token", "api")
 LONG_HEX = re.compile(r"[0-9a-f]{24}")
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+LEAST_RUN = 20
+ENCODED = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % LEAST_RUN)
+# '=' only pads the end of an encoding; elsewhere it stands between a name and its value.
+PADDED = re.compile(r"[A-Za-z0-9+/_-]+=*")
 # Encodings from narrow to wide; a run has the first whose alphabet covers it.
 ALPHABETS = (
     "0123456789", "0123456789abcdef", "0123456789ABCDEF", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -103,13 +106,21 @@ def randomness(run: str) -> tuple[float, float]:
     return min(1.0, 3 * min(uniform, runs, serial)), prose
 
 
+def candidates(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of the runs long enough to be tested, names and values apart."""
+    for m in ENCODED.finditer(text):
+        for part in PADDED.finditer(text, *m.span()):
+            if part.end() - part.start() >= LEAST_RUN:
+                yield part.span()
+
+
 def random_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of the runs declared random, at the false-discovery
     rate within this text; a run's weight is its share of the tested characters."""
     tested = []
-    for m in CANDIDATE.finditer(text):
-        random, prose = randomness(m[0])
-        tested.append((prose if random >= RANDOM_LEVEL else 1.0, m.start(), m.end()))
+    for start, end in candidates(text):
+        random, prose = randomness(text[start:end])
+        tested.append((prose if random >= RANDOM_LEVEL else 1.0, start, end))
     total = sum(end - start for _, start, end in tested)
     ranked = sorted((p * total / (len(tested) * (end - start)), start, end) for p, start, end in tested)
     passed = max((i for i, (p, *_) in enumerate(ranked, 1) if p <= FALSE_DISCOVERY_RATE * i / len(ranked)), default=0)
