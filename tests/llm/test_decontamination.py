@@ -14,7 +14,7 @@ def expected(docs, items):
             own = (item or "").lower().split()
             k = min(5, len(own))
             runs = lambda w: Counter(tuple(w[i:i + k]) for i in range(len(w) - k + 1))
-            for at in range(len(words) - len(own) + 1) if own else ():
+            for at in range(max(len(words) - len(own), 0) + 1) if own else ():
                 a, b = runs(words[at:at + len(own)]), runs(own)
                 if sum((a & b).values()) >= 0.75 * sum((a | b).values()):
                     found.add((doc_id, item_id))
@@ -38,6 +38,9 @@ def made_up_tables():
             at = rng.randint(0, len(words))
             words[at:at] = leak
         docs.append((i, " ".join(words)))
+    for i in range(20):
+        words = items[i][1].split()
+        docs += [(100 + i, " ".join(words[:-1])), (200 + i, " ".join(words[i % 4:len(words) - i % 5]))]
     return docs, items
 
 
@@ -54,6 +57,15 @@ def test_matches_all_windows(spark):
     assert {r.doc_id for r in kept.collect()} == {d for d, _ in docs} - {d for d, _ in want}
 
 
+def test_item_with_a_word_missing_at_its_end(spark):
+    words = [f"w{i}" for i in range(40)]
+    docs = spark.createDataFrame([(1, " ".join(words[:-1])), (2, " ".join(words[20:]))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = [tuple(r) for r in find_benchmark_passages(docs, benchmark).collect()]
+    assert found == [(1, 7, 35 / 36, 0)]
+    assert [r.doc_id for r in drop_contaminated(docs, benchmark).collect()] == [2]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")

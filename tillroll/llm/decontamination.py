@@ -1,11 +1,12 @@
 """Finding passages of benchmark items in documents.
 
-Every document is read in windows as long as the items, in words. A window that
-shares no shingle with an item of its length can't be similar to one, so only
-the windows around shared shingles get a SimHash fingerprint. An index over the
-fingerprints' eight blocks finds all items within the Hamming radius: of 24
-differing bits, some block has three at most. What it finds is verified by the
-exact similarity of the shingles, weighted by how often each occurs.
+Every document is read in windows as long as the items, in words; one shorter than
+an item is a single window. A window that shares no shingle with an item can't be
+similar to it, so only the windows around shared shingles get a SimHash
+fingerprint. An index over the fingerprints' eight blocks finds all items within
+the Hamming radius: of 24 differing bits, some block has three at most. What it
+finds is verified by the exact similarity of the shingles, weighted by how often
+each occurs.
 """
 
 from __future__ import annotations
@@ -70,15 +71,15 @@ class ItemsOfOneLength:
         for near in np.split(anchors, breaks):
             low = max(0, int(near[0]) - self.runs + 1)
             part = shingles[low:int(near[-1]) + self.runs]
-            if len(part) < self.runs:
-                continue
-            prints = fingerprints(part, self.runs)
+            # A text shorter than the items is one window.
+            size = min(self.runs, len(part))
+            prints = fingerprints(part, size)
             found = np.zeros((len(prints), len(self.ids)), bool)
             for b in range(BLOCKS):
                 found |= self.near[b, prints[:, b]]
             for at, item in np.argwhere(found):
                 if np.bitwise_count(prints[at] ^ self.prints[item]).sum() <= RADIUS:
-                    similarity = weighted_similarity(part[at:at + self.runs], self.shingles[item])
+                    similarity = weighted_similarity(part[at:at + size], self.shingles[item])
                     if similarity >= LEAST_SIMILARITY and similarity > best.get(item, (0.0, 0))[0]:
                         best[item] = (similarity, low + int(at))
         for item, (similarity, at) in best.items():
