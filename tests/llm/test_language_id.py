@@ -1,6 +1,11 @@
 """Language identification on small made-up corpora."""
 
-from tillroll.llm.language_id import identify_languages
+import math
+
+import numpy as np
+import pyarrow as pa
+
+from tillroll.llm.language_id import LanguageModel, hash_pieces, identify_languages
 
 SENTENCES = {"en": "the quick brown fox jumps over the lazy dog and runs through that forest",
              "de": "der schnelle braune fuchs springt über den faulen hund und läuft durch einen wald",
@@ -19,3 +24,19 @@ def test_held_out_languages_and_odd_rows(spark):
     assert {r.lang_pred for r in got if r.doc_id in (-1, -2, -3)} == {"und"}
     assert {r.lang_pred for r in identify_languages(docs.selectExpr("doc_id", "text", "string(null) lang")).collect()} == {"und"}
     assert identify_languages(docs.limit(0)).count() == 0
+
+
+def test_words_and_pieces_of_any_length_take_part():
+    pieces = {b"a", b"b", b"ab", b"abababab", b"b" * 30}
+    tables = hash_pieces(pieces)
+    chances = {size: 0.5 ** size for size in tables}
+    logs = np.concatenate([np.full(len(t), math.log(chances[size])) for size, t in tables.items()])
+    texts = ["ab", "abababab b", "ab" * 20 + "b" * 40, "a" * 3000]
+    scores, bounds = LanguageModel(["xx"], tables, logs[:, None]).word_scores(pa.array(texts))
+    words = [w for text in texts for w in text.encode().split()]
+    assert bounds.tolist() == [0, 1, 3, 4, 5]
+    for word, score in zip(words, scores[:, 0]):
+        ways = [1]
+        for end in range(1, len(word) + 1):
+            ways.append(sum(ways[end - len(p)] for p in pieces if len(p) <= end and word[end - len(p):end] == p))
+        assert math.isclose(score, math.log(ways[-1]) + len(word) * math.log(0.5), rel_tol=1e-5, abs_tol=1e-5)
