@@ -64,9 +64,16 @@ def streaming_customer_summary(spark: SparkSession, tables_dir: str) -> DataFram
     return jobs.read_customer_summary(spark, f"{work}/summary")
 
 
+def stream_daily_revenue(spark: SparkSession, tables_dir: str, lateness: str = "3 days") -> tuple[DataFrame, DataFrame]:
+    """Stream staging to daily revenue closed after an allowed lateness, and to the
+    lines left out of it because they are dated after their load."""
+    work = new_work_dir(spark, "stream_daily_revenue")
+    staged = _stream(spark, tables_dir, "staged_lines")
+    drain([jobs.start_windowed_daily_revenue(staged, f"{work}/daily", f"{work}/checkpoint/daily", lateness),
+           jobs.start_postdated_lines(staged, f"{work}/postdated", f"{work}/checkpoint/postdated")])
+    return spark.read.parquet(f"{work}/daily"), spark.read.parquet(f"{work}/postdated")
+
+
 def windowed_daily_revenue_with_lateness(spark: SparkSession, tables_dir: str, lateness: str = "3 days"):
     """Daily revenue closed after an allowed lateness, from streamed staging."""
-    work = new_work_dir(spark, "stream_daily_revenue")
-    drain([jobs.start_windowed_daily_revenue(_stream(spark, tables_dir, "staged_lines"), f"{work}/daily",
-                                             f"{work}/checkpoint", lateness)])
-    return spark.read.parquet(f"{work}/daily")
+    return stream_daily_revenue(spark, tables_dir, lateness)[0]

@@ -218,7 +218,7 @@ def windowed_daily_revenue(staged_stream: DataFrame, lateness: str = "3 days") -
     are read as UTC so that days end at wall-clock midnight.
 
     Lines dated over a day after they were loaded are left to
-    ``postdated_lines``: one wrong date would close all days before it."""
+    ``start_postdated_lines``: one wrong date would close all days before it."""
     tz = session_time_zone(staged_stream.sparkSession)
     events = fact_rows(staged_stream.where(~_postdated())).withColumn(
         "event_time", F.to_utc_timestamp(F.col("invoice_date").cast("timestamp"), tz))
@@ -238,3 +238,9 @@ def start_windowed_daily_revenue(staged_stream: DataFrame, out_dir: str, checkpo
     daily = windowed_daily_revenue(staged_stream, lateness)
     return _available_now(daily.writeStream.outputMode("append").format("parquet").option("path", out_dir),
                           checkpoint_dir, "daily_revenue").start()
+
+
+def start_postdated_lines(staged_stream: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Append the lines that daily revenue leaves out for their date to ``out_dir``."""
+    return _available_now(postdated_lines(staged_stream).writeStream.format("parquet").option("path", out_dir),
+                          checkpoint_dir, "postdated_lines").start()
