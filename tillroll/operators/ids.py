@@ -1,24 +1,26 @@
 """Dense surrogate keys 1..N in a given order without a global window.
 
-A window with no partition would pull every row through one task. Instead the
-rows are range-partitioned on the order key and sorted inside each partition;
-each row's position inside its partition comes from
-``monotonically_increasing_id`` and each partition's starting offset from a
-running sum over the per-partition counts, a table with one row per partition
-that is broadcast back. The range-partitioned data is persisted so the count
-and the numbering see the same partitions; if blocks are lost they are
-recomputed deterministically (range bounds come from a seeded sample and the
-order key is expected to be unique).
+A window with no partition would pull every row through one task. Instead a
+sample of the order keys cuts the rows into slices of similar size; the rows of
+each slice are counted, and a row's id is its place within its slice plus the
+rows of all slices before. The cuts and counts are settled before the table is
+returned and are part of its plan, so nothing stays persisted, and a task that
+is run again gives the same ids. ``df`` is read four times, three of them for
+its order keys only: number a table from its files when it is costly to compute.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PID = "__seq_pid"
-_MID = "__seq_mid"
+_SLICE = "__seq_slice"
+ROWS_A_SLICE = 1 << 16
+MOST_SLICES = 20_000
+# Sampled keys per slice: enough that no slice gets more than about twice its share.
+SAMPLED = 20
 
 
 def range_partition(df: DataFrame, keys: list[str | Column], num_partitions: int | None = None) -> DataFrame:
@@ -28,25 +30,39 @@ def range_partition(df: DataFrame, keys: list[str | Column], num_partitions: int
     return df.repartitionByRange(*keys)
 
 
-def with_sequence_id(df: DataFrame, order_by: list[str | Column], id_name: str,
-                     offset: int | Column = 0, num_partitions: int | None = None) -> DataFrame:
-    """Add ``id_name`` = offset + 1..N following ``order_by`` (ascending unless
-    the Column says otherwise). The id column is placed first."""
-    ranged = (
-        range_partition(df, order_by, num_partitions)
-        .sortWithinPartitions(*order_by)
-        .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_MID, F.monotonically_increasing_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__seq_n"))
-    # One row per partition: a bounded table, safe for a single-task window and a broadcast.
-    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(_PID, F.coalesce(F.sum("__seq_n").over(before), F.lit(0)).alias("__seq_base"))
-    base = offset if isinstance(offset, Column) else F.lit(offset)
-    local = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
-    numbered = ranged.join(F.broadcast(starts), _PID).withColumn(
-        id_name, (base + F.col("__seq_base") + local + F.lit(1)).cast("bigint")
-    )
-    cols = [id_name] + [c for c in df.columns if c != id_name]
-    return numbered.select(*cols)
+def _cuts(keys: DataFrame, rows: int, slices: int) -> list[tuple]:
+    """The first keys of all slices but the first one, ascending."""
+    every = max(1, rows // (SAMPLED * slices))
+    sample = keys.where(F.pmod(F.xxhash64(*keys.columns), F.lit(every)) == 0).distinct().orderBy(*keys.columns).collect()
+    return [tuple(sample[len(sample) * i // slices]) for i in range(1, slices)] if sample else []
+
+
+def _slice_of(keys: DataFrame, cuts: list[tuple]) -> Column:
+    """How many ``cuts`` are at or before a row's key, found by halving steps."""
+    types = [f.dataType for f in keys.schema.fields]
+    literal = F.array(*(F.struct(*(F.lit(v).cast(t) for v, t in zip(cut, types))) for cut in cuts))
+    key = F.struct(*keys.columns)
+    steps = F.array(*(F.lit(1 << i) for i in range(len(cuts).bit_length() - 1, -1, -1)))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(literal, at + step - 1) <= key, at + step).otherwise(at))
+
+
+def with_sequence_id(df: DataFrame, order_by: list[str], id_name: str, offset: int = 0,
+                     num_slices: int | None = None) -> DataFrame:
+    """Add ``id_name`` = offset + 1..N following the columns ``order_by``,
+    ascending with NULLs first; they should identify a row, or ids of equal rows
+    may change between runs. The id column is placed first."""
+    keys = df.select(*order_by)
+    rows = 0 if num_slices == 1 else keys.count()
+    slices = num_slices or min(MOST_SLICES, -(-rows // ROWS_A_SLICE))
+    cuts = _cuts(keys, rows, slices) if slices > 1 else []
+    if cuts:
+        own = _slice_of(keys, cuts)
+        counts = {r[0]: r[1] for r in keys.select(own.alias(_SLICE)).groupBy(_SLICE).count().collect()}
+        before = list(accumulate((counts.get(i, 0) for i in range(len(cuts))), initial=0))
+        start = F.get(F.lit(before), F.col(_SLICE))
+    else:
+        own, start = F.lit(0), F.lit(0)
+    place = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order_by))
+    numbered = df.withColumn(_SLICE, own).withColumn(id_name, (F.lit(offset) + start + place).cast("bigint"))
+    return numbered.select(id_name, *[c for c in df.columns if c != id_name])
