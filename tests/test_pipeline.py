@@ -90,30 +90,6 @@ def test_summary_totals_equal_fact_totals(spark, data_dir):
     assert all(r["ok"] for r in reconcile_layer_totals(fact, products, customers).collect())
 
 
-def test_upsert_equals_full_rebuild(spark, data_dir):
-    staged = spark.read.parquet(f"{data_dir}/sf0.01/staged_lines.parquet")
-    batch = plan.newest_batch(staged)
-    earlier = staged.filter(F.col("batch_id") != batch)
-    before = datetime(2011, 12, 31)
-    existing = A.product_sales_summary(A.fact_rows(earlier), earlier, before)
-    merged = plan.upsert_products(existing, staged, batch, RUN)
-    full = A.product_sales_summary(A.fact_rows(staged), staged, RUN, with_ids=False)
-    measures = [c for c in full.columns if c != "updated_at_utc"]
-    assert merged.select(measures).exceptAll(full.select(measures)).count() == 0
-    assert merged.count() == full.count()
-    touched = {r[0] for r in A.fact_rows(staged).filter(F.col("batch_id") == batch).select("stock_code").collect()}
-    kept = existing.filter(~F.col("stock_code").isin(list(touched)))
-    assert kept.exceptAll(merged).count() == 0
-    old_ids = {r["stock_code"]: r["product_summary_id"] for r in existing.collect()}
-    assert all(old_ids[r["stock_code"]] == r["product_summary_id"] for r in merged.collect()
-               if r["stock_code"] in old_ids)
-    customers_existing = A.customer_sales_summary(A.fact_rows(earlier), before)
-    customers = plan.upsert_customers(customers_existing, staged, batch, RUN)
-    full_c = A.customer_sales_summary(A.fact_rows(staged), RUN, with_ids=False)
-    cols = [c for c in full_c.columns if c != "updated_at_utc"]
-    assert customers.select(cols).exceptAll(full_c.select(cols)).count() == 0
-
-
 def test_daily_refresh_runs_every_stage_and_reruns_cleanly(spark, data_dir):
     files = spark.read.parquet(f"{data_dir}/sf0.01/export_files.parquet")
     manifests = spark.read.parquet(f"{data_dir}/sf0.01/raw_manifests.parquet").limit(0)

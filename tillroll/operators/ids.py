@@ -3,7 +3,7 @@
 A window with no partition would pull every row through one task. Instead a
 sample of the order keys cuts the rows into slices of similar size; the rows of
 each slice are counted, and a row's id is its place within its slice plus the
-rows of all slices before. The cuts and counts are settled before the table is
+rows of all slices before. Running totals work alike. The cuts and counts are settled before the table is
 returned and are part of its plan, so nothing stays persisted, and a task that
 is run again gives the same ids. ``df`` is read four times, three of them for
 its order keys only: number a table from its files when it is costly to compute.
@@ -47,22 +47,27 @@ def _slice_of(keys: DataFrame, cuts: list[tuple]) -> Column:
         F.get(literal, at + step - 1) <= key, at + step).otherwise(at))
 
 
-def with_sequence_id(df: DataFrame, order_by: list[str], id_name: str, offset: int = 0,
-                     num_slices: int | None = None) -> DataFrame:
-    """Add ``id_name`` = offset + 1..N following the columns ``order_by``,
-    ascending with NULLs first; they should identify a row, or ids of equal rows
-    may change between runs. The id column is placed first."""
+def with_running_total(df: DataFrame, order_by: list[str], amount: Column, name: str, num_slices: int | None = None) -> DataFrame:
+    """Add ``name``, the total of ``amount`` over a row and all rows before it in the
+    order of the columns ``order_by``, ascending with NULLs first. They should identify
+    a row, or totals of equal rows may change between runs."""
     keys = df.select(*order_by)
     rows = 0 if num_slices == 1 else keys.count()
     slices = num_slices or min(MOST_SLICES, -(-rows // ROWS_A_SLICE))
     cuts = _cuts(keys, rows, slices) if slices > 1 else []
+    own, start = F.lit(0), F.lit(0)
     if cuts:
         own = _slice_of(keys, cuts)
-        counts = {r[0]: r[1] for r in keys.select(own.alias(_SLICE)).groupBy(_SLICE).count().collect()}
-        before = list(accumulate((counts.get(i, 0) for i in range(len(cuts))), initial=0))
-        start = F.get(F.lit(before), F.col(_SLICE))
-    else:
-        own, start = F.lit(0), F.lit(0)
-    place = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order_by))
-    numbered = df.withColumn(_SLICE, own).withColumn(id_name, (F.lit(offset) + start + place).cast("bigint"))
-    return numbered.select(id_name, *[c for c in df.columns if c != id_name])
+        totals = dict(df.select(own.alias(_SLICE), amount.alias("n")).groupBy(_SLICE).agg(F.sum("n")).collect())
+        start = F.get(F.lit(list(accumulate((totals.get(i, 0) for i in range(len(cuts))), initial=0))), F.col(_SLICE))
+    in_slice = Window.partitionBy(_SLICE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    return df.withColumn(_SLICE, own).withColumn(name, start + F.sum(amount).over(in_slice)).drop(_SLICE)
+
+
+def with_sequence_id(df: DataFrame, order_by: list[str], id_name: str, offset: int | Column = 0,
+                     num_slices: int | None = None) -> DataFrame:
+    """Add ``id_name`` = offset + 1..N in the order of the columns ``order_by``. The id
+    column is placed first."""
+    numbered = with_running_total(df.drop(id_name), order_by, F.lit(1), "__seq_place", num_slices)
+    return numbered.select((F.lit(offset) + F.col("__seq_place")).cast("bigint").alias(id_name),
+                           *[c for c in df.columns if c != id_name])

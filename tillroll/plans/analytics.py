@@ -1,20 +1,19 @@
-"""Staging -> fact and summaries: queries, the all-or-nothing rebuild, table
-statistics and incremental summary upserts."""
+"""Staging -> fact and summaries: queries, the all-or-nothing rebuild and table
+statistics."""
 
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import analytics, approx, reports
-from tillroll.operators.ids import with_sequence_id
 from tillroll.operators.schemas import FACT_COLUMNS
 from tillroll.operators.statistics import column_statistics
 from tillroll.session import new_work_dir, read_table, session_time_zone, utc_now
-from tillroll.sources.tables import TableSet, remove_own_folder, write_json_lines, write_table
+from tillroll.sources.tables import TableSet, write_json_lines, write_table
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +22,6 @@ FACT_PARTITIONS = ("invoice_year", "invoice_month")
 # Sort keys inside each fact file, so Parquet min/max statistics prune lookups
 # by invoice, product, customer and country within a month partition.
 FACT_SORT = ("invoice_date", "invoice_no", "stock_code", "customer_id", "country")
-SUMMARY_BUCKETS = 16
 
 
 def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,100 +217,3 @@ def analytics_rebuild(spark: SparkSession, tables_dir: str, run_time: datetime |
     """Rebuild and publish fact and summaries into a fresh folder; row counts per table."""
     root = new_work_dir(spark, "analytics")
     return rebuild_analytics(spark, staged(spark, tables_dir), root, run_time)
-
-
-# ---- incremental upserts ----
-
-def newest_batch(staging: DataFrame) -> str:
-    """The batch with the greatest load time (ties: greatest batch id)."""
-    row = staging.groupBy("batch_id").agg(F.min("loaded_at_utc").alias("t")).orderBy(
-        F.desc("t"), F.desc("batch_id")).first()
-    return row["batch_id"]
-
-
-def _bucket(key: str, buckets: int = SUMMARY_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def merge_summary(existing: DataFrame, recomputed: DataFrame, key: str, id_col: str) -> DataFrame:
-    """Rows of ``recomputed`` replace or extend ``existing`` by ``key``.
-    Existing ids are kept; new keys get ids after the current maximum in key
-    order."""
-    old_ids = existing.select(key, id_col)
-    matched = recomputed.join(old_ids, key, "left")
-    known = matched.filter(F.col(id_col).isNotNull())
-    fresh = matched.filter(F.col(id_col).isNull()).drop(id_col)
-    top = existing.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
-    fresh = with_sequence_id(fresh, [key], id_col, offset=top)
-    untouched = existing.join(recomputed.select(key), key, "left_anti")
-    cols = existing.columns
-    return untouched.select(*cols).unionByName(known.select(*cols)).unionByName(fresh.select(*cols))
-
-
-def upsert_products(existing: DataFrame, staging: DataFrame, batch_id: str, run_time: datetime) -> DataFrame:
-    """Merge the fact rows of ``batch_id`` into a product summary. Products
-    with fact rows in that batch are recomputed from all their staging rows
-    (distinct invoices cannot be added up); the rest keep their rows."""
-    fact = analytics.fact_rows(staging)
-    touched = fact.filter(F.col("batch_id") == batch_id).select("stock_code").dropna().distinct()
-    scope_fact = fact.join(touched, "stock_code", "left_semi")
-    scope_staging = staging.join(touched, "stock_code", "left_semi")
-    recomputed = analytics.product_sales_summary(scope_fact, scope_staging, run_time, with_ids=False)
-    return merge_summary(existing, recomputed, "stock_code", "product_summary_id")
-
-
-def upsert_customers(existing: DataFrame, staging: DataFrame, batch_id: str, run_time: datetime) -> DataFrame:
-    fact = analytics.fact_rows(staging)
-    touched = fact.filter(F.col("batch_id") == batch_id).select("customer_id").dropna().distinct()
-    recomputed = analytics.customer_sales_summary(fact.join(touched, "customer_id", "left_semi"), run_time,
-                                                  with_ids=False)
-    return merge_summary(existing, recomputed, "customer_id", "customer_summary_id")
-
-
-def store_summary(summary: DataFrame, path: str, key: str, only_buckets: list[int] | None = None) -> None:
-    """Store a summary partitioned by a hash bucket of its key. With
-    ``only_buckets`` just those bucket folders are replaced (dynamic partition
-    overwrite), so buckets without changed keys are not rewritten."""
-    out = summary.withColumn("key_bucket", _bucket(key))
-    if only_buckets is not None:
-        out = out.filter(F.col("key_bucket").isin(only_buckets))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("key_bucket").parquet(path))
-
-
-def _upsert_job(spark: SparkSession, tables_dir: str, key: str, build, upsert, run_time: datetime | None):
-    run_time = run_time or utc_now()
-    s = staged(spark, tables_dir)
-    batch = newest_batch(s)
-    earlier = s.filter(F.col("batch_id") != batch)
-    # The stored summary as the previous load left it, stamped with that load's time.
-    micros = earlier.agg(F.unix_micros(F.max("loaded_at_utc"))).first()[0]
-    previous_time = datetime.fromtimestamp(micros / 1_000_000, tz=timezone.utc) if micros is not None else run_time
-    path = f"{new_work_dir(spark, 'summary')}/{key}"
-    store_summary(build(earlier, previous_time), path, key)
-    stored = spark.read.parquet(path).drop("key_bucket")
-    merged = upsert(stored, s, batch, run_time)
-    changed = merged.join(stored.select(key), key, "left_anti").select(key).unionByName(
-        merged.filter(F.col("updated_at_utc") > F.lit(previous_time)).select(key))
-    merged_path = path + "_merged"
-    merged.write.mode("overwrite").parquet(merged_path)
-    # Bucket numbers (at most SUMMARY_BUCKETS) are settled before the stored
-    # folders are replaced, so nothing reads a folder while it is rewritten.
-    buckets = [r[0] for r in changed.select(_bucket(key).alias("key_bucket")).distinct().collect()]
-    store_summary(spark.read.parquet(merged_path), path, key, only_buckets=buckets)
-    remove_own_folder(spark, merged_path)
-    return spark.read.parquet(path).drop("key_bucket")
-
-
-def upsert_product_summary_by_batch(spark: SparkSession, tables_dir: str, run_time: datetime | None = None):
-    """The product summary after merging the newest batch into it."""
-    def build(rows: DataFrame, t: datetime) -> DataFrame:
-        return analytics.product_sales_summary(analytics.fact_rows(rows), rows, t)
-    return _upsert_job(spark, tables_dir, "stock_code", build, upsert_products, run_time)
-
-
-def upsert_customer_summary_by_batch(spark: SparkSession, tables_dir: str, run_time: datetime | None = None):
-    """The customer summary after merging the newest batch into it."""
-    def build(rows: DataFrame, t: datetime) -> DataFrame:
-        return analytics.customer_sales_summary(analytics.fact_rows(rows), t)
-    return _upsert_job(spark, tables_dir, "customer_id", build, upsert_customers, run_time)

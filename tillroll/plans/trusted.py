@@ -9,10 +9,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning
+from tillroll.operators import cleaning, corrections
 from tillroll.operators.schemas import RAW_COLUMNS, require_columns
 from tillroll.session import new_work_dir, read_table, utc_now
-from tillroll.sources.tables import path_exists, read_json_lines, write_json_lines
+from tillroll.sources.tables import path_exists, read_json_lines, remove_own_folder, write_json_lines
 
 log = logging.getLogger(__name__)
 
@@ -106,6 +106,33 @@ def stock_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.stock_code_variants(raw_lines(spark, tables_dir))
 
 
+def correct_month_first_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the trusted table with the dates of month-first files read as such, and
+    list every record whose date that changed."""
+    path = f"{new_work_dir(spark, 'trusted')}/trusted"
+    corrections.correct_month_first_dates(raw_lines(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path).where("day_first_date is not null").select(
+        "src_pos", "source_file", "invoice_no", F.col("day_first_date").alias("trusted_date"),
+        F.col("invoice_date").alias("corrected_date"))
+
+
+def recover_rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the trusted table and the quarantine with rejected records moved back into
+    the sales where other lines of their invoice tell the missing date or country, and
+    list these records."""
+    out = new_work_dir(spark, "trusted")
+    # Cleaned once: what follows reads the written records several times.
+    tagged_lines(spark, tables_dir).write.parquet(f"{out}/tagged")
+    tagged = spark.read.parquet(f"{out}/tagged")
+    corrections.recover_rejected(tagged).write.parquet(f"{out}/recovered")
+    recovered = spark.read.parquet(f"{out}/recovered")
+    valid, rejected = cleaning.split_valid_rejected(tagged)
+    valid.unionByName(recovered.drop("filled_columns")).write.parquet(f"{out}/trusted")
+    rejected.join(recovered.select("src_pos"), "src_pos", "left_anti").write.parquet(f"{out}/rejected")
+    remove_own_folder(spark, f"{out}/tagged")
+    return recovered
+
+
 # ---- the publishing job ----
 
 def raw_fingerprint(raw: DataFrame) -> str:
