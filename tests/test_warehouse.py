@@ -106,7 +106,11 @@ def test_resends_are_removed_once(spark, data_dir):
 
 
 def test_lookups_skip_files(spark, data_dir):
-    lines = staged(spark, f"{data_dir}/sf0.01")
+    # Customers and countries that buy within a few weeks, and a product sold on few days.
+    weeks = F.floor(F.datediff(F.to_date("invoice_date"), F.lit("2009-12-01")) / 21)
+    lines = staged(spark, f"{data_dir}/sf0.01").where("invoice_date is not null").withColumns({
+        "customer_id": weeks.cast("bigint"), "country": F.concat(F.lit("country "), weeks),
+        "stock_code": F.when(F.to_date("invoice_date").between("2010-05-01", "2010-05-05"), "rare").otherwise(F.col("stock_code"))})
     settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}  # many files
     usual = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():
@@ -114,10 +118,9 @@ def test_lookups_skip_files(spark, data_dir):
     house = increments.open_warehouse(spark, lines, BEFORE)
     for name, value in usual.items():
         spark.conf.set(name, value)
-    fact = house.fact().cache()
     every = len(house.fact().inputFiles())
-    row = fact.where("customer_id is not null and country <> 'United Kingdom'").orderBy("fact_sales_id").first()
-    rare = fact.groupBy("stock_code").count().orderBy("count", "stock_code").first().stock_code
+    fact = spark.createDataFrame(house.fact().collect(), house.fact().schema)
+    row, rare = fact.where("customer_id = 9").first(), "rare"
     asked = [({"invoice_nos": [row.invoice_no]}, F.col("invoice_no") == row.invoice_no), ({"stock_codes": [rare]}, F.col("stock_code") == rare),
              ({"customer_ids": [row.customer_id]}, F.col("customer_id") == row.customer_id), ({"countries": [row.country]}, F.col("country") == row.country),
              ({"date_from": date(2010, 3, 1), "date_to": date(2010, 3, 9)}, F.col("invoice_date_date").between("2010-03-01", "2010-03-09")),
@@ -129,10 +132,9 @@ def test_lookups_skip_files(spark, data_dir):
         want = fact.where(condition)
         assert found.exceptAll(want).count() == 0 and found.count() == want.count()
         read.append(len(found.inputFiles()))
-    assert every > 50 and read[0] <= 2 and read[5] <= 5 and max(read[2:5]) < every / 2 and read[1] < every, (every, read)
+    assert every > 50 and read[0] <= 2 and max(read) < every / 4, (every, read)
     assert house.find_lines().count() == fact.count()
     assert house.find_lines(stock_codes=[]).count() == house.find_lines(customer_ids=[-1]).count() == 0
-    fact.unpersist()
 
 
 def test_new_exports_are_loaded_once(spark, data_dir):
