@@ -274,11 +274,13 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                 "token", *(F.col(f"centre.{c}").alias(name) for c, name in OTHER.items()))
             pairs = placed.join(centres, "token").where("root <> other_root")
         else:
-            # Members outside a list's largest component meet all others, once.
-            minor = placed.join(apart, "token").where("root <> largest")
-            others = placed.select("token", *(F.col(c).alias(name) for c, name in OTHER.items()))
-            pairs = minor.join(others, "token").where(
-                "root <> other_root and (other_root = largest or root < other_root)")
+            # Members outside a list's largest component meet all others, once. Parities
+            # are part of the join's condition, so sets that are too far apart give no pair.
+            open_lists = placed.join(apart.select("token", "largest"), "token").join(parities.select("set_id", "parity"), "set_id")
+            others = open_lists.select("token", F.col("parity").alias("other_parity"), *(F.col(c).alias(name) for c, name in OTHER.items()))
+            pairs = open_lists.where("root <> largest").join(others, "token").where(
+                "root <> other_root and (other_root = largest or root < other_root)").where(
+                (100 + percent) * _apart("parity", "other_parity") <= (100 - percent) * (F.col("n_shingles") + F.col("other")))
         # Where the first common shingle stands, the rest bounds what two sets share.
         pairs = pairs.where((100 + percent) * F.least("rest", "other_rest") >= percent * (F.col("n_shingles") + F.col("other"))).select(
             F.greatest("set_id", "other_id").alias("a"), F.least("set_id", "other_id").alias("b"),
