@@ -57,6 +57,8 @@ def test_golden_rows(spark):
 
 @pytest.mark.parametrize("text, expected", [
     ("6.0", 6), ("1e3", 1000), ("+7", 7), ("1.5", None), ("abc", None), ("1,000", None), ("", None),
+    ("1.0000000000000000000001", None), ("1e-30", None), ("5.0000000000000000000000", 5), ("1.50e1", 15), ("1.55e1", None),
+    ("700e-2", 7), ("705e-2", None), ("0e-9", 0), (".0", 0), ("12.e0", 12), ("1e999999999999", None), ("1e-99999999999", None),
     ("99999999999999999999", None), ("　 12 \t", 12), ("NaN", None), (" NA", None), ("-0", 0),
 ])
 def test_quantity_parsing(spark, text, expected):

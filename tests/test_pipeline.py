@@ -90,6 +90,18 @@ def test_summary_totals_equal_fact_totals(spark, data_dir):
     assert all(r["ok"] for r in reconcile_layer_totals(fact, products, customers).collect())
 
 
+def test_daily_refresh_names_the_table_that_failed(spark, data_dir, monkeypatch):
+    def broken(*args, **kwargs):
+        raise RuntimeError("made to fail for this test")
+
+    monkeypatch.setattr(A, "customer_measures", broken)
+    files = spark.read.parquet(f"{data_dir}/sf0.001/export_files.parquet")
+    manifests = spark.read.parquet(f"{data_dir}/sf0.001/raw_manifests.parquet").limit(0)
+    rows = {r.stage: (r.status, r.rows_out) for r in run_daily_refresh(spark, files, manifests, scratch(), run_time=RUN).collect()}
+    assert rows["fact_sales"][0] == rows["product_sales_summary"][0] == "done" and rows["fact_sales"][1] > 0
+    assert rows["customer_sales_summary"] == ("failed", None) and rows["quality"] == ("not_run", None)
+
+
 def test_daily_refresh_runs_every_stage_and_reruns_cleanly(spark, data_dir):
     files = spark.read.parquet(f"{data_dir}/sf0.01/export_files.parquet")
     manifests = spark.read.parquet(f"{data_dir}/sf0.01/raw_manifests.parquet").limit(0)

@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# A sketch has two to this power registers.
+SKETCH_BITS = 14
+
 
 def _as_text(c: Column, dtype: T.DataType, session_tz: str) -> Column:
     if isinstance(dtype, T.TimestampNTZType):
@@ -16,39 +19,27 @@ def _as_text(c: Column, dtype: T.DataType, session_tz: str) -> Column:
     return c.cast("string")
 
 
-def column_statistics(df: DataFrame, columns: list[str], session_tz: str, exact_distinct: bool = True,
-                      rsd: float = 0.01) -> DataFrame:
+def column_statistics(df: DataFrame, columns: list[str], session_tz: str, exact_distinct: bool = False) -> DataFrame:
     """One row per column: n_rows, null_count, n_distinct, min_value and
     max_value as text.
 
-    Counts, minimum and maximum come from one aggregate over the table.
-    Distinct values are counted on the unpivoted (column, value) pairs, which
-    are deduplicated on the map side before the shuffle; with
-    ``exact_distinct=False`` a HyperLogLog++ sketch (relative error ``rsd``)
-    per column replaces the exact count, for tables where that shuffle is too
-    large. Both keep one sketch or one value set per column group rather than
-    every column's sketch in one wide row."""
+    Everything comes from one aggregate over the table. Distinct values are estimated
+    by a sketch per column, which is small and combined before the shuffle; its standard
+    error is below one percent, and it is exact for few values. With
+    ``exact_distinct`` they are counted, which shuffles all distinct values."""
     types = {f.name: f.dataType for f in df.schema.fields}
     aggs = [F.count(F.lit(1)).alias("__n")]
     for i, c in enumerate(columns):
         col = F.col(c)
-        aggs += [F.count(col).alias(f"nn{i}"), F.min(col).alias(f"lo{i}"), F.max(col).alias(f"hi{i}")]
-    one = df.agg(*aggs)
+        hashed = F.when(col.isNotNull(), F.xxhash64(col))
+        distinct = F.count_distinct(col) if exact_distinct else F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS)), F.lit(0))
+        aggs += [F.count(col).alias(f"nn{i}"), F.min(col).alias(f"lo{i}"), F.max(col).alias(f"hi{i}"), distinct.cast("bigint").alias(f"nd{i}")]
     rows = [F.struct(
         F.lit(c).alias("column_name"),
         F.col("__n").alias("n_rows"),
         (F.col("__n") - F.col(f"nn{i}")).alias("null_count"),
+        F.col(f"nd{i}").alias("n_distinct"),
         _as_text(F.col(f"lo{i}"), types[c], session_tz).alias("min_value"),
         _as_text(F.col(f"hi{i}"), types[c], session_tz).alias("max_value"),
     ) for i, c in enumerate(columns)]
-    basics = one.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in columns
-    ])).alias("e")).select("e.*").filter(F.col("v").isNotNull())
-    if exact_distinct:
-        distinct = long.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
-    else:
-        distinct = long.groupBy("column_name").agg(F.approx_count_distinct("v", rsd).alias("n_distinct"))
-    return basics.join(distinct, "column_name", "left").select(
-        "column_name", "n_rows", "null_count", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
-        "min_value", "max_value")
+    return df.agg(*aggs).select(F.explode(F.array(*rows)).alias("s")).select("s.*")

@@ -4,6 +4,7 @@ statistics."""
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -169,7 +170,8 @@ def analytics_table_statistics(spark: SparkSession, tables_dir: str) -> DataFram
 # ---- all-or-nothing rebuild ----
 
 def rebuild_analytics(spark: SparkSession, staging: DataFrame, root: str, run_time: datetime | None = None,
-                      run_id: str | None = None, lineage: dict | None = None) -> DataFrame:
+                      run_id: str | None = None, lineage: dict | None = None,
+                      written: Callable[[str, int], None] = lambda table, rows: None) -> DataFrame:
     """Rebuild fact, product and customer summaries under a new run folder of
     ``root`` and publish them together.
 
@@ -178,29 +180,27 @@ def rebuild_analytics(spark: SparkSession, staging: DataFrame, root: str, run_ti
     are checked, and only then the publication marker is written: if any step
     fails, readers keep seeing the previous complete set. Column statistics of
     the fact are refreshed after publishing and stored beside the tables.
-    Returns (table_name, n_rows)."""
+    ``written`` hears of each table once it is written and checked. Returns
+    (table_name, n_rows)."""
     run_time = run_time or utc_now()
     tables = TableSet(spark, root)
     run_id = tables.new_run(run_id or run_time.strftime("%Y%m%d%H%M%S%f"))
     base = tables.run_path(run_id)
     fact = write_fact(analytics.fact_sales(staging), f"{base}/fact_sales")
-    products = analytics.product_sales_summary(fact, staging, run_time)
-    customers = analytics.customer_sales_summary(fact, run_time)
-    write_table(products, f"{base}/product_sales_summary")
-    write_table(customers, f"{base}/customer_sales_summary")
-    written = {name: spark.read.schema(table.schema).parquet(f"{base}/{name}") for name, table in (
-        ("fact_sales", fact), ("product_sales_summary", products), ("customer_sales_summary", customers))}
-    counts = {
-        "product_sales_summary": _count_unique(written["product_sales_summary"], "stock_code"),
-        "customer_sales_summary": _count_unique(written["customer_sales_summary"], "customer_id"),
-    }
-    counts = {"fact_sales": written["fact_sales"].count(), **counts}
+    counts = {"fact_sales": fact.count()}
+    written("fact_sales", counts["fact_sales"])
+    for name, key, build in (("product_sales_summary", "stock_code", lambda: analytics.product_sales_summary(fact, staging, run_time)),
+                             ("customer_sales_summary", "customer_id", lambda: analytics.customer_sales_summary(fact, run_time))):
+        table = build()
+        write_table(table, f"{base}/{name}")
+        counts[name] = _count_unique(spark.read.schema(table.schema).parquet(f"{base}/{name}"), key)
+        written(name, counts[name])
     tables.publish(run_id, {"run_id": run_id, "generated_at_utc": run_time.isoformat(), "row_counts": counts,
                             **(lineage or {})})
     # Statistics are refreshed once the tables are published; one row per fact
     # column, small enough to store straight from the driver.
     stats = [r.asDict() for r in column_statistics(
-        written["fact_sales"], [c for c in FACT_COLUMNS if c != "fact_sales_id"], session_time_zone(spark)).collect()]
+        fact, [c for c in FACT_COLUMNS if c != "fact_sales_id"], session_time_zone(spark)).collect()]
     write_json_lines(spark, stats, f"{base}/_statistics/fact_sales.json")
     return spark.createDataFrame([(k, v) for k, v in counts.items()], "table_name string, n_rows bigint")
 

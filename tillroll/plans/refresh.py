@@ -84,10 +84,9 @@ def run_daily_refresh(spark: SparkSession, files: DataFrame, manifests: DataFram
             for name, n in previous["row_counts"].items():
                 results[name] = ("done", n)
             return
-        counts = rebuild_analytics(spark, read_staging(spark, f"{root}/staging"), f"{root}/analytics", run_time,
-                                   lineage={"staging_run": staging_run})
-        for row in counts.collect():
-            results[row["table_name"]] = ("done", row["n_rows"])
+        rebuild_analytics(spark, read_staging(spark, f"{root}/staging"), f"{root}/analytics", run_time,
+                          lineage={"staging_run": staging_run},
+                          written=lambda table, rows: results.update({table: ("done", rows)}))
 
     def quality():
         tables = TableSet(spark, f"{root}/analytics")
@@ -115,7 +114,8 @@ def run_daily_refresh(spark: SparkSession, files: DataFrame, manifests: DataFram
         except Exception:
             log.exception("stage %s failed", name)
             failed = True
-            results[produces[0]] = ("failed", None)
+            # Of a stage that writes several tables, the first one that isn't done has failed.
+            results[next((p for p in produces if p not in results), produces[-1])] = ("failed", None)
     rows = [(s, *results.get(s, ("not_run", None))) for s in STAGES]
     return spark.createDataFrame(rows, "stage string, status string, rows_out bigint")
 
