@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 # thousands separators, hex floats, 'inf' or 'NaN', which Spark's own cast accepts.
 PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
+# The same, without numbers that DECIMAL(38,18) would round: those with a digit other than
+# zero behind the 18th decimal, or divided by ten more than 18 times.
+EXACT_NUMBER = (r"^(?![^eE]*\.\d{18}\d*[1-9])(?![^eE]*[1-9][^eE]*[eE]-0*(19|[2-9]\d|[1-9]\d\d))" + PLAIN_NUMBER.removeprefix("^"))
+
 MONEY = "decimal(18,2)"
 
 
@@ -18,20 +22,10 @@ def to_double(c: Column) -> Column:
     return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
-def is_whole(text: Column) -> Column:
-    """Whether plain number text stands for a whole number, however many digits it has."""
-    mantissa = F.regexp_extract(text, r"^[+-]?([\d.]+)", 1)
-    digits, decimals = F.replace(mantissa, F.lit("."), F.lit("")), F.length(F.regexp_extract(mantissa, r"\.(\d*)", 1))
-    zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
-    exponent = F.regexp_extract(text, r"[eE]([+-]?\d+)", 1).try_cast("int")
-    return (F.when(text.rlike(r"^[+-]?(\d+\.?0*|\.0+)\z"), True).when(~text.rlike("[eE]"), False)
-            .otherwise((zeros == F.length(digits)) | (exponent + zeros >= decimals)))
-
-
 def integral(ok: Column, dec: Column) -> Column:
-    """From a guard that the text is a whole number and its DECIMAL(38,18) value: the
-    BIGINT when it fits, else NULL."""
-    return F.when(ok, dec.try_cast("bigint"))
+    """From an EXACT_NUMBER guard and its DECIMAL(38,18) value: the BIGINT when the
+    value is integral and fits, else NULL."""
+    return F.when(ok & (dec == F.floor(dec)), dec.try_cast("bigint"))
 
 
 def finite(ok: Column, value: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import (ISO_DATE_PREFIX, ISO_TIME, SLASH_DATE_PREFIX, SLASH_TIME, build_timestamp,
                                      iso_utc_text)
-from tillroll.functions.numbers import PLAIN_NUMBER, finite, integral, is_whole, line_total
+from tillroll.functions.numbers import EXACT_NUMBER, PLAIN_NUMBER, finite, integral, line_total
 from tillroll.functions.text import NA_TOKENS, na_to_null, strip_unicode
 from tillroll.operators.schemas import RAW_COLUMNS, TRUSTED_COLUMNS, VALIDITY_COLUMNS, require_columns
 
@@ -52,9 +52,9 @@ def clean_invoice_lines(raw: DataFrame, keep: tuple[str, ...] = ("src_pos",),
         "stock_code": F.upper("t_StockCode"),
         "description": F.col("t_Description"),
         "country": F.col("t_Country"),
-        "q_ok": F.col("t_Quantity").rlike(PLAIN_NUMBER) & is_whole(F.col("t_Quantity")),
+        "q_ok": F.col("t_Quantity").rlike(EXACT_NUMBER),
         "q_dec": F.col("t_Quantity").try_cast("decimal(38,18)"),
-        "c_ok": F.col("t_CustomerID").rlike(PLAIN_NUMBER) & is_whole(F.col("t_CustomerID")),
+        "c_ok": F.col("t_CustomerID").rlike(EXACT_NUMBER),
         "c_dec": F.col("t_CustomerID").try_cast("decimal(38,18)"),
         "p_ok": F.col("t_UnitPrice").rlike(PLAIN_NUMBER),
         "p_dbl": F.col("t_UnitPrice").try_cast("double"),
