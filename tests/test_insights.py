@@ -70,6 +70,16 @@ def test_returns_take_the_latest_open_sales(spark, seed):
     assert ops.match_returns_to_sales(staged.where("not is_cancellation")).count() == 0
 
 
+def test_names_in_use(spark):
+    names = ["mug", "mug", " ", None, "\u3000\t", "Mug", "mug", "cup", "mug "]  # a month apart, loaded in reverse
+    rows = [(100 - i, "b", datetime(2024, 1, 1), "1", "A", name, 1, datetime(2011, 1 + i, 1), Decimal(1), 1, "x", Decimal(1), False)
+            for i, name in enumerate(names)]
+    rows.append((1, *rows[7][1:5], "older row of the same time", *rows[7][6:]))
+    found = ops.product_name_history(spark.createDataFrame(rows, STAGING_SCHEMA)).orderBy("version").collect()
+    assert [(r.description, r.valid_from.month, r.valid_to and r.valid_to.month, r.is_current) for r in found] == [
+        ("mug", 1, 6, False), ("Mug", 6, 7, False), ("mug", 7, 8, False), ("cup", 8, 9, False), ("mug ", 9, None, True)]
+
+
 def test_score_limits_over_many_slices(spark, monkeypatch):
     from tillroll.operators import ids
     monkeypatch.setattr(ids, "ROWS_A_SLICE", 7)

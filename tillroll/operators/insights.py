@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.text import strip_unicode
 from tillroll.operators.ids import with_running_total
 
 # ---- returns ----
@@ -170,8 +171,7 @@ def product_name_history(staged: DataFrame) -> DataFrame:
 
     Changes are looked for within months first. What is left of a product, few rows even
     if it holds a third of all lines, is then compared from month to month."""
-    named = staged.where("stock_code is not null and invoice_date is not null and description is not null").where(
-        F.length(F.regexp_replace("description", r"(?U)\\s", "")) > 0)
+    named = staged.where("stock_code is not null and invoice_date is not null").where(strip_unicode(F.col("description")) != "")
     times = named.groupBy("stock_code", "invoice_date").agg(F.max(F.struct("online_retail_stg_id", "description")).alias("last")).select(
         "stock_code", "invoice_date", F.col("last.description").alias("description"))
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +18,6 @@ from tillroll.session import batch_id_for, new_work_dir, read_table, utc_now
 from tillroll.sources import exports
 from tillroll.sources.tables import remove_own_folder
 
-log = logging.getLogger(__name__)
-
 MANIFEST_SCHEMA = ("source_file string, source_sha256 string, raw_path string, columns array<string>, "
                    "ingested_at_utc string, stage string, notes string")
 
@@ -134,7 +131,7 @@ def drop_resent_lines(house: Warehouse, run_time: datetime) -> DataFrame:
     The removed lines are kept as the table ``resent_lines``. Only batches that lose
     lines are written anew. Returns staging as it is then."""
     marked = resends.mark_resent_lines(house.staging())
-    removed = house.versions.write(marked.where("resent").drop("resent"), "resent_lines", batch_id_for(run_time))
+    removed = house.versions.write(marked.where("resent").drop("resent"), "resent_lines", f"after version {house.versions.number()}")
     lines = house.versions.read(removed, house.staging().schema)
     batches = [r.batch_id for r in lines.select("batch_id").distinct().collect()]
     if batches:
@@ -165,7 +162,7 @@ def _merge_newest_batch(spark: SparkSession, tables_dir: str, run_time: datetime
     newest = newest_batch(staged)
     earlier = staged.where(F.col("batch_id") != newest)
     micros = earlier.agg(F.unix_micros(F.max("loaded_at_utc"))).first()[0]
-    before = run_time if micros is None else datetime.fromtimestamp(micros // 1_000_000, run_time.tzinfo) + timedelta(microseconds=micros % 1_000_000)
+    before = run_time if micros is None else datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
     house = open_warehouse(spark, earlier, before, check=False)
     house.change(run_time, add=staged.where(F.col("batch_id") == newest), check=False)
     return house
