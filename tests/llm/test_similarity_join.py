@@ -2,6 +2,7 @@
 
 import random
 
+from tillroll.llm import similarity_join
 from tillroll.llm.similarity_join import keep_one_of_each, link_documents
 
 
@@ -52,6 +53,23 @@ def test_components_match_all_pairs(spark):
     assert sorted(map(tuple, link_documents(docs).collect())) == expected(rows)
 
 
+def test_lists_longer_than_a_block(spark, monkeypatch):
+    """One family of near copies, most of them not similar enough to any other, so that
+    the members left over are compared in several blocks."""
+    monkeypatch.setattr(similarity_join, "BLOCK_MEMBERS", 7)
+    monkeypatch.setattr(similarity_join, "NARROW_MEMBERS", 10)
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for doc_id in range(60):
+        copy = list(base)
+        for _ in range(rng.choice((1, 2, 5, 6, 7))):
+            copy[rng.randrange(len(copy))] = f"x{rng.random()}"
+        rows.append((doc_id, " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, link_documents(docs).collect())) == expected(rows)
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(7, "a b c d e f"), (7, "a b c d e f"), (None, "a b c d e f"), (9, "x")],
                                  "doc_id long, text string")

@@ -7,15 +7,17 @@ shingle. Groups without another of fitting size in a list are dropped from
 it, the others are expanded into their members and verified on the full sets.
 
 Large families of near copies don't become all their pairs: in each list every
-member is compared with one other, again with new ones as long as that joins much,
-and only members that are still in different components are then compared with
-each other. No link between components is lost, so the components are exact.
+member is compared with one other, then with eight at a time as long as that joins
+much, and only members that are still in different components are then compared with
+each other, in blocks of bounded size. No link between components is lost, so the
+components are exact.
 
 Shingles and sets are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.words import Words, hash_words, in_pieces, mix, shingle_hashes
-from tillroll.session import read_table, shared_root
+from tillroll.session import new_work_dir, read_table
 
 # Sets are linked when 100 * common >= PERCENT * all of their shingles.
 PERCENT = 75
@@ -36,10 +38,28 @@ PERCENT = 75
 CELLS = 1 << 22
 # Bits of the maps that spare most sets without a partner a shuffle.
 MAP_BITS = 1 << 23
+# Members of each list that all others are compared with in one round after the first.
+# Some of them have a partner, even in a family where half of the members have none.
+CENTRES = 8
+# Members of long lists are compared in blocks of about so many on each side.
+BLOCK_MEMBERS = 2000
+# Lists with more members than this are compared by the wider parities, which rule out
+# more pairs; in shorter lists they would cost more to shuffle than they save.
+NARROW_MEMBERS = 50
+# Pairs of members whose parities are compared at once.
+PAIRS_AT_ONCE = 1 << 16
 # What a list says of each member, and its name for the second one of a pair.
 OTHER = {"set_id": "other_id", "n_shingles": "other", "rest": "other_rest", "root": "other_root"}
 
 
+def stored(frame: DataFrame, folder: str) -> DataFrame:
+    """``frame`` written as a table of its own under ``folder``, and read from there:
+    its rows are computed once, and don't depend on earlier stages any more."""
+    path = f"{folder}/{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def distinct_shingles(texts: pa.Array) -> Words:
     """The distinct shingle hashes of each text in ascending order."""
     hashes, bounds = shingle_hashes(hash_words(texts))
@@ -104,13 +124,13 @@ def _prefixes(words: Words, cells: np.ndarray, percent: int) -> Words:
     return Words(hashes[order][kept], np.concatenate(([0], np.cumsum(lengths))))
 
 
-def _parities(words: Words) -> pa.Array:
+def _parities(words: Words, per_shingle: int = 1) -> pa.Array:
     """Bits per set, each saying whether an odd number of shingles fell on it. Two
-    sets differ in at least as many shingles as their bits do. There are at least as
-    many bits as shingles, so that long sets are told apart as well as short ones; a
-    power of two lets ``_apart`` fold the bits of the larger set."""
+    sets differ in at least as many shingles as their bits do. There are at least
+    ``per_shingle`` bits for each shingle, so that long sets are told apart as well as
+    short ones; a power of two lets the bits of the larger set be folded."""
     sizes = np.diff(words.bounds)
-    bits = np.maximum(256, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    bits = np.maximum(256, 1 << np.ceil(np.log2(np.maximum(sizes * per_shingle, 1))).astype(np.int64))
     starts = np.concatenate(([0], np.cumsum(bits)))
     at = (words.hashes % np.repeat(bits, sizes).astype(np.uint64)).astype(np.int64) + np.repeat(starts[:-1], sizes)
     odd = np.bincount(at, minlength=starts[-1]) & 1
@@ -155,26 +175,25 @@ def _marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def find_sets(docs: DataFrame, cells: Broadcast, percent: int) -> DataFrame:
     """doc_id, set_id (a hash of the set), n_shingles, group_id (a hash of prefix and
-    size) and parity of every document."""
+    size), parity and a wider parity of every document."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches):
             words = distinct_shingles(batch.column("text"))
             prefixes, sizes = _prefixes(words, cells.value, percent), np.diff(words.bounds)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(_sums(mix(words.hashes), words.bounds)), pa.array(sizes),
-                 pa.array(_sums(mix(prefixes.hashes), prefixes.bounds) ^ sizes), _parities(words)],
-                ["doc_id", "set_id", "n_shingles", "group_id", "parity"])
+                 pa.array(_sums(mix(prefixes.hashes), prefixes.bounds) ^ sizes), _parities(words),
+                 _parities(words, 4)],
+                ["doc_id", "set_id", "n_shingles", "group_id", "parity", "wide"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        find, "doc_id long, set_id long, n_shingles long, group_id long, parity array<long>")
-
+        find, "doc_id long, set_id long, n_shingles long, group_id long, parity array<long>, wide array<long>")
 
-def deal_prefixes(docs: DataFrame, groups: DataFrame, cells: Broadcast, percent: int) -> DataFrame:
-    """token, group_id and place: the prefix of each group, from the document that
-    ``groups`` (group_id, doc_id) names for it. A place holds the set's size in its
-    upper half, and in its lower half how many shingles come before this one."""
-    table = docs.sparkSession.sparkContext.broadcast(bit_map(groups, "group_id", "doc_id"))
 
+def deal_prefixes(docs: DataFrame, table: Broadcast, cells: Broadcast, percent: int) -> DataFrame:
+    """token, group_id and place: the prefix of each group, from the documents that
+    ``table``, a bit map of group_id and doc_id, names for it. A place holds the set's size
+    in its upper half, and in its lower half how many shingles come before this one."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches):
             words = distinct_shingles(batch.column("text"))
@@ -189,11 +208,9 @@ def deal_prefixes(docs: DataFrame, groups: DataFrame, cells: Broadcast, percent:
     return docs.select("doc_id", "text").mapInArrow(deal, "token long, group_id long, place long")
 
 
-def read_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """set_id and shingles of the documents whose doc_id is in ``wanted``; a few others
-    come along. Only their texts are hashed, and each task gives a set once."""
-    table = docs.sparkSession.sparkContext.broadcast(bit_map(wanted, "doc_id"))
-
+def read_sets(docs: DataFrame, table: Broadcast) -> DataFrame:
+    """set_id and shingles of the documents whose doc_id is in the bit map ``table``; a few
+    others come along. Only their texts are hashed, and each task gives a set once."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given: set[int] = set()
         for batch in batches:
@@ -209,28 +226,107 @@ def read_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(read, "set_id long, shingles array<long>")
 
 
-def verify(pairs: DataFrame, parities: DataFrame, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The pairs (a, b) of set ids whose full sets are similar enough. ``pairs`` also
-    has total, the sum of their sizes. ``parities`` (set_id, doc_id, parity) rule
-    most others out first, so only the sets of likely pairs are read and shuffled."""
+def verify(pairs: DataFrame, parities: DataFrame, docs: DataFrame, folder: str, percent: int = PERCENT) -> DataFrame:
+    """The pairs (a, b) of set ids whose full sets are similar enough, as a table in
+    ``folder``. ``pairs`` also has total, the sum of their sizes. ``parities`` (set_id,
+    doc_id, parity) rule most others out first, so only the sets of likely pairs are
+    read and shuffled."""
     def side(name: str, frame: DataFrame) -> DataFrame:
         return frame.select(*(F.col(c).alias(name if c == "set_id" else f"{name}_{c}") for c in frame.columns))
 
-    likely = pairs.join(side("a", parities), "a").join(side("b", parities), "b").where(
+    likely = stored(pairs.join(side("a", parities), "a").join(side("b", parities), "b").where(
         (100 + percent) * _apart("a_parity", "b_parity") <= (100 - percent) * F.col("total")).select(
-        "a", "b", "a_doc_id", "b_doc_id").checkpoint()
-    sets = read_sets(docs, likely.select(F.explode(F.array("a_doc_id", "b_doc_id")).alias("doc_id")))
+        "a", "b", "a_doc_id", "b_doc_id"), folder)
+    table = docs.sparkSession.sparkContext.broadcast(
+        bit_map(likely.select(F.explode(F.array("a_doc_id", "b_doc_id")).alias("doc_id")), "doc_id"))
+    sets = read_sets(docs, table)
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    return likely.select("a", "b").join(side("a", sets), "a").join(side("b", sets), "b").select(
+    links = stored(likely.select("a", "b").join(side("a", sets), "a").join(side("b", sets), "b").select(
         "a", "b", common.alias("common"), (F.size("a_shingles") + F.size("b_shingles") - common).alias("all")).where(
-        F.col("common") * 100 >= F.col("all") * percent).select("a", "b")
+        F.col("common") * 100 >= F.col("all") * percent).select("a", "b"), folder)
+    table.destroy()
+    return links
+
+
+def _folded(bits: np.ndarray, starts: np.ndarray, width: int, to: int) -> np.ndarray:
+    """The parities of ``width`` words from each start, folded to ``to`` words."""
+    return np.bitwise_xor.reduce(bits[starts[:, None] + np.arange(width)].reshape(len(starts), width // to, to), axis=1)
+
+
+def _similar_members(rows: pa.Table, percent: int) -> pa.RecordBatch:
+    """a, b and total of the pairs in whole blocks of ``rows`` that may be similar enough:
+    of a member on the first side with one on the second, in another component."""
+    block, first, joined, ids, sizes, rest, root = (
+        rows.column(c).to_numpy() for c in ("block", "first", "joined", "set_id", "n_shingles", "rest", "root"))
+    parities = rows.column("bits").combine_chunks()
+    bits, bounds = parities.flatten().to_numpy().view(np.uint64), np.concatenate(([0], np.cumsum(parities.value_lengths().to_numpy())))
+    widths = np.diff(bounds)
+    left, right = np.flatnonzero(first), np.flatnonzero(~first)
+    low, high = (np.searchsorted(block[right], block[left], side) for side in ("left", "right"))
+    ends, at, found = np.cumsum(high - low), 0, [np.zeros((2, 0), np.int64)]
+    while at < len(left):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + PAIRS_AT_ONCE, "right")))
+        counts = (high - low)[at:to]
+        a = np.repeat(left[at:to], counts)
+        b = right[np.repeat(low[at:to] - np.cumsum(counts) + counts, counts) + np.arange(len(a))]
+        total = sizes[a] + sizes[b]
+        # Where the first common shingle stands, the rest bounds what two sets share.
+        open_ = (root[a] != root[b]) & (joined[b] | (root[a] < root[b])) & (
+            (100 + percent) * np.minimum(rest[a], rest[b]) >= percent * total)
+        a, b, total = a[open_], b[open_], total[open_]
+        for x, y in np.unique(np.stack((widths[a], widths[b])), axis=1).T.tolist():
+            own = np.flatnonzero((widths[a] == x) & (widths[b] == y))
+            apart = np.bitwise_count(_folded(bits, bounds[a[own]], x, min(x, y)) ^ _folded(bits, bounds[b[own]], y, min(x, y)))
+            own = own[(100 + percent) * apart.sum(axis=1, dtype=np.int64) <= (100 - percent) * total[own]]
+            found.append(np.stack((a[own], b[own])))
+        at = to
+    a, b = np.concatenate(found, axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(np.maximum(ids[a], ids[b])), pa.array(np.minimum(ids[a], ids[b])),
+                                       pa.array(sizes[a] + sizes[b])], ["a", "b", "total"])
+
+
+def compare_members(members: DataFrame, percent: int) -> DataFrame:
+    """a, b and total of the pairs in each list that are still in different components
+    and may be similar enough. Members outside the list's largest component meet all
+    others. Long lists are cut into blocks, so a task holds a bounded part of a list.
+
+    ``members`` has token, set_id, n_shingles, rest, root, bits (its parity), joined (whether it is
+    in the largest component), outside and members (how many aren't, and how many there are).
+    """
+    rows, columns = (F.ceil(F.col(c) / BLOCK_MEMBERS).cast("int") for c in ("outside", "members"))
+    part = F.abs(F.xxhash64("set_id", "n_shingles") % 1_000_000_007)
+
+    def side(frame: DataFrame, first: bool) -> DataFrame:
+        own, across = (rows, columns) if first else (columns, rows)
+        met = frame.withColumn("own", (part % own).cast("int")).withColumn("across", F.explode(F.sequence(F.lit(0), across - 1)))
+        block = F.xxhash64("token", *(("own", "across") if first else ("across", "own")))
+        return met.select(block.alias("block"), F.lit(first).alias("first"), "joined", "set_id", "n_shingles", "rest", "root", "bits")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            # The last block of a batch may go on in the next one.
+            block = batch.column("block").to_numpy()
+            cut = int(np.searchsorted(block, block[-1]))
+            if cut or waiting and waiting[-1].column("block")[-1].as_py() != block[0]:
+                yield _similar_members(pa.Table.from_batches([*waiting, batch.slice(0, cut)]), percent)
+                waiting = []
+            waiting.append(batch.slice(cut))
+        if waiting:
+            yield _similar_members(pa.Table.from_batches(waiting), percent)
+
+    return side(members.where("not joined"), True).unionByName(side(members, False)).repartition("block").sortWithinPartitions(
+        "block").mapInArrow(compare, "a long, b long, total long")
 
 
 def _roots_by_list(placed: DataFrame) -> DataFrame:
     """For each list with members of several components: the largest of these, how
-    many members there are, and how many pairs of them are still in different ones."""
+    many members there are and how many outside of it, and how many pairs of them are
+    still in different ones."""
     return placed.groupBy("token", "root").agg(F.count("*").cast("double").alias("n")).groupBy("token").agg(
-        F.max_by("root", "n").alias("largest"), F.sum("n").alias("members"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")).where(
+        F.max(F.struct("n", "root"))["root"].alias("largest"), F.sum("n").alias("members"), (F.sum("n") - F.max("n")).alias("outside"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")).where(
         "pairs > 0")
 
 
@@ -247,13 +343,14 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     missing text, or one without words, has none and is linked with nothing.
     Repeated rows each get a row.
     """
-    shared_root(docs.sparkSession)
-    cells = docs.sparkSession.sparkContext.broadcast(count_cells(docs))
-    found = find_sets(docs, cells, percent).checkpoint()
+    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "near-copies")
+    cells = spark.sparkContext.broadcast(count_cells(docs))
+    found = stored(find_sets(docs, cells, percent), folder)
     filled = found.where("n_shingles > 0")
     sets = filled.select("set_id", "n_shingles", "group_id").distinct()
-    parities = filled.select("set_id", "doc_id", "parity").dropDuplicates(["set_id"]).checkpoint()
-    groups = filled.groupBy("group_id").agg(F.min("doc_id").alias("doc_id"))
+    parities = stored(filled.select("set_id", "doc_id", "parity", "wide").dropDuplicates(["set_id"]), folder)
+    groups = spark.sparkContext.broadcast(
+        bit_map(filled.groupBy("group_id").agg(F.min("doc_id").alias("doc_id")), "group_id", "doc_id"))
     in_list = Window.partitionBy("token").orderBy("place", "group_id")
     size = F.shiftright("place", 32)
     smaller, larger = F.lag(size).over(in_list), F.lead(size).over(in_list)
@@ -261,42 +358,43 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         "token", "group_id", F.col("place").bitwiseAND(0xFFFFFFFF).alias("before"), ((100 * smaller >= percent * size) | (100 * size >= percent * larger)).alias("close")).where("close")
     several = sets.groupBy("group_id").count().where("count > 1").select(
         F.col("group_id").alias("token"), "group_id", F.lit(0).cast("long").alias("before"))
-    lists = (shared.drop("close").unionByName(several).join(sets, "group_id").select(
-        "token", "set_id", "n_shingles", (F.col("n_shingles") - F.col("before")).alias("rest")).checkpoint())
+    lists = stored(shared.drop("close").unionByName(several).join(sets, "group_id").select(
+        "token", "set_id", "n_shingles", (F.col("n_shingles") - F.col("before")).alias("rest")), folder)
+    cells.destroy()
+    groups.destroy()
 
-    links, placed, turn = None, lists.withColumn("root", F.col("set_id")), 0
+    roots, placed, turn = None, lists.withColumn("root", F.col("set_id")), 0
     apart = _roots_by_list(placed)
     (unjoined, _), star = _unjoined(apart), True
     while True:
         if star:
             rank = F.xxhash64("set_id", F.lit(turn)).alias("rank")
-            centres = placed.groupBy("token").agg(F.min(F.struct(rank, *OTHER)).alias("centre")).select(
+            if turn:
+                placed = placed.join(apart.select("token"), "token", "left_semi")
+            centres = placed.groupBy("token", F.pmod(F.xxhash64("set_id"), F.lit(CENTRES if turn else 1))).agg(F.min(F.struct(rank, *OTHER)).alias("centre")).select(
                 "token", *(F.col(f"centre.{c}").alias(name) for c, name in OTHER.items()))
-            pairs = placed.join(centres, "token").where("root <> other_root")
+            total = F.col("n_shingles") + F.col("other")
+            pairs = placed.join(centres, "token").where("root <> other_root").where(
+                (100 + percent) * F.least("rest", "other_rest") >= percent * total).select(
+                F.greatest("set_id", "other_id").alias("a"), F.least("set_id", "other_id").alias("b"), total.alias("total"))
         else:
-            # Members outside a list's largest component meet all others, once. Parities
-            # are part of the join's condition, so sets that are too far apart give no pair.
-            open_lists = placed.join(apart.select("token", "largest"), "token").join(parities.select("set_id", "parity"), "set_id")
-            others = open_lists.select("token", F.col("parity").alias("other_parity"), *(F.col(c).alias(name) for c, name in OTHER.items()))
-            pairs = open_lists.where("root <> largest").join(others, "token").where(
-                "root <> other_root and (other_root = largest or root < other_root)").where(
-                (100 + percent) * _apart("parity", "other_parity") <= (100 - percent) * (F.col("n_shingles") + F.col("other")))
-        # Where the first common shingle stands, the rest bounds what two sets share.
-        pairs = pairs.where((100 + percent) * F.least("rest", "other_rest") >= percent * (F.col("n_shingles") + F.col("other"))).select(
-            F.greatest("set_id", "other_id").alias("a"), F.least("set_id", "other_id").alias("b"),
-            (F.col("n_shingles") + F.col("other")).alias("total")).distinct()
-        new = verify(pairs, parities, docs, percent)
-        links = (new if links is None else links.unionByName(new)).checkpoint()
-        roots = connected_components(links)
+            pairs = compare_members(placed.join(apart, "token").withColumn("joined", F.expr("root = largest")).join(
+                parities, "set_id").withColumn("bits", F.when(F.col("members") > NARROW_MEMBERS, F.col("wide")).otherwise(F.col("parity"))), percent)
+        links = verify(pairs.distinct(), parities.drop("wide"), docs, folder, percent)
+        # What earlier rounds joined stays so: each set is linked with its root.
+        roots = connected_components(links if roots is None else links.unionByName(
+            roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
         if not star:
             break
-        placed = lists.join(roots, lists.set_id == roots.node, "left").select(*lists.columns, F.coalesce("root", "set_id").alias("root"))
+        placed = stored(lists.join(roots, lists.set_id == roots.node, "left").select(
+            *lists.columns, F.coalesce("root", "set_id").alias("root")), folder)
         apart, before, turn = _roots_by_list(placed), unjoined, turn + 1
         unjoined, members = _unjoined(apart)
         if not unjoined:
             break
-        # A star round compares each member once: it pays while it joins more pairs than that.
-        star = before - unjoined > members
+        # A round compares each member with all centres: it pays while it joins more pairs
+        # than that. What the first of these rounds will join isn't known yet.
+        star = (unjoined if turn == 1 else before - unjoined) > CENTRES * members
 
     rooted = found.select("doc_id", "n_shingles", "set_id").join(roots, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
