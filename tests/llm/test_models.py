@@ -1,6 +1,7 @@
 """Learned scores: held-out accuracy, and odd rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.llm.quality_model import score_quality
 from tillroll.llm.toxicity import drop_toxic, score_toxicity
@@ -47,3 +48,18 @@ def test_toxic_documents_are_dropped(corpus):
     assert kept.columns == docs.columns
     ids = {r.doc_id for r in kept.collect()}
     assert {-1, -2, None} <= ids and sum(i % 4 == 0 for i in ids if i and i > 0) < 10 and len(ids) > 430
+
+
+def test_toxicity_is_learned_from_all_labelled_documents(spark):
+    """Made-up insults: one stands only in documents far down in any fixed order of the
+    ids' hashes, one only in long texts."""
+    ids = [r.id for r in spark.range(2500).orderBy(F.xxhash64("id")).collect()]
+    plain = lambda i: PLAIN.format(*(f"w{i * k % 97}" for k in (1, 2, 3)))
+    insults = {i: "grobian" if at < 2000 else "zankteufel" for at, i in enumerate(ids)}
+    docs = spark.createDataFrame([(i, f"{plain(i)} you {insults.get(i, 'friend')}") for i in range(5000)], "doc_id long, text string")
+    rows = score_toxicity(docs, docs.select("doc_id", (F.col("doc_id") < 2500).cast("int").alias("toxic"))).where("held_out").collect()
+    late = [r.predicted for r in rows if insults.get(r.doc_id) == "zankteufel"]
+    assert sum(late) > 0.95 * len(late) > 50 and sum(r.predicted for r in rows if r.doc_id >= 2500) < 10
+    long = spark.createDataFrame([(i, "so " * 5100 + ("grobian" if i % 2 else "friend")) for i in range(60)], "doc_id long, text string")
+    rows = score_toxicity(long, long.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))).collect()
+    assert all(r.predicted == r.doc_id % 2 for r in rows)

@@ -52,11 +52,11 @@ PAIRS_AT_ONCE = 1 << 16
 OTHER = {"set_id": "other_id", "n_shingles": "other", "rest": "other_rest", "root": "other_root"}
 
 
-def stored(frame: DataFrame, folder: str) -> DataFrame:
+def stored(frame: DataFrame, folder: str, compression: str = "snappy") -> DataFrame:
     """``frame`` written as a table of its own under ``folder``, and read from there:
     its rows are computed once, and don't depend on earlier stages any more."""
     path = f"{folder}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
