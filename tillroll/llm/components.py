@@ -12,7 +12,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Large-star and small-star steps alternate: each hangs all neighbours of a node
     under the smallest one, until every node hangs under its root. That takes
-    about log2 of the longest path, and each step is a join of thin rows.
+    about log2 of the longest path, and each step is a join of thin rows. Links that
+    already hang so, such as single pairs, take no step at all.
     """
     def stars(links: DataFrame, larger: bool) -> DataFrame:
         """Hang each node's neighbours, those above it or those below it, under the smallest."""
@@ -20,18 +21,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
         around = both if larger else both.where("b < a")
         least = around.groupBy("a").agg(F.min("b").alias("low")).select(
             F.col("a").alias("c"), F.least("low", "a").alias("low"))
-        moved = (both if larger else around).join(least, F.col("a") == F.col("c"))
+        # Merged, as both sides grow with the links: small ones would each pass through the driver.
+        moved = (both if larger else around).join(least.hint("merge"), F.col("a") == F.col("c"))
         hung = moved.where("b > a") if larger else moved
         out = hung.select(F.col("b").alias("a"), F.col("low").alias("b"))
         if not larger:
             out = out.unionByName(least.select(F.col("c").alias("a"), F.col("low").alias("b")))
-        return out.where("a <> b").distinct()
+        return out.where("a <> b")
+
+    def settled(links: DataFrame) -> bool:
+        """Whether every node hangs under one other, which hangs under none."""
+        ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("hangs")),
+                                              F.struct(F.col("b").alias("node"), F.lit(0).alias("hangs")))).alias("end"))
+        return not ends.groupBy("end.node").agg(F.sum("end.hangs").alias("above"), F.min("end.hangs").alias("least")).agg(
+            F.count_if((F.col("above") > 1) | (F.col("above") > F.col("least")))).first()[0]
 
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    seen = None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        seen = state
-        links = stars(stars(links, True), False).checkpoint()
+    while not settled(links):
+        links = stars(stars(links, True), False).distinct().checkpoint()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root"))

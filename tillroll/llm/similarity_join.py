@@ -162,9 +162,9 @@ def bit_map(rows: DataFrame, *columns: str) -> np.ndarray:
         key = key.bitwiseXOR(F.coalesce(column, F.lit(0)))
     bits = rows.select(F.pmod(key, F.lit(MAP_BITS)).alias("bit")).groupBy(
         F.floor(F.col("bit") / 32).cast("int").alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, int(bit % 32))")).alias("bits")).toPandas()
+        F.bit_or(F.expr("shiftleft(1L, int(bit % 32))")).alias("bits")).toArrow()
     table = np.zeros(MAP_BITS // 32, np.int64)
-    table[bits["word"]] = bits["bits"]
+    table[bits["word"].to_numpy()] = bits["bits"].to_numpy()
     return table
 
 
