@@ -137,6 +137,21 @@ def test_lookups_skip_files(spark, data_dir):
     assert house.find_lines(stock_codes=[]).count() == house.find_lines(customer_ids=[-1]).count() == 0
 
 
+def test_files_grow_with_batches_and_tasks_not_their_product(spark, data_dir):
+    lines = staged(spark, f"{data_dir}/sf0.001").withColumn("batch_id", F.concat(F.lit("load "), F.col("online_retail_stg_id") % 12))
+    settings = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    usual = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    house = increments.open_warehouse(spark, lines, BEFORE, check=False)
+    for name, value in usual.items():
+        spark.conf.set(name, value)
+    tables = house.versions.tables()
+    for table in ("staging", "fact_sales", "fact_index"):
+        assert len(tables[table]) == 12
+        assert len(house.versions.read(tables[table], "batch_id string").inputFiles()) <= 12 + 20, table
+
+
 def test_new_exports_are_loaded_once(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     files, manifests = read_table(spark, tables, "export_files"), read_table(spark, tables, "raw_manifests")

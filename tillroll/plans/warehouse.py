@@ -108,8 +108,9 @@ class Warehouse:
         if not fact:
             return {"staging": staged}
         places = self.versions.read(fact, FACT_SCHEMA).select("batch_id", F.col("_metadata.file_name").alias("file_name"), entries.alias("e"))
-        index = self.versions.write_parts(places.select("e.*", "batch_id", "file_name").where("value is not null").distinct()
-                                          .sortWithinPartitions(F.md5("batch_id"), "column_name", "value"), "fact_index", "batch_id")
+        # Dealt out by batch: else each task would write a file for every batch.
+        entries = range_partition(places.select("e.*", "batch_id", "file_name").where("value is not null").distinct(), ["batch_id", "column_name", "value"])
+        index = self.versions.write_parts(entries.sortWithinPartitions(F.md5("batch_id"), "column_name", "value"), "fact_index", "batch_id")
         return {"staging": staged, "fact_sales": fact, "fact_index": index}
 
     def _touch(self, summary: Summary, keys: DataFrame, before: Tables, after: Tables, run_time: datetime) -> dict[str, dict]:
