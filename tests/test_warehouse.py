@@ -170,3 +170,21 @@ def test_new_exports_are_loaded_once(spark, data_dir):
     again = increments.load_new_exports(house, files, manifests, RUN, "again", stop_on_fail=False).collect()
     assert house.versions.tables() == tables_now
     assert all(r.rows_inserted == r.rows_updated == 0 and r.rows_after == rows[r.table_name].rows_after for r in again)
+
+
+def test_files_dont_grow_with_batches(spark, data_dir):
+    lines = staged(spark, f"{data_dir}/sf0.001").withColumn("batch_id", F.concat(F.lit("load "), F.col("online_retail_stg_id") % 40))
+    house = increments.open_warehouse(spark, lines, BEFORE, check=False)
+    tables = house.versions.tables()
+    for table in ("staging", "fact_sales", "fact_index"):
+        assert len(tables[table]) == 40
+        assert len(house.versions.read(tables[table], "batch_id string").inputFiles()) < 20, table
+    # A batch that is written again and one that is taken out leave their old rows in shared files.
+    again = spark.createDataFrame(house.staging().where("batch_id = 'load 3'").limit(5).collect(), lines.schema)
+    house.change(RUN, add=again, drop=("load 3", "load 4"), check=False)
+    assert_equals_rebuild(house)
+    assert house.staging().where("batch_id = 'load 3'").count() == 5 and house.staging().where("batch_id = 'load 4'").count() == 0
+    codes = [r.stock_code for r in house.fact().select("stock_code").distinct().collect()]
+    found = house.find_lines(stock_codes=codes)
+    assert found.count() == house.fact().where("stock_code is not null").count()
+    assert found.where("batch_id = 'load 4'").count() == 0

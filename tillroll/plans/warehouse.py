@@ -103,14 +103,13 @@ class Warehouse:
         facts = analytics.with_date_parts(analytics.fact_rows(self.versions.read(staged, STAGING_SCHEMA)))
         numbered = with_sequence_id(facts, ["online_retail_stg_id"], "fact_sales_id", offset=last).select(*FACT_COLUMNS)
         fact = self.versions.write_parts(range_partition(numbered, ["batch_id", "invoice_date"]).sortWithinPartitions(
-            F.md5("batch_id"), "stock_code", "invoice_date"), "fact_sales", "batch_id")
+            "stock_code", "invoice_date"), "fact_sales", "batch_id")
         entries = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in INDEXED)))
         if not fact:
             return {"staging": staged}
         places = self.versions.read(fact, FACT_SCHEMA).select("batch_id", F.col("_metadata.file_name").alias("file_name"), entries.alias("e"))
-        # Dealt out by batch: else each task would write a file for every batch.
-        entries = range_partition(places.select("e.*", "batch_id", "file_name").where("value is not null").distinct(), ["batch_id", "column_name", "value"])
-        index = self.versions.write_parts(entries.sortWithinPartitions(F.md5("batch_id"), "column_name", "value"), "fact_index", "batch_id")
+        entries = range_partition(places.select("e.*", "batch_id", "file_name").where("value is not null").distinct(), ["column_name", "value", "batch_id"])
+        index = self.versions.write_parts(entries.sortWithinPartitions("column_name", "value"), "fact_index", "batch_id")
         return {"staging": staged, "fact_sales": fact, "fact_index": index}
 
     def _touch(self, summary: Summary, keys: DataFrame, before: Tables, after: Tables, run_time: datetime) -> dict[str, dict]:
@@ -196,5 +195,5 @@ class Warehouse:
         # Files, not rows, reach the driver, which lists them for any read anyway.
         files = self.versions.read(tables.get("fact_index", {}), INDEX_SCHEMA).where(places).groupBy("batch_id", "file_name").agg(
             F.count_distinct("column_name").alias("n")).where(F.col("n") == len(asked)).collect()
-        return self.versions.read({f"{f.batch_id} {f.file_name}": {"folder": f"{tables['fact_sales'][f.batch_id]['folder']}/{f.file_name}"}
-                                   for f in files}, FACT_SCHEMA).where(rows)
+        return self.versions.read(tables.get("fact_sales", {}), FACT_SCHEMA, sorted(
+            {f"{tables['fact_sales'][f.batch_id]['folder']}/{f.file_name}" for f in files})).where(rows)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tillroll.sources.tables import _fs_path, path_exists, read_json_lines, write_json_lines
 
-# By table, then by part: the part's folder below the root and its number of rows.
+# By table, then by part: the part's folder below the root and its number of rows. Of parts
+# that share a folder also the column and value that tell them apart, and how many they are.
 Tables = dict[str, dict[str, dict]]
 
 
@@ -53,18 +54,29 @@ class Versions:
         return {part: {"folder": folder, "rows": self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}").count()}}
 
     def write_parts(self, rows: DataFrame, table: str, by: str) -> dict[str, dict]:
-        """Write a part for each value of the column ``by``, which also stays in the files.
+        """Write a part for each value of the column ``by``. These parts share a folder, so
+        that files, and the time to list them, grow with the rows and not with the parts.
         One small record per part reaches the driver."""
         folder = f"{table}/{uuid.uuid4().hex}"
-        rows.withColumn("part", F.md5(by)).write.partitionBy("part").parquet(f"{self.root}/{folder}")
-        written = self.spark.read.schema(f"{by} string, part string").parquet(f"{self.root}/{folder}")
-        counts = written.groupBy("part", by).count().collect()
-        return {r[by]: {"folder": f"{folder}/part={r.part}", "rows": r["count"]} for r in counts}
-
-    def read(self, parts: dict[str, dict], schema) -> DataFrame:
-        """The rows of some parts of a table together."""
-        paths = [f"{self.root}/{p['folder']}" for p in parts.values()]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        rows.write.parquet(f"{self.root}/{folder}")
+        counts = self.spark.read.schema(f"{by} string").parquet(f"{self.root}/{folder}").groupBy(by).count().collect()
+        return {r[by]: {"folder": folder, "by": by, "value": r[by], "of": len(counts), "rows": r["count"]} for r in counts}
+
+    def read(self, parts: dict[str, dict], schema, files: list[str] | None = None) -> DataFrame:
+        """The rows of some parts of a table together, or those in some of their ``files``,
+        each named by folder and file."""
+        folders: dict[str, list[dict]] = {}
+        for part in parts.values():
+            folders.setdefault(part["folder"], []).append(part)
+        paths = [f"{self.root}/{p}" for p in (folders if files is None else files)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        for folder, own in folders.items():
+            if len(own) < own[0].get("of", 1):
+                asked = F.col(own[0]["by"]).isin([p["value"] for p in own])
+                rows = rows.where(asked if len(folders) == 1 else asked | ~F.col("_metadata.file_path").contains(folder))
+        return rows
 
 
 def rows_of(parts: dict[str, dict]) -> int:
