@@ -3,7 +3,7 @@
 import random
 
 from tillroll.llm import similarity_join
-from tillroll.llm.similarity_join import keep_one_of_each, link_documents
+from tillroll.llm.similarity_join import keep_one_of_each, link_documents, one_of_equal
 
 
 def expected(rows):
@@ -77,3 +77,11 @@ def test_repeated_rows_and_empty_table(spark):
     assert got == sorted([(7, 2, 7), (7, 2, 7), (None, 2, 7), (9, 1, 9)], key=str)
     assert sorted(str(r.doc_id) for r in keep_one_of_each(docs).collect()) == ["7", "9", "None"]
     assert link_documents(docs.limit(0)).count() == 0
+
+
+def test_lists_with_equal_groups_are_kept_once(spark):
+    lists = spark.createDataFrame(
+        [(1, 7, 3), (1, 8, 4), (2, 7, 1), (2, 8, 2), (3, 7, 5), (3, 8, 5), (3, 9, 0),  # 2 stands before 1 in both groups
+         (4, 5, 0), (4, 5, 0), (5, 6, 0), (5, 6, 0)], "token long, group_id long, before long")
+    assert sorted({r.token for r in one_of_equal(lists).collect()}) == [2, 3, 4, 5]
+    assert one_of_equal(lists).count() == 9

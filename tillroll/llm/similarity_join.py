@@ -89,7 +89,7 @@ def _total_cells(packed: Iterator[bytes]) -> np.ndarray:
 
 def count_cells(docs: DataFrame) -> np.ndarray:
     """How many documents' shingles fall into each cell. Tasks add up their own
-    documents, and further tasks the sums of 32 others each."""
+    documents side by side, and further tasks the sums of 32 others each."""
     def packed(total: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([zlib.compress(total.tobytes(), 1)])], ["cells"])
 
@@ -105,7 +105,7 @@ def count_cells(docs: DataFrame) -> np.ndarray:
 
     sums = docs.select("text").mapInArrow(count, "cells binary")
     parts = sums.rdd.getNumPartitions()
-    while parts > 8:
+    while parts > 1:
         parts = -(-parts // 32)
         sums = sums.repartition(parts).mapInArrow(add, "cells binary")
     total = _total_cells(row.cells for row in sums.toLocalIterator())
@@ -208,6 +208,18 @@ def deal_prefixes(docs: DataFrame, table: Broadcast, cells: Broadcast, percent:
     return docs.select("doc_id", "text").mapInArrow(deal, "token long, group_id long, place long")
 
 
+def one_of_equal(lists: DataFrame) -> DataFrame:
+    """``lists`` (token, group_id, before) without those that hold the same groups as
+    another. Similar texts share many shingles and would meet in a list of each. The first
+    of these shingles is kept: the bounds on what two sets share hold there."""
+    group = F.xxhash64("group_id")
+    held = lists.groupBy("token").agg(
+        F.min("before").alias("before"), F.count("*").alias("n"), F.sum(group.bitwiseAND(0xFFFFFFFF)).alias("low"),
+        F.sum(F.shiftrightunsigned(group, 32)).alias("high"))
+    first = held.groupBy("n", "low", "high").agg(F.min(F.struct("before", "token"))["token"].alias("token"))
+    return lists.join(first.select("token"), "token", "left_semi")
+
+
 def read_sets(docs: DataFrame, table: Broadcast) -> DataFrame:
     """set_id and shingles of the documents whose doc_id is in the bit map ``table``; a few
     others come along. Only their texts are hashed, and each task gives a set once."""
@@ -355,10 +367,10 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     size = F.shiftright("place", 32)
     smaller, larger = F.lag(size).over(in_list), F.lead(size).over(in_list)
     shared = deal_prefixes(docs, groups, cells, percent).select(
-        "token", "group_id", F.col("place").bitwiseAND(0xFFFFFFFF).alias("before"), ((100 * smaller >= percent * size) | (100 * size >= percent * larger)).alias("close")).where("close")
+        "token", "group_id", F.col("place").bitwiseAND(0xFFFFFFFF).alias("before"), ((100 * smaller >= percent * size) | (100 * size >= percent * larger)).alias("close")).where("close").drop("close")
     several = sets.groupBy("group_id").count().where("count > 1").select(
         F.col("group_id").alias("token"), "group_id", F.lit(0).cast("long").alias("before"))
-    lists = stored(shared.drop("close").unionByName(several).join(sets, "group_id").select(
+    lists = stored(one_of_equal(stored(shared, folder)).unionByName(several).join(sets, "group_id").select(
         "token", "set_id", "n_shingles", (F.col("n_shingles") - F.col("before")).alias("rest")), folder)
     cells.destroy()
     groups.destroy()
