@@ -3,7 +3,7 @@
 import random
 
 from tillroll.llm import similarity_join
-from tillroll.llm.similarity_join import keep_one_of_each, link_documents, one_of_equal
+from tillroll.llm.similarity_join import keep_one_of_each, link_documents, one_of_equal, still_apart, with_partner
 
 
 def expected(rows):
@@ -85,3 +85,30 @@ def test_lists_with_equal_groups_are_kept_once(spark):
          (4, 5, 0), (4, 5, 0), (5, 6, 0), (5, 6, 0)], "token long, group_id long, before long")
     assert sorted({r.token for r in one_of_equal(lists).collect()}) == [2, 3, 4, 5]
     assert one_of_equal(lists).count() == 9
+
+
+def test_only_groups_that_fit_another_stay_in_a_list(spark):
+    """Sets of 100 shingles that first meet at their 20th share at most 80, of 120 in all."""
+    rows = [(1, 1, 100, 19), (1, 2, 100, 19), (2, 3, 100, 0), (2, 4, 100, 14), (3, 5, 100, 0), (3, 6, 134, 0),
+            (4, 7, 75, 0), (4, 8, 100, 25), (5, 9, 100, 15), (5, 10, 100, 0)]
+    dealt = spark.createDataFrame([(t, g, (size << 32) + before) for t, g, size, before in rows],
+                                  "token long, group_id long, place long")
+    lists = one_of_equal(with_partner(dealt, 75))
+    assert sorted(map(tuple, lists.collect())) == [(2, 3, 0), (2, 4, 14), (4, 7, 0), (4, 8, 25)]
+
+
+def test_partners_match_all_pairs(spark):
+    rng = random.Random(3)
+    rows = [(rng.randrange(150), group, size, rng.randrange(size // 4 + 1))
+            for group in range(600) for size in [rng.randint(4, 60)]]
+    dealt = spark.createDataFrame([(t, g, (size << 32) + before) for t, g, size, before in rows],
+                                  "token long, group_id long, place long")
+    needed = {(t, g) for t, g, size, before in rows for u, h, other, place in rows
+              if t == u and g != h and 175 * min(size - before, other - place) >= 75 * (size + other)}
+    kept = {(r.token, r.group_id) for r in with_partner(dealt, 75).collect()}
+    assert needed and needed <= kept and len(kept) < len(rows) * 0.7
+
+
+def test_joined_lists_are_left_out_of_later_rounds(spark):
+    placed = spark.createDataFrame([(1, 7, 7), (1, 8, 7), (2, 7, 7), (2, 9, 9)], "token long, set_id long, root long")
+    assert sorted(map(tuple, still_apart(placed).collect())) == [(2, 7, 7), (2, 9, 9)]

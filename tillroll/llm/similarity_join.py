@@ -3,8 +3,8 @@
 A grouped prefix join. In an order with rare shingles first, two sets that are
 similar enough share one of their first shingles, their prefix. Documents with
 the same prefix and size form one group, and only groups are dealt out by
-shingle. Groups without another of fitting size in a list are dropped from
-it, the others are expanded into their members and verified on the full sets.
+shingle. Groups that can't be similar to another one in a list, by their sizes and the
+shingle's places, are dropped from it, the others are expanded into their members and verified on the full sets.
 
 Large families of near copies don't become all their pairs: in each list every
 member is compared with one other, then with eight at a time as long as that joins
@@ -208,15 +208,34 @@ def deal_prefixes(docs: DataFrame, table: Broadcast, cells: Broadcast, percent:
     return docs.select("doc_id", "text").mapInArrow(deal, "token long, group_id long, place long")
 
 
+def with_partner(dealt: DataFrame, percent: int) -> DataFrame:
+    """token, group_id and before (how many shingles come before this one) of the groups
+    that may have a similar one in their list.
+
+    Where two sets first meet, they share at most what is left of either from there on. So
+    the place in a set limits how large a similar one can be: both have to fit the other."""
+    in_list = Window.partitionBy("token").orderBy("place", "group_id")
+    earlier = in_list.rowsBetween(Window.unboundedPreceding, -1)
+    size, before = F.shiftright("place", 32), F.col("place").bitwiseAND(0xFFFFFFFF)
+    # Both are multiples of ``percent``, so that nothing is rounded.
+    placed = dealt.select("token", "group_id", "place", before.alias("before"), (percent * size).alias("size"),
+                          ((100 + percent) * (size - before) - percent * size).alias("fits"))
+    fits_smaller = (F.max("fits").over(earlier) >= F.col("size")) & (F.min("size").over(earlier) <= F.col("fits"))
+    fits_larger = (F.lead("size").over(in_list) <= F.col("fits")) & (
+        F.max("fits").over(Window.partitionBy("token")) >= F.col("size"))
+    return placed.select("token", "group_id", "before", (fits_smaller | fits_larger).alias("partner")).where(
+        "partner").drop("partner")
+
+
 def one_of_equal(lists: DataFrame) -> DataFrame:
-    """``lists`` (token, group_id, before) without those that hold the same groups as
-    another. Similar texts share many shingles and would meet in a list of each. The first
+    """``lists`` (token, group_id, before) without those that hold a single row or the same
+    groups as another. Similar texts share many shingles and would meet in a list of each. The first
     of these shingles is kept: the bounds on what two sets share hold there."""
     group = F.xxhash64("group_id")
     held = lists.groupBy("token").agg(
         F.min("before").alias("before"), F.count("*").alias("n"), F.sum(group.bitwiseAND(0xFFFFFFFF)).alias("low"),
         F.sum(F.shiftrightunsigned(group, 32)).alias("high"))
-    first = held.groupBy("n", "low", "high").agg(F.min(F.struct("before", "token"))["token"].alias("token"))
+    first = held.where("n > 1").groupBy("n", "low", "high").agg(F.min(F.struct("before", "token"))["token"].alias("token"))
     return lists.join(first.select("token"), "token", "left_semi")
 
 
@@ -342,6 +361,14 @@ def _roots_by_list(placed: DataFrame) -> DataFrame:
         "pairs > 0")
 
 
+def still_apart(placed: DataFrame) -> DataFrame:
+    """The lists with members of several components. In the others nothing is left to
+    compare, as members of one component stay together."""
+    in_list = Window.partitionBy("token")
+    return placed.select("*", (F.min("root").over(in_list) < F.max("root").over(in_list)).alias("apart")).where(
+        "apart").drop("apart")
+
+
 def _unjoined(apart: DataFrame) -> tuple[float, float]:
     """How many pairs are still in different components, and the members of their lists."""
     pairs, members = apart.agg(F.sum("pairs"), F.sum("members")).first()
@@ -363,11 +390,7 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     parities = stored(filled.select("set_id", "doc_id", "parity", "wide").dropDuplicates(["set_id"]), folder)
     groups = spark.sparkContext.broadcast(
         bit_map(filled.groupBy("group_id").agg(F.min("doc_id").alias("doc_id")), "group_id", "doc_id"))
-    in_list = Window.partitionBy("token").orderBy("place", "group_id")
-    size = F.shiftright("place", 32)
-    smaller, larger = F.lag(size).over(in_list), F.lead(size).over(in_list)
-    shared = deal_prefixes(docs, groups, cells, percent).select(
-        "token", "group_id", F.col("place").bitwiseAND(0xFFFFFFFF).alias("before"), ((100 * smaller >= percent * size) | (100 * size >= percent * larger)).alias("close")).where("close").drop("close")
+    shared = with_partner(deal_prefixes(docs, groups, cells, percent), percent)
     several = sets.groupBy("group_id").count().where("count > 1").select(
         F.col("group_id").alias("token"), "group_id", F.lit(0).cast("long").alias("before"))
     lists = stored(one_of_equal(stored(shared, folder)).unionByName(several).join(sets, "group_id").select(
@@ -381,8 +404,6 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     while True:
         if star:
             rank = F.xxhash64("set_id", F.lit(turn)).alias("rank")
-            if turn:
-                placed = placed.join(apart.select("token"), "token", "left_semi")
             centres = placed.groupBy("token", F.pmod(F.xxhash64("set_id"), F.lit(CENTRES if turn else 1))).agg(F.min(F.struct(rank, *OTHER)).alias("centre")).select(
                 "token", *(F.col(f"centre.{c}").alias(name) for c, name in OTHER.items()))
             total = F.col("n_shingles") + F.col("other")
@@ -398,8 +419,8 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
         if not star:
             break
-        placed = stored(lists.join(roots, lists.set_id == roots.node, "left").select(
-            *lists.columns, F.coalesce("root", "set_id").alias("root")), folder)
+        placed = stored(still_apart(placed.drop("root").join(roots, F.col("set_id") == F.col("node"), "left").select(
+            *lists.columns, F.coalesce("root", "set_id").alias("root"))), folder)
         apart, before, turn = _roots_by_list(placed), unjoined, turn + 1
         unjoined, members = _unjoined(apart)
         if not unjoined:
