@@ -41,6 +41,9 @@ MAP_BITS = 1 << 23
 # Members of each list that all others are compared with in one round after the first.
 # Some of them have a partner, even in a family where half of the members have none.
 CENTRES = 8
+# A further round has to join so many pairs for each row it makes. Blocks compare pairs
+# without making rows, so a round that joins little costs more than it saves them.
+PAIRS_PER_ROW = 20
 # Members of long lists are compared in blocks of about so many on each side.
 BLOCK_MEMBERS = 2000
 # Lists with more members than this are compared by the wider parities, which rule out
@@ -91,13 +94,12 @@ def count_cells(docs: DataFrame) -> np.ndarray:
     """How many documents' shingles fall into each cell. Tasks add up their own
     documents side by side, and further tasks the sums of 32 others each."""
     def packed(total: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([zlib.compress(total.tobytes(), 1)])], ["cells"])
+        return pa.RecordBatch.from_arrays([pa.array([zlib.compress(total, 1)])], ["cells"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int64)
         for batch in in_pieces(batches):
-            total += np.bincount((distinct_shingles(batch.column("text")).hashes % np.uint64(CELLS)).astype(np.int64),
-                                 minlength=CELLS)
+            np.add.at(total, (distinct_shingles(batch.column("text")).hashes % np.uint64(CELLS)).astype(np.int64), 1)
         yield packed(total)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -425,9 +427,9 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         unjoined, members = _unjoined(apart)
         if not unjoined:
             break
-        # A round compares each member with all centres: it pays while it joins more pairs
-        # than that. What the first of these rounds will join isn't known yet.
-        star = (unjoined if turn == 1 else before - unjoined) > CENTRES * members
+        # A round joins each member with all centres. What the first of these rounds will
+        # join isn't known yet.
+        star = unjoined > CENTRES * members if turn == 1 else before - unjoined > PAIRS_PER_ROW * CENTRES * members
 
     rooted = found.select("doc_id", "n_shingles", "set_id").join(roots, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
